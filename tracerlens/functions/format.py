@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from ._util import as_col
 
 
+def _format(x: Column, pattern: str) -> Column:
+    """``format_number`` with a decimal pattern: half-even rounding of the exact binary value,
+    as Python's ``%.nf`` does, and no thousands separators."""
+    return F.call_function("format_number", x, F.lit(pattern))
+
+
 def round_half_even(x, digits: int) -> Column:
     """Round as NumPy and pandas do: ``rint(x * 10^d) / 10^d`` (half to even on the scaled value)."""
     scale = float(10 ** digits)
@@ -17,13 +23,13 @@ def round_half_even(x, digits: int) -> Column:
 def percent_label(x, digits: int = 2) -> Column:
     """``12.34%``. ``format_number`` with an explicit pattern adds no thousands separators."""
     pattern = "0." + "0" * digits if digits else "0"
-    return F.concat(F.format_number(as_col(x), pattern), F.lit("%"))
+    return F.concat(_format(as_col(x), pattern), F.lit("%"))
 
 
 def decimal_label(x, digits: int = 1) -> Column:
     """A number as text with a fixed number of decimals, e.g. ``4.5``."""
     pattern = "0." + "0" * digits if digits else "0"
-    return F.format_number(as_col(x), pattern)
+    return _format(as_col(x), pattern)
 
 
 def rupiah_millions_label(amount, digits: int = 1) -> Column:

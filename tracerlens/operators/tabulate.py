@@ -50,32 +50,35 @@ def value_counts(df: DataFrame, columns: dict) -> DataFrame:
 
 
 def top_k_values(df: DataFrame, col, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent non-null values with their counts, ties by value."""
+    """The ``k`` most frequent non-null values with their counts, ties by value.
+
+    Counting aggregates map-side; the top ``k`` is a distributed take-ordered
+    (each task keeps ``k`` rows), and only those ``k`` rows are ranked.
+    """
     counts = df.where(as_col(col).isNotNull()).groupBy(as_col(col).alias("value")).agg(
         F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy(F.desc("n"), F.asc("value"))
-    return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k))
+    top = counts.orderBy(F.desc("n"), F.asc("value")).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("value"))).cast("int"))
 
 
-def ordered_with_total(counts: DataFrame, label: str, total_label: str, n: str = "n",
-                       total_share: float = 100.0) -> DataFrame:
+def ordered_with_total(counts: DataFrame, label: str, total_label: str, n: str = "n") -> DataFrame:
     """Counts with their share of the sum, largest first, then a pinned total row.
 
     The total row has ``is_total`` true, the sum of ``n`` (0 when empty) and a
-    share of ``total_share`` (0 when the sum is 0).
+    share of 100 (0 when the sum is 0). Shares and order come from windows over
+    the already aggregated rows (one per label), so nothing is collected.
     """
-    total = counts.agg(F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("_total"))
-    t = total.scalar()
+    everything = Window.partitionBy()
     body = counts.select(
         F.col(label), F.lit(False).alias("is_total"), F.col(n).cast("bigint").alias("n"),
-        share(F.col(n), t).alias("share"),
+        share(F.col(n), F.sum(n).over(everything)).alias("share"),
         F.row_number().over(Window.orderBy(F.desc(n), F.asc(label))).cast("int").alias("row_order"),
     )
-    last = total.select(
-        F.lit(total_label).alias(label), F.lit(True).alias("is_total"), F.col("_total").alias("n"),
-        F.when(F.col("_total") > 0, F.lit(total_share)).otherwise(F.lit(0.0)).alias("share"),
-        (F.coalesce(counts.agg(F.count(F.lit(1))).scalar(), F.lit(0)) + 1).cast("int").alias("row_order"),
+    last = counts.agg(F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("n"),
+                      F.count(F.lit(1)).alias("_k")).select(
+        F.lit(total_label).alias(label), F.lit(True).alias("is_total"), "n",
+        F.when(F.col("n") > 0, F.lit(100.0)).otherwise(F.lit(0.0)).alias("share"),
+        (F.col("_k") + 1).cast("int").alias("row_order"),
     )
     return body.unionByName(last)
 
@@ -97,30 +100,34 @@ def crosstab_margins(df: DataFrame, row, col, max_columns: int = MAX_CROSSTAB_CO
     ``share`` is the row total's share of the grand total. ``row_order`` ranks
     row values by total (descending, ties by value), the Total row last.
 
-    The observed column values (the crosstab's width, at most ``max_columns``)
-    are gathered once into an array and expanded per row value, so no join of
-    all rows with all columns is ever planned.
+    Responses are aggregated to one row per observed cell first (partial
+    aggregation map-side). The zero-fill then works on those cell rows only:
+    the observed column values (the crosstab's width, at most ``max_columns``)
+    travel as one array and are exploded per row value, so no join of all rows
+    with all columns is planned and nothing is collected to the driver.
     """
     base = df.select(as_col(row).cast("string").alias("row_value"), as_col(col).cast("string").alias("col_value"))
     cells = (base.where(F.col("row_value").isNotNull() & F.col("col_value").isNotNull())
              .groupBy("row_value", "col_value").agg(F.count(F.lit(1)).alias("n")))
-    col_totals = cells.groupBy("col_value").agg(F.sum("n").cast("bigint").alias("n"))
-    all_cols = col_totals.agg(F.sort_array(F.collect_list("col_value")).alias("c")).select(
-        F.when(F.size("c") > max_columns,
-               F.raise_error(F.lit(f"crosstab has more than {max_columns} columns"))).otherwise(F.col("c"))
-    ).scalar()
-    grand = col_totals.agg(F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("k"))
-    grand_n = grand.select("n").scalar()
-
+    everything = Window.partitionBy()
+    width = F.sort_array(F.collect_set("col_value").over(everything))
+    cells = cells.select(
+        "*",
+        F.when(F.size(width) > max_columns,
+               F.raise_error(F.lit(f"crosstab has more than {max_columns} columns"))).otherwise(width).alias("all_cols"),
+        F.sum("n").over(everything).cast("bigint").alias("grand"),
+        F.size(F.collect_set("row_value").over(everything)).alias("n_rows"),
+    )
     per_row = cells.groupBy("row_value").agg(
         F.map_from_entries(F.collect_list(F.struct("col_value", "n"))).alias("m"),
         F.sum("n").cast("bigint").alias("row_total"),
+        F.first("all_cols").alias("all_cols"),
+        F.first("grand").alias("grand"),
     ).withColumn(
         "row_order", F.row_number().over(Window.orderBy(F.desc("row_total"), F.asc("row_value"))).cast("int"))
-    last_order = (F.coalesce(per_row.agg(F.max("row_order")).scalar(), F.lit(0)) + 1).cast("int")
 
     grid = per_row.select(
-        "row_value", F.explode(all_cols).alias("col_value"), "m", "row_order"
+        "row_value", F.explode("all_cols").alias("col_value"), "m", "row_order"
     ).select(
         "row_value", "col_value",
         F.coalesce(F.try_element_at("m", F.col("col_value")), F.lit(0)).cast("bigint").alias("n"),
@@ -130,17 +137,20 @@ def crosstab_margins(df: DataFrame, row, col, max_columns: int = MAX_CROSSTAB_CO
     row_totals = per_row.select(
         "row_value", F.lit(None).cast("string").alias("col_value"), F.col("row_total").alias("n"),
         F.lit(False).alias("is_row_total"), F.lit(True).alias("is_col_total"),
-        share(F.col("row_total"), grand_n).alias("share"), "row_order",
+        share(F.col("row_total"), F.col("grand")).alias("share"), "row_order",
     )
-    total_row = col_totals.select(
+    total_row = cells.groupBy("col_value").agg(
+        F.sum("n").cast("bigint").alias("n"), F.first("n_rows").alias("n_rows")
+    ).select(
         F.lit(TOTAL_LABEL).alias("row_value"), "col_value", "n",
         F.lit(True).alias("is_row_total"), F.lit(False).alias("is_col_total"),
-        F.lit(None).cast("double").alias("share"), last_order.alias("row_order"),
+        F.lit(None).cast("double").alias("share"), (F.col("n_rows") + 1).cast("int").alias("row_order"),
     )
-    grand_row = grand.where(F.col("k") > 0).select(
+    grand_row = per_row.agg(F.sum("row_total").cast("bigint").alias("n"), F.count(F.lit(1)).alias("k")).where(
+        F.col("k") > 0).select(
         F.lit(TOTAL_LABEL).alias("row_value"), F.lit(None).cast("string").alias("col_value"), "n",
         F.lit(True).alias("is_row_total"), F.lit(True).alias("is_col_total"),
-        F.lit(100.0).alias("share"), last_order.alias("row_order"),
+        F.lit(100.0).alias("share"), (F.col("k") + 1).cast("int").alias("row_order"),
     )
     return grid.unionByName(row_totals).unionByName(total_row).unionByName(grand_row)
 
@@ -175,12 +185,11 @@ def distinct_values(df: DataFrame, columns=None) -> DataFrame:
 
 
 def sample_rows(df: DataFrame, n: int = 5, seed: int = 0, key: str = "response_id") -> DataFrame:
-    """A repeatable uniform sample of ``n`` rows: the smallest hashes of (seed, key).
+    """A repeatable uniform sample of ``n`` distinct keys: the smallest hashes of (seed, key).
 
-    The hash depends only on the seed and the row key, so the sample is the same
-    for any partitioning; a different seed gives an independent sample.
+    The hash depends only on the seed and the key, so the sample is the same
+    for any partitioning, and a different seed gives an independent sample.
+    The selection is a distributed take-ordered of ``n`` rows per task.
     """
     h = F.xxhash64(F.lit(seed), F.col(key))
-    w = Window.orderBy(h, F.col(key))
-    return (df.select(key).distinct().withColumn("_r", F.row_number().over(w))
-            .where(F.col("_r") <= n).drop("_r"))
+    return df.select(key).distinct().orderBy(h, F.col(key)).limit(n)
