@@ -10,6 +10,7 @@ from ..functions import campus_of, classify_employer, allowlist_recode, band_pos
 from ..operators import geo, outcomes, tabulate
 from ..operators.prepare import grad_year_col, survey_rows
 from ..sources.tables import read_responses, read_table
+from . import sql
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,3 +169,172 @@ def marker_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bubble_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.bubble_scale(geocode_fuzzy(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the jobs return.
+
+WAIT_BY_DEPARTMENT_SQL = f"""
+WITH {sql.KEPT},
+r AS (SELECT department, {sql.number('wait_months')} AS m FROM kept
+      WHERE status = 'Bekerja (Full time/Part time)' AND wait_months IS NOT NULL),
+per AS (SELECT department, count(m) AS resp, count(*) FILTER (WHERE m <= 6) AS w6, sum(m) AS s
+        FROM r GROUP BY department)
+SELECT department, false AS is_total, CAST(resp AS BIGINT) AS respondents, CAST(w6 AS BIGINT) AS within_6,
+       CASE WHEN resp > 0 THEN w6 / resp * 100.0 END AS rate,
+       round_even(s / resp * 10, 0) / 10 AS mean,
+       CAST(row_number() OVER (ORDER BY CASE WHEN resp > 0 THEN w6 / resp * 100.0 END DESC NULLS LAST,
+                                        department) AS INTEGER) AS row_order
+FROM per WHERE department IS NOT NULL
+UNION ALL
+SELECT NULL, true,
+       CAST(coalesce(sum(resp) FILTER (WHERE department IS NOT NULL), 0) AS BIGINT),
+       CAST(coalesce(sum(w6) FILTER (WHERE department IS NOT NULL), 0) AS BIGINT),
+       CASE WHEN sum(resp) FILTER (WHERE department IS NOT NULL) > 0
+            THEN sum(w6) FILTER (WHERE department IS NOT NULL)
+                 / sum(resp) FILTER (WHERE department IS NOT NULL) * 100.0 END,
+       round_even(sum(s) / sum(resp) * 10, 0) / 10,
+       CAST(count(*) FILTER (WHERE department IS NOT NULL) + 1 AS INTEGER)
+FROM per
+"""
+
+GROUP_COUNT_SQL = f"""
+WITH {sql.KEPT}
+SELECT department, diploma, program, CAST(count(*) AS BIGINT) AS n FROM kept
+WHERE department IS NOT NULL AND diploma IS NOT NULL AND program IS NOT NULL
+GROUP BY department, diploma, program
+"""
+
+
+def _crosstab_sql(row: str, col: str) -> str:
+    return f"""
+WITH {sql.KEPT},
+b AS (SELECT {row} AS r, {col} AS c FROM kept),
+cells AS (SELECT r, c, count(*) AS n FROM b WHERE r IS NOT NULL AND c IS NOT NULL GROUP BY r, c),
+rws AS (SELECT r, sum(n) AS t FROM cells GROUP BY r),
+cols AS (SELECT c, sum(n) AS t FROM cells GROUP BY c),
+ord AS (SELECT r, t, row_number() OVER (ORDER BY t DESC, r) AS o FROM rws),
+g AS (SELECT sum(t) AS gt, count(*) AS k FROM rws)
+SELECT ord.r AS row_value, cols.c AS col_value, CAST(coalesce(cells.n, 0) AS BIGINT) AS n,
+       false AS is_row_total, false AS is_col_total, CAST(NULL AS DOUBLE) AS share, CAST(o AS INTEGER) AS row_order
+FROM ord CROSS JOIN cols LEFT JOIN cells ON cells.r = ord.r AND cells.c = cols.c
+UNION ALL SELECT r, NULL, CAST(t AS BIGINT), false, true, t / gt * 100, CAST(o AS INTEGER) FROM ord, g
+UNION ALL SELECT 'Total', c, CAST(t AS BIGINT), true, false, NULL, CAST(k + 1 AS INTEGER) FROM cols, g
+UNION ALL SELECT 'Total', NULL, CAST(gt AS BIGINT), true, true, 100.0, CAST(k + 1 AS INTEGER) FROM g WHERE k > 0
+"""
+
+
+CAMPUS_SQL = ("CASE WHEN strpos(program_raw, 'Kapuas Hulu') > 0 THEN 'PDD Kapuas Hulu' "
+              "WHEN strpos(program_raw, 'Sanggau') > 0 THEN 'PSDKU Sanggau' "
+              "WHEN strpos(program_raw, 'Sukamara') > 0 THEN 'PSDKU Sukamara' ELSE 'Kampus Utama' END")
+DEPARTMENT_BY_YEAR_SQL = _crosstab_sql("department", sql.year("grad_year"))
+CROSSTAB_MARGINS_SQL = DEPARTMENT_BY_YEAR_SQL
+CAMPUS_BY_YEAR_SQL = _crosstab_sql(CAMPUS_SQL, sql.year("grad_year"))
+PROGRAM_BY_YEAR_SQL = _crosstab_sql("program", sql.year("grad_year"))
+STATUS_BY_DEPARTMENT_SQL = _crosstab_sql("department", "status")
+
+STATUS_BY_WAIT_SQL = f"""
+WITH {sql.KEPT},
+r AS (SELECT status, {sql.number('wait_months')} AS m FROM kept WHERE wait_months IS NOT NULL AND status IS NOT NULL),
+c AS (SELECT status,
+             count(*) FILTER (WHERE m < 3) AS lt3, count(*) FILTER (WHERE m >= 3 AND m <= 6) AS b3_6,
+             count(*) FILTER (WHERE m > 6 AND m <= 12) AS b6_12, count(*) FILTER (WHERE m > 12) AS gt12,
+             count(*) FILTER (WHERE m IS NULL) AS unknown, count(*) AS total
+      FROM r GROUP BY status)
+SELECT status, false AS is_total, CAST(lt3 AS BIGINT) AS lt3, CAST(b3_6 AS BIGINT) AS b3_6,
+       CAST(b6_12 AS BIGINT) AS b6_12, CAST(gt12 AS BIGINT) AS gt12, CAST(unknown AS BIGINT) AS unknown,
+       CAST(total AS BIGINT) AS total, total / sum(total) OVER () * 100 AS share,
+       CAST(row_number() OVER (ORDER BY total DESC, status) AS INTEGER) AS row_order
+FROM c
+UNION ALL
+SELECT 'Total', true, CAST(coalesce(sum(lt3), 0) AS BIGINT), CAST(coalesce(sum(b3_6), 0) AS BIGINT),
+       CAST(coalesce(sum(b6_12), 0) AS BIGINT), CAST(coalesce(sum(gt12), 0) AS BIGINT),
+       CAST(coalesce(sum(unknown), 0) AS BIGINT), CAST(coalesce(sum(total), 0) AS BIGINT),
+       CASE WHEN sum(total) > 0 THEN 100.0 ELSE 0.0 END, CAST(count(*) + 1 AS INTEGER)
+FROM c
+"""
+
+
+def _distribution_sql(label: str, where: str, total_label: str) -> str:
+    return f"""
+WITH {sql.KEPT},
+c AS (SELECT {label} AS v, count(*) AS n FROM kept WHERE {sql.WORKING} AND {where} GROUP BY {label})
+SELECT v AS {label}, false AS is_total, CAST(n AS BIGINT) AS n, n / sum(n) OVER () * 100 AS share,
+       CAST(row_number() OVER (ORDER BY n DESC, v) AS INTEGER) AS row_order
+FROM c
+UNION ALL
+SELECT '{total_label}', true, CAST(coalesce(sum(n), 0) AS BIGINT),
+       CASE WHEN coalesce(sum(n), 0) > 0 THEN 100.0 ELSE 0.0 END, CAST(count(*) + 1 AS INTEGER)
+FROM c
+"""
+
+
+PROVINCE_DISTRIBUTION_SQL = _distribution_sql("province", "province IS NOT NULL", "TOTAL")
+REGENCY_DISTRIBUTION_SQL = _distribution_sql(
+    "city", "province = 'Kalimantan Barat' AND city IS NOT NULL", "Total Kalbar")
+
+BANDS_SQL = ("['< Rp. 1.000.000', 'Rp. 1.000.001 - Rp. 2.000.000', 'Rp. 2.000.001 - Rp. 3.000.000', "
+             "'Rp. 3.000.001 - Rp. 4.000.000', 'Rp. 4.000.001 - Rp. 5.000.000', 'Rp. 5.000.001 - Rp. 6.000.000', "
+             "'Rp. 6.000.001 - Rp. 7.000.000', 'Rp. 7.000.001 - Rp. 8.000.000', '> Rp. 8.000.001']")
+
+INCOME_DISTRIBUTION_SQL = f"""
+WITH {sql.KEPT},
+c AS (SELECT income_band, count(*) AS n FROM kept WHERE {sql.WORKING} AND income_band IS NOT NULL
+      GROUP BY income_band),
+p AS (SELECT *, nullif(list_position({BANDS_SQL}, income_band), 0) AS pos FROM c)
+SELECT income_band, false AS is_total, pos IS NOT NULL AS listed, CAST(n AS BIGINT) AS n,
+       n / sum(n) OVER () * 100 AS share,
+       CAST(row_number() OVER (ORDER BY pos NULLS LAST, income_band) AS INTEGER) AS row_order
+FROM p
+UNION ALL
+SELECT 'Total', true, false, CAST(coalesce(sum(n), 0) AS BIGINT),
+       CASE WHEN coalesce(sum(n), 0) > 0 THEN 100.0 ELSE 0.0 END, CAST(count(*) + 1 AS INTEGER)
+FROM c
+"""
+
+AMOUNT_SQL = """CASE income_band WHEN '< Rp. 1.000.000' THEN 1000000
+  WHEN 'Rp. 1.000.001 - Rp. 2.000.000' THEN 1500000 WHEN 'Rp. 2.000.001 - Rp. 3.000.000' THEN 2500000
+  WHEN 'Rp. 3.000.001 - Rp. 4.000.000' THEN 3500000 WHEN 'Rp. 4.000.001 - Rp. 5.000.000' THEN 4500000
+  WHEN 'Rp. 5.000.001 - Rp. 6.000.000' THEN 5500000 WHEN 'Rp. 6.000.001 - Rp. 7.000.000' THEN 6500000
+  WHEN 'Rp. 7.000.001 - Rp. 8.000.000' THEN 7500000 WHEN '> Rp. 8.000.001' THEN 8000000 END"""
+
+INCOME_BY_DEPARTMENT_SQL = f"""
+WITH {sql.KEPT},
+a AS (SELECT department, {AMOUNT_SQL} AS amount FROM kept WHERE {sql.WORKING} AND department IS NOT NULL),
+per AS (SELECT department, count(*) AS respondents, avg(amount) AS mean_amount FROM a
+        WHERE amount IS NOT NULL GROUP BY department)
+SELECT department, CAST(respondents AS BIGINT) AS respondents, mean_amount,
+       'Rp' || printf('%.1f', mean_amount / 1000000) || ' juta' AS label,
+       CAST(row_number() OVER (ORDER BY mean_amount DESC, department) AS INTEGER) AS row_order
+FROM per
+"""
+
+SHARE_OF_TOTAL_SQL = f"""
+WITH {sql.KEPT},
+c AS (SELECT department, status, count(*) AS n FROM kept
+      WHERE department IS NOT NULL AND status IS NOT NULL GROUP BY department, status)
+SELECT department, status, CAST(n AS BIGINT) AS n, n / sum(n) OVER (PARTITION BY department) * 100 AS share FROM c
+"""
+
+SORT_PINNED_LAST_SQL = f"""
+WITH {sql.KEPT},
+c AS (SELECT department, count(*) AS n FROM kept WHERE department IS NOT NULL GROUP BY department)
+SELECT department, false AS is_total, CAST(n AS BIGINT) AS n,
+       CAST(row_number() OVER (ORDER BY n DESC, department) AS INTEGER) AS row_order FROM c
+UNION ALL SELECT 'Total', true, CAST(coalesce(sum(n), 0) AS BIGINT), CAST(count(*) + 1 AS INTEGER) FROM c
+"""
+
+TOP_K_VALUES_SQL = f"""
+WITH {sql.KEPT},
+c AS (SELECT employer_raw AS value, count(*) AS n FROM kept WHERE employer_raw IS NOT NULL GROUP BY employer_raw)
+SELECT value, CAST(n AS BIGINT) AS n, CAST(rk AS INTEGER) AS rank
+FROM (SELECT *, row_number() OVER (ORDER BY n DESC, value) AS rk FROM c) WHERE rk <= 10
+"""
+
+PROVINCE_COVERAGE_SQL = f"""
+WITH {sql.KEPT},
+c AS (SELECT CASE WHEN upper(province) = 'DI YOGYAKARTA' THEN 'DAERAH ISTIMEWA YOGYAKARTA'
+                  ELSE upper(province) END AS name, count(*) AS n
+      FROM kept WHERE {sql.WORKING} AND province IS NOT NULL GROUP BY 1)
+SELECT CAST(b.ordinal AS INTEGER) AS ordinal, b.name, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM boundaries b LEFT JOIN c ON c.name = b.name WHERE b.level = 'province'
+"""
