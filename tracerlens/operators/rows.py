@@ -44,10 +44,9 @@ def repair_by_rule(
     """Set ``target`` to ``value`` where ``condition`` holds (default: fisheries rows with the
     civil engineering program move to civil engineering). No row is removed."""
     cond = repair_condition() if condition is None else condition
-    out = df.withColumn(target, F.when(cond, F.lit(value)).otherwise(F.col(target)))
-    if flag:
-        out = out.withColumn(flag, cond)
-    return out
+    out = df.withColumn(flag or "_repair", cond)
+    out = out.withColumn(target, F.when(F.col(flag or "_repair"), F.lit(value)).otherwise(F.col(target)))
+    return out if flag else out.drop("_repair")
 
 
 def with_program_split(df: DataFrame, source: str = "program_raw") -> DataFrame:

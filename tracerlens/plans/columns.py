@@ -16,6 +16,7 @@ from ..operators import dedup, rows
 from ..operators.prepare import distinct_responses
 from ..operators.scales import method_scores
 from ..sources.tables import read_responses
+from . import sql
 
 METHOD_COLUMNS = tuple("m_" + stem for stem, _ in cb.METHODS)
 COMPETENCY_COLUMNS = tuple(p + stem for p in ("acq_", "req_") for _, stem, _ in cb.COMPETENCIES)
@@ -141,3 +142,132 @@ def resolve_alias(spark: SparkSession, data_dir: str, candidates=None) -> DataFr
     cands = candidates or {"province": ["province", "province_raw"], "program": ["program", "program_raw"]}
     df = distinct_responses(read_responses(spark, data_dir))
     return resolve(df, cands).select("response_id", *cands.keys())
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the jobs return.
+
+DISTINCT = "d AS (SELECT DISTINCT * FROM responses)"
+
+PARSE_NUMBER_SQL = f"WITH {DISTINCT} SELECT response_id, {sql.number('wait_months')} AS months FROM d"
+
+PARSE_TIMESTAMP_SQL = f"WITH {DISTINCT} SELECT response_id, {sql.timestamp('submitted_at')} AS ts FROM d"
+
+SPLIT_PROGRAM_SQL = f"""
+WITH {DISTINCT}
+SELECT response_id,
+       CASE WHEN strpos(program_raw, ' - ') > 0 THEN substr(program_raw, 1, strpos(program_raw, ' - ') - 1)
+            ELSE program_raw END AS diploma,
+       CASE WHEN strpos(program_raw, ' - ') > 0 THEN substr(program_raw, strpos(program_raw, ' - ') + 3) END
+            AS program
+FROM d
+"""
+
+ALLOWLIST_RECODE_SQL = f"""
+WITH {DISTINCT},
+s AS (SELECT response_id, {sql.strip('active_search_raw')} AS a, {sql.strip('funding_raw')} AS f FROM d)
+SELECT response_id,
+       CASE WHEN a IN ('Tidak', 'Tidak, tapi saya sedang menunggu hasil lamaran kerja',
+                       'Ya, saya akan mulai bekerja dalam 2 minggu kedepan',
+                       'Ya, tapi saya belum pasti akan bekerja dalam 2minggu kedepan') THEN a ELSE 'Lainnya' END
+            AS active_search,
+       CASE WHEN f IN ('Biaya Sendiri/Keluarga', 'Beasiswa ADIK', 'Beasiswa BIDIKMISI', 'Beasiswa PPA',
+                       'Beasiswa AFIRMASI', 'Beasiswa Perusahaan/Swasta') THEN f ELSE 'Lainnya' END AS funding
+FROM s
+"""
+
+CLASSIFY_EMPLOYER_SQL = f"""
+WITH {DISTINCT},
+s AS (SELECT response_id, lower({sql.strip('employer_raw')}) AS t FROM d)
+SELECT response_id, CASE
+  WHEN regexp_matches(t, 'pemerintah|badan gizi|dinas|kementerian') THEN 'Instansi Pemerintah'
+  WHEN regexp_matches(t, 'non-profit|lsm|yayasan') THEN 'Organisasi non-profit/Lembaga Swadaya Masyarakat'
+  WHEN NOT regexp_matches(t, 'wiraswasta|usaha')
+       AND (regexp_matches(t, 'bumn|bumd|pertamina|pln|bni|mandiri')
+            OR (strpos(t, 'bank') > 0 AND regexp_matches(t, 'bri|btn'))) THEN 'BUMN/BUMD'
+  WHEN strpos(t, 'multilateral') > 0 THEN 'Institusi/Organisasi Multilateral'
+  WHEN regexp_matches(t, 'wiraswasta|wirausaha|usaha sendiri|jualan|warung|founder|kerja sendiri|mandiri|freelance|creator|online')
+       THEN 'Wiraswasta/perusahaan sendiri'
+  WHEN regexp_matches(t, 'apotek|bank|bengkel|cv|ekspedisi|f&b|fnb|hiburan|hospitality|kilang|klinik|konsultan|kontraktor|lawyer|marketing|notaris|perusahaan|pramuniaga|pt|ritel|salon|skincare|smelter|swasta|tambang|tatto|teknisi|telekomunikasi|toko')
+       THEN 'Perusahaan Swasta'
+  WHEN strpos(t, 'negeri') > 0 AND regexp_matches(t, 'sekolah|universitas|guru|dosen|pendidikan')
+       THEN 'Instansi Pemerintah'
+  ELSE 'lainnya' END AS employer_class
+FROM s
+"""
+
+STRIP_CODE_PREFIX_SQL = f"""
+WITH {DISTINCT}
+SELECT response_id, regexp_replace(workplace_level_raw, '^\\d+{sql.WS}+', '') AS workplace_level FROM d
+"""
+
+CAMPUS_OF_SQL = f"""
+WITH {DISTINCT}
+SELECT response_id,
+       CASE WHEN strpos(program_raw, 'Kapuas Hulu') > 0 THEN 'PDD Kapuas Hulu'
+            WHEN strpos(program_raw, 'Sanggau') > 0 THEN 'PSDKU Sanggau'
+            WHEN strpos(program_raw, 'Sukamara') > 0 THEN 'PSDKU Sukamara' ELSE 'Kampus Utama' END AS campus
+FROM d
+"""
+
+WAIT_BAND_SQL = f"""
+WITH {DISTINCT}, m AS (SELECT response_id, {sql.number('wait_months')} AS months FROM d)
+SELECT response_id, months,
+       CASE WHEN months IS NULL THEN 'Unknown' WHEN months < 3 THEN 'Kurang dari 3 Bulan'
+            WHEN months <= 6 THEN '3 - 6 Bulan' WHEN months <= 12 THEN '6 - 12 Bulan'
+            ELSE 'Lebih dari 12 Bulan' END AS band
+FROM m
+"""
+
+RELABEL_SQL = f"""
+WITH {DISTINCT}
+SELECT response_id, CASE status
+  WHEN 'Bekerja (Full time/Part time)' THEN 'Bekerja' WHEN 'Wiraswasta' THEN 'Wiraswasta'
+  WHEN 'Tidak kerja tetapi sedang mencari kerja' THEN 'Sedang Mencari Kerja'
+  WHEN 'Melanjutkan Pendidikan' THEN 'Studi Lanjut'
+  WHEN 'Belum memungkinkan bekerja' THEN 'Belum Memungkinkan Bekerja'
+  WHEN 'Tidak kerja tetapi tidak mencari kerja' THEN 'Tidak Mencari Kerja' ELSE status END AS status_short
+FROM d
+"""
+
+BAND_TO_AMOUNT_SQL = f"""
+WITH {DISTINCT}
+SELECT response_id, CAST(CASE income_band WHEN '< Rp. 1.000.000' THEN 1000000
+  WHEN 'Rp. 1.000.001 - Rp. 2.000.000' THEN 1500000 WHEN 'Rp. 2.000.001 - Rp. 3.000.000' THEN 2500000
+  WHEN 'Rp. 3.000.001 - Rp. 4.000.000' THEN 3500000 WHEN 'Rp. 4.000.001 - Rp. 5.000.000' THEN 4500000
+  WHEN 'Rp. 5.000.001 - Rp. 6.000.000' THEN 5500000 WHEN 'Rp. 6.000.001 - Rp. 7.000.000' THEN 6500000
+  WHEN 'Rp. 7.000.001 - Rp. 8.000.000' THEN 7500000 WHEN '> Rp. 8.000.001' THEN 8000000 END AS BIGINT) AS amount
+FROM d
+"""
+
+NORMALIZE_PLACE_SQL = f"""
+WITH {DISTINCT}
+SELECT response_id,
+       CASE WHEN upper(province) = 'DI YOGYAKARTA' THEN 'DAERAH ISTIMEWA YOGYAKARTA' ELSE upper(province) END
+            AS province_norm,
+       {sql.strip("regexp_replace(city, '^(kabupaten|kab\\.|kab|kota)', '', 'i')")} AS city_norm
+FROM d
+"""
+
+REPAIR_BY_RULE_SQL = f"""
+WITH {DISTINCT},
+s AS (SELECT response_id, department,
+             CASE WHEN strpos(program_raw, ' - ') > 0 THEN substr(program_raw, strpos(program_raw, ' - ') + 3) END
+             AS program FROM d)
+SELECT response_id,
+       CASE WHEN department = 'Ilmu Kelautan dan Perikanan' AND program = 'Teknik Sipil'
+            THEN 'Teknik Sipil dan Perencanaan' ELSE department END AS department,
+       coalesce(department = 'Ilmu Kelautan dan Perikanan' AND program = 'Teknik Sipil', false) AS repaired
+FROM s
+"""
+
+CONSISTENCY_FLAG_SQL = f"""
+WITH {DISTINCT}, m AS (SELECT response_id, claim_6m, {sql.number('wait_months')} AS months FROM d)
+SELECT response_id,
+       CASE WHEN (claim_6m = 'Ya' AND months <= 6) OR (claim_6m = 'Tidak' AND (months IS NULL OR months > 6))
+            THEN 1 ELSE 0 END AS flag
+FROM m
+"""
+
+DROP_NULL_REQUIRED_SQL = f"WITH {DISTINCT} SELECT response_id FROM d WHERE name IS NOT NULL"
+
+RESOLVE_ALIAS_SQL = f"WITH {DISTINCT} SELECT response_id, province, program_raw AS program FROM d"
