@@ -175,25 +175,22 @@ SELECT response_id,
 FROM s
 """
 
-CLASSIFY_EMPLOYER_SQL = f"""
-WITH {DISTINCT},
-s AS (SELECT response_id, lower({sql.strip('employer_raw')}) AS t FROM d)
-SELECT response_id, CASE
-  WHEN regexp_matches(t, 'pemerintah|badan gizi|dinas|kementerian') THEN 'Instansi Pemerintah'
-  WHEN regexp_matches(t, 'non-profit|lsm|yayasan') THEN 'Organisasi non-profit/Lembaga Swadaya Masyarakat'
-  WHEN NOT regexp_matches(t, 'wiraswasta|usaha')
-       AND (regexp_matches(t, 'bumn|bumd|pertamina|pln|bni|mandiri')
-            OR (strpos(t, 'bank') > 0 AND regexp_matches(t, 'bri|btn'))) THEN 'BUMN/BUMD'
-  WHEN strpos(t, 'multilateral') > 0 THEN 'Institusi/Organisasi Multilateral'
-  WHEN regexp_matches(t, 'wiraswasta|wirausaha|usaha sendiri|jualan|warung|founder|kerja sendiri|mandiri|freelance|creator|online')
+CLASS_SQL = "(" + f"""CASE
+  WHEN regexp_matches(lower({sql.strip('employer_raw')}), 'pemerintah|badan gizi|dinas|kementerian') THEN 'Instansi Pemerintah'
+  WHEN regexp_matches(lower({sql.strip('employer_raw')}), 'non-profit|lsm|yayasan') THEN 'Organisasi non-profit/Lembaga Swadaya Masyarakat'
+  WHEN NOT regexp_matches(lower({sql.strip('employer_raw')}), 'wiraswasta|usaha')
+       AND (regexp_matches(lower({sql.strip('employer_raw')}), 'bumn|bumd|pertamina|pln|bni|mandiri')
+            OR (strpos(lower({sql.strip('employer_raw')}), 'bank') > 0 AND regexp_matches(lower({sql.strip('employer_raw')}), 'bri|btn'))) THEN 'BUMN/BUMD'
+  WHEN strpos(lower({sql.strip('employer_raw')}), 'multilateral') > 0 THEN 'Institusi/Organisasi Multilateral'
+  WHEN regexp_matches(lower({sql.strip('employer_raw')}), 'wiraswasta|wirausaha|usaha sendiri|jualan|warung|founder|kerja sendiri|mandiri|freelance|creator|online')
        THEN 'Wiraswasta/perusahaan sendiri'
-  WHEN regexp_matches(t, 'apotek|bank|bengkel|cv|ekspedisi|f&b|fnb|hiburan|hospitality|kilang|klinik|konsultan|kontraktor|lawyer|marketing|notaris|perusahaan|pramuniaga|pt|ritel|salon|skincare|smelter|swasta|tambang|tatto|teknisi|telekomunikasi|toko')
+  WHEN regexp_matches(lower({sql.strip('employer_raw')}), 'apotek|bank|bengkel|cv|ekspedisi|f&b|fnb|hiburan|hospitality|kilang|klinik|konsultan|kontraktor|lawyer|marketing|notaris|perusahaan|pramuniaga|pt|ritel|salon|skincare|smelter|swasta|tambang|tatto|teknisi|telekomunikasi|toko')
        THEN 'Perusahaan Swasta'
-  WHEN strpos(t, 'negeri') > 0 AND regexp_matches(t, 'sekolah|universitas|guru|dosen|pendidikan')
+  WHEN strpos(lower({sql.strip('employer_raw')}), 'negeri') > 0 AND regexp_matches(lower({sql.strip('employer_raw')}), 'sekolah|universitas|guru|dosen|pendidikan')
        THEN 'Instansi Pemerintah'
-  ELSE 'lainnya' END AS employer_class
-FROM s
-"""
+  ELSE 'lainnya' END""" + ")"
+
+CLASSIFY_EMPLOYER_SQL = f"WITH {DISTINCT} SELECT response_id, {CLASS_SQL} AS employer_class FROM d"
 
 STRIP_CODE_PREFIX_SQL = f"""
 WITH {DISTINCT}

@@ -11,6 +11,7 @@ from ..operators import dedup, project, quality, tabulate
 from ..operators.prepare import distinct_responses, survey_rows
 from ..operators.rows import cohort_condition
 from ..sources.tables import read_responses, read_table
+from . import columns, sql
 
 KEYWORDS = ("bumn", "bank", "pt", "usaha", "negeri", "mandiri")
 
@@ -84,3 +85,86 @@ def drop_pii(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     projected, _ = project.select_contract(distinct_responses(read_responses(spark, data_dir)))
     return projected
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the jobs return.
+
+LATEST_PER_KEY_SQL = f"WITH {sql.KEPT} SELECT response_id, student_id, ts, is_exempt FROM kept"
+
+COHORT_FILTER_SQL = f"WITH {sql.KEPT} SELECT response_id FROM kept WHERE {sql.WORKING}"
+
+CLEANING_AUDIT_SQL = f"""
+WITH {sql.KEPT},
+f AS (SELECT count(*) AS initial, count(*) FILTER (WHERE name IS NOT NULL) AS named,
+             count(*) FILTER (WHERE name IS NOT NULL AND {sql.timestamp('submitted_at')} IS NULL) AS bad,
+             count(*) FILTER (WHERE name IS NOT NULL AND student_id = '3200000000') AS ex FROM d),
+k AS (SELECT count(*) AS kept_n,
+             count(*) FILTER (WHERE department = 'Teknik Sipil dan Perencanaan'
+                              AND program = 'Teknik Sipil') AS rep_candidates FROM kept),
+r AS (SELECT count(*) AS rep FROM split
+      WHERE department = 'Ilmu Kelautan dan Perikanan' AND program = 'Teknik Sipil')
+SELECT stage, CAST(n AS BIGINT) AS n FROM (
+  SELECT 'initial' AS stage, initial AS n FROM f UNION ALL SELECT 'after_name_filter', named FROM f
+  UNION ALL SELECT 'bad_timestamp', bad FROM f UNION ALL SELECT 'exempt', ex FROM f
+  UNION ALL SELECT 'after_dedup', kept_n FROM k UNION ALL SELECT 'repaired', rep FROM r
+  UNION ALL SELECT 'final', kept_n FROM k UNION ALL SELECT 'removed', initial - kept_n FROM f, k)
+"""
+
+FLAG_AUDIT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM responses),
+m AS (SELECT claim_6m AS c, {sql.strip('claim_6m')} AS cs, {sql.number('wait_months')} AS x FROM d),
+f AS (SELECT CASE WHEN (c = 'Ya' AND x <= 6) OR (c = 'Tidak' AND (x IS NULL OR x > 6)) THEN 1 ELSE 0 END AS flag,
+             CASE WHEN (cs = 'Ya' AND x <= 6) OR (cs = 'Tidak' AND (x IS NULL OR x > 6)) THEN 1 ELSE 0 END AS relaxed
+      FROM m)
+SELECT CAST(count(*) FILTER (WHERE flag = 1) AS BIGINT) AS flag_1,
+       CAST(count(*) FILTER (WHERE flag = 0) AS BIGINT) AS flag_0,
+       CAST(count(*) FILTER (WHERE flag = 1 AND relaxed = 0) AS BIGINT) AS mismatches,
+       CAST(count(*) FILTER (WHERE relaxed = 1) AS BIGINT) AS relaxed_1
+FROM f
+"""
+
+ALLOWLIST_COVERAGE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM responses),
+l AS (SELECT unnest(['Tidak', 'Tidak, tapi saya sedang menunggu hasil lamaran kerja',
+                     'Ya, saya akan mulai bekerja dalam 2 minggu kedepan',
+                     'Ya, tapi saya belum pasti akan bekerja dalam 2minggu kedepan']) AS v)
+SELECT 'active_search_raw' AS column_name, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT active_search_raw) AS BIGINT) AS distinct_values,
+       count(*) FILTER (WHERE active_search_raw IN (SELECT v FROM l)) * 100.0 / count(*) AS exact_share,
+       count(*) FILTER (WHERE lower(active_search_raw) IN (SELECT lower(v) FROM l)) * 100.0 / count(*) AS ci_share
+FROM d
+"""
+
+KEYWORD_HITS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM responses),
+k AS (SELECT unnest(['bumn', 'bank', 'pt', 'usaha', 'negeri', 'mandiri']) AS keyword)
+SELECT keyword, CAST(count(d.response_id) AS BIGINT) AS rows,
+       CAST(count(DISTINCT d.employer_raw) AS BIGINT) AS distinct_values
+FROM k LEFT JOIN d ON strpos(lower(d.employer_raw), k.keyword) > 0
+GROUP BY keyword
+"""
+
+OUTLIER_SCAN_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM responses),
+m AS (SELECT response_id, wait_months, {sql.number('wait_months')} AS months FROM d)
+SELECT response_id, wait_months, months, 'above_limit' AS reason FROM m WHERE months > 100
+UNION ALL SELECT response_id, wait_months, months, 'sentinel' FROM m WHERE months = 24228
+UNION ALL SELECT response_id, wait_months, months, 'sentinel_text' FROM m WHERE strpos(wait_months, '24228') > 0
+"""
+
+NUMERIC_SUMMARY_SQL = """
+SELECT CAST(count(months) AS BIGINT) AS n, avg(months) AS mean, stddev_samp(months) AS sd, min(months) AS min,
+       quantile_cont(months, 0.25) AS q1, quantile_cont(months, 0.5) AS median,
+       quantile_cont(months, 0.75) AS q3, max(months) AS max
+FROM durations
+"""
+
+DOMAIN_CHECK_SQL = f"""
+WITH {sql.KEPT},
+c AS (SELECT {columns.CLASS_SQL} AS value FROM kept)
+SELECT value, CAST(count(*) AS BIGINT) AS n,
+       coalesce(value IN ('Perusahaan Swasta', 'lainnya', 'Wiraswasta/perusahaan sendiri', 'Instansi Pemerintah',
+                          'BUMN/BUMD', 'Organisasi non-profit/Lembaga Swadaya Masyarakat',
+                          'Institusi/Organisasi Multilateral'), false) AS ok
+FROM c GROUP BY value
+"""
