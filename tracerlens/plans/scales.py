@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import scales
 from ..operators.prepare import survey_rows
 from ..sources.tables import read_responses
+from . import sql
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +77,79 @@ def heatmap_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def radar_series(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _prepared(spark, data_dir)
     return scales.radar_series(scales.gap_by(df, "program"), scales.method_means(df))
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the jobs return.
+
+def _text_score(x: str) -> str:
+    s = sql.strip(x)
+    labels = [("sangat menguasai", 5), ("cukup menguasai", 4), ("menguasai", 3), ("kurang menguasai", 2),
+              ("tidak menguasai", 1), ("sangat tinggi", 5), ("tinggi", 4), ("cukup", 3), ("rendah", 2),
+              ("sangat rendah", 1), ("sangat besar", 5), ("besar", 4), ("sedang", 3), ("kecil", 2),
+              ("sangat kecil", 1), ("sangat baik", 5), ("baik", 4)]
+    whens = " ".join(f"WHEN strpos(lower({s}), '{lab}') > 0 THEN {v}.0" for lab, v in labels)
+    return f"(CASE WHEN regexp_matches({s}, '^\\d') THEN CAST(substr({s}, 1, 1) AS DOUBLE) {whens} END)"
+
+
+def _gap_sql(key: str) -> str:
+    items = [("Etika Profesional", "ethics"), ("Keahlian Bidang Ilmu", "expertise"), ("Bahasa Inggris", "english"),
+             ("Teknologi Informasi", "it"), ("Komunikasi Efektif", "communication"), ("Kerja Sama Tim", "teamwork"),
+             ("Pengembangan Diri", "development")]
+    long = " UNION ALL ".join(
+        f"SELECT {key} AS k, {i} AS item_no, '{lab}' AS item, acq_{stem} AS a, req_{stem} AS r FROM w"
+        for i, (lab, stem) in enumerate(items, 1))
+    return f"""
+WITH {sql.KEPT},
+w AS (SELECT * FROM kept WHERE {sql.WORKING} AND {key} IS NOT NULL),
+l AS ({long}),
+s AS (SELECT k, item_no, item, {sql.number('a')} AS a_num, {_text_score('a')} AS a_txt,
+             {sql.number('r')} AS r_num, {_text_score('r')} AS r_txt FROM l),
+g AS (SELECT k, item_no, item,
+             CASE WHEN count(a_num) > 0 THEN avg(a_num) ELSE avg(a_txt) END AS ma,
+             CASE WHEN count(r_num) > 0 THEN avg(r_num) ELSE avg(r_txt) END AS mr
+      FROM s GROUP BY k, item_no, item)
+SELECT k AS {key}, CAST(item_no AS INTEGER) AS item_no, item,
+       round_even(ma * 100, 0) / 100 AS acquired, round_even(mr * 100, 0) / 100 AS required,
+       round_even((mr - ma) * 100, 0) / 100 AS gap
+FROM g WHERE ma IS NOT NULL AND mr IS NOT NULL
+"""
+
+
+GAP_BY_DEPARTMENT_SQL = _gap_sql("department")
+GAP_BY_PROGRAM_SQL = _gap_sql("program")
+
+METHODS_SQL = [("lecture", "Perkuliahan"), ("demo", "Demonstrasi"), ("research", "Riset / Proyek"),
+               ("internship", "Magang"), ("lab", "Praktikum"), ("fieldwork", "Kerja Lapangan"),
+               ("discussion", "Diskusi")]
+
+
+def _emphasis(x: str) -> str:
+    t = sql.strip(f"regexp_replace({x}, '\\d', '', 'g')")
+    labels = [("Sangat Besar", 5), ("Besar", 4), ("Cukup Besar", 3), ("Kurang Besar", 2), ("Tidak Sama Sekali", 1)]
+    exact = " ".join(f"WHEN {t} = '{lab}' THEN {v}.0" for lab, v in labels)
+    contained = " ".join(f"WHEN strpos(lower({t}), '{lab.lower()}') > 0 THEN {v}.0" for lab, v in labels)
+    return f"(CASE {exact} {contained} WHEN regexp_matches({t}, '^\\d') THEN CAST(substr({t}, 1, 1) AS DOUBLE) END)"
+
+
+_METHOD_LONG = " UNION ALL ".join(
+    f"SELECT department, '{label}' AS method, {_emphasis('m_' + stem)} AS score FROM kept"
+    for stem, label in METHODS_SQL)
+
+METHOD_MEANS_SQL = f"""
+WITH {sql.KEPT},
+l AS ({_METHOD_LONG}),
+m AS (SELECT method, avg(score) AS mean FROM l GROUP BY method),
+n AS (SELECT count(*) AS respondents FROM kept)
+SELECT method, mean,
+       CASE WHEN mean IS NULL THEN NULL WHEN mean >= 4.5 THEN 'Sangat Besar' WHEN mean >= 3.5 THEN 'Besar'
+            WHEN mean >= 2.5 THEN 'Cukup' WHEN mean >= 1.5 THEN 'Kurang' ELSE 'Sangat Kurang' END AS category,
+       CAST(respondents AS BIGINT) AS respondents,
+       CAST(row_number() OVER (ORDER BY mean NULLS LAST, method) AS INTEGER) AS row_order
+FROM m, n
+"""
+
+METHOD_BY_DEPARTMENT_SQL = f"""
+WITH {sql.KEPT},
+l AS ({_METHOD_LONG})
+SELECT department, method, avg(score) AS mean FROM l WHERE department IS NOT NULL GROUP BY department, method
+"""
