@@ -41,15 +41,17 @@ def wait_by_department(df: DataFrame, by=(), department: str = "department",
         F.count_if(m <= within).alias("within_6"),
         F.sum(m).alias("_sum"),
     )
-    named = per.where(F.col("department").isNotNull())
-    order = Window.partitionBy(*by).orderBy(F.desc_nulls_last("rate"), F.asc("department"))
-    dept_rows = named.select(
+    # Both branches read ``per`` unfiltered, so the aggregation (and the dedup shuffle below it)
+    # runs once and its exchange is reused; the null department is dropped after the window.
+    order = Window.partitionBy(*by).orderBy(F.col("department").isNull(), F.desc_nulls_last("rate"),
+                                            F.asc("department"))
+    dept_rows = per.select(
         *by, "department", F.lit(False).alias("is_total"),
         F.col("respondents").cast("bigint").alias("respondents"),
         F.col("within_6").cast("bigint").alias("within_6"),
         F.when(F.col("respondents") > 0, F.col("within_6") / F.col("respondents") * 100.0).alias("rate"),
         round_half_even(F.try_divide(F.col("_sum"), F.col("respondents")), 1).alias("mean"),
-    ).withColumn("row_order", F.row_number().over(order).cast("int"))
+    ).withColumn("row_order", F.row_number().over(order).cast("int")).where(F.col("department").isNotNull())
     named_flag = F.col("department").isNotNull()
     total = per.groupBy(*by).agg(
         F.coalesce(F.sum(F.when(named_flag, F.col("respondents"))), F.lit(0)).cast("bigint").alias("respondents"),
