@@ -36,6 +36,3 @@ def sf001(data_root):
 def odd(data_root):
     return os.path.join(data_root, "odd")
 
-
-def rows_of(df):
-    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
