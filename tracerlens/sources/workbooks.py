@@ -221,7 +221,7 @@ def _header_row(file_name: str, content: bytes):
 
 
 def submissions(cells: DataFrame, id_header: str = "ID",
-                student_header_pattern: str = r"(?i)nomor induk|\(nim\)") -> DataFrame:
+                student_header_pattern: str = r"(?i)nomor induk|\bnim\b") -> DataFrame:
     """One row per workbook submission ``(file_name, sheet_row)`` with its id and student number.
 
     ``response_id`` is the ``ID`` column read as an integer (null when the file
