@@ -53,6 +53,23 @@ CASES = {
     "gap_by_program": (scales.gap_by_program, scales.GAP_BY_PROGRAM_SQL),
     "method_means": (scales.method_means, scales.METHOD_MEANS_SQL),
     "method_by_department": (scales.method_by_department, scales.METHOD_BY_DEPARTMENT_SQL),
+    "value_counts": (outcomes.value_counts, outcomes.VALUE_COUNTS_SQL),
+    "status_by_program": (outcomes.status_by_program, outcomes.STATUS_BY_PROGRAM_SQL),
+    "wait_by_department_and_year": (outcomes.wait_by_department_and_year, outcomes.WAIT_BY_DEPARTMENT_AND_YEAR_SQL),
+    "sort_ordinal": (outcomes.sort_ordinal, outcomes.SORT_ORDINAL_SQL),
+    "complete_dimension": (outcomes.complete_dimension, outcomes.COMPLETE_DIMENSION_SQL),
+    "regency_coverage": (outcomes.regency_coverage, outcomes.REGENCY_COVERAGE_SQL),
+    "geocode_exact": (outcomes.geocode_exact, outcomes.GEOCODE_EXACT_SQL),
+    "geocode_fuzzy": (outcomes.geocode_fuzzy, outcomes.GEOCODE_FUZZY_SQL),
+    "department_scorecard": (outcomes.department_scorecard, outcomes.DEPARTMENT_SCORECARD_SQL),
+    "strip_digits": (columns.strip_digits, columns.STRIP_DIGITS_SQL),
+    "code_to_label": (columns.code_to_label, columns.CODE_TO_LABEL_SQL),
+    "drop_pii": (quality.drop_pii, columns.DROP_PII_SQL),
+    "select_contract": (quality.select_contract, columns.SELECT_CONTRACT_SQL),
+    "distinct_values": (quality.distinct_values, columns.DISTINCT_VALUES_SQL),
+    "ipa_quadrants": (scales.ipa_quadrants, scales.IPA_QUADRANTS_SQL),
+    "dimension_scores": (scales.dimension_scores, scales.DIMENSION_SCORES_SQL),
+    "emphasis_score": (columns.emphasis_score, scales.EMPHASIS_SCORE_SQL),
 }
 
 

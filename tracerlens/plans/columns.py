@@ -268,3 +268,65 @@ FROM m
 DROP_NULL_REQUIRED_SQL = f"WITH {DISTINCT} SELECT response_id FROM d WHERE name IS NOT NULL"
 
 RESOLVE_ALIAS_SQL = f"WITH {DISTINCT} SELECT response_id, province, program_raw AS program FROM d"
+
+METHOD_STEMS_SQL = ("lecture", "demo", "research", "internship", "lab", "fieldwork", "discussion")
+COMPETENCY_COLUMNS_SQL = ", ".join(f"{p}{s}" for p in ("acq_", "req_") for s in
+                                   ("ethics", "expertise", "english", "it", "communication", "teamwork",
+                                    "development"))
+
+STRIP_DIGITS_SQL = f"WITH {DISTINCT} SELECT response_id, " + ", ".join(
+    "nullif(" + sql.strip(f"regexp_replace(m_{s}, '\\d', '', 'g')") + f", '') AS m_{s}"
+    for s in METHOD_STEMS_SQL) + " FROM d"
+
+CODE_TO_LABEL_SQL = f"WITH {DISTINCT} " + " UNION ALL ".join(
+    f"SELECT response_id, '{c}' AS \"column\", CASE TRY_CAST(trunc({sql.number(c)}) AS BIGINT) "
+    "WHEN 1 THEN 'Tidak Menguasai' WHEN 2 THEN 'Kurang Menguasai' WHEN 3 THEN 'Menguasai' "
+    f"WHEN 4 THEN 'Cukup Menguasai' WHEN 5 THEN 'Sangat Menguasai' ELSE {c} END AS label FROM d"
+    for c in COMPETENCY_COLUMNS_SQL.split(", "))
+
+DROP_PII_SQL = "SELECT DISTINCT * EXCLUDE (submitted_at, email, name, phone, national_id) FROM responses"
+
+SELECT_CONTRACT_SQL = """
+SELECT DISTINCT response_id, grad_year, department, program_raw, status, claim_6m, wait_months, income_band,
+       province, city, employer_raw, owner_role, workplace_level_raw, further_funding, funding_raw,
+       field_relevance, level_fit, acq_ethics, acq_expertise, acq_english, acq_it, acq_communication,
+       acq_teamwork, acq_development, req_ethics, req_expertise, req_english, req_it, req_communication,
+       req_teamwork, req_development, m_lecture, m_demo, m_research, m_internship, m_lab, m_fieldwork,
+       m_discussion, search_start, search_channels, n_applied, n_replied, n_interviews, active_search_raw,
+       mismatch_reasons
+FROM responses
+"""
+
+# Text columns of the responses export.
+RESPONSE_TEXT_COLUMNS = (
+    "submitted_at", "email", "name", "student_id", "phone", "national_id", "grad_year", "department",
+    "program_raw", "tax_id", "company_name", "supervisor_name", "supervisor_contact", "status", "claim_6m",
+    "wait_text", "wait_months", "income_band", "province_raw", "province", "city_raw", "city", "employer_raw",
+    "office_name", "owner_role", "workplace_level_raw", "further_funding", "further_institution",
+    "further_program", "further_start", "funding_raw", "field_relevance", "level_fit", "acq_ethics",
+    "acq_expertise", "acq_english", "acq_it", "acq_communication", "acq_teamwork", "acq_development",
+    "req_ethics", "req_expertise", "req_english", "req_it", "req_communication", "req_teamwork",
+    "req_development", "m_lecture", "m_demo", "m_research", "m_internship", "m_lab", "m_fieldwork",
+    "m_discussion", "search_start", "search_channels", "n_applied_raw", "n_replied_raw", "n_interviews_raw",
+    "n_applied", "n_replied", "n_interviews", "active_search_raw", "mismatch_reasons",
+)
+
+DISTINCT_VALUES_SQL = f"""
+WITH {DISTINCT},
+u AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS v FROM d" for c in RESPONSE_TEXT_COLUMNS)})
+SELECT column_name, CAST(count(DISTINCT v) AS BIGINT) AS n_distinct, bool_or(v IS NULL) AS has_null
+FROM u GROUP BY column_name
+"""
+
+
+def active_search_sql(x: str) -> str:
+    s = sql.strip(x)
+    return (f"CASE WHEN {s} IN ('Tidak', 'Tidak, tapi saya sedang menunggu hasil lamaran kerja', "
+            "'Ya, saya akan mulai bekerja dalam 2 minggu kedepan', "
+            f"'Ya, tapi saya belum pasti akan bekerja dalam 2minggu kedepan') THEN {s} ELSE 'Lainnya' END")
+
+
+def funding_sql(x: str) -> str:
+    s = sql.strip(x)
+    return (f"CASE WHEN {s} IN ('Biaya Sendiri/Keluarga', 'Beasiswa ADIK', 'Beasiswa BIDIKMISI', 'Beasiswa PPA', "
+            f"'Beasiswa AFIRMASI', 'Beasiswa Perusahaan/Swasta') THEN {s} ELSE 'Lainnya' END")

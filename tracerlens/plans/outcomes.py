@@ -10,6 +10,7 @@ from ..functions import campus_of, classify_employer, allowlist_recode, band_pos
 from ..operators import geo, outcomes, tabulate
 from ..operators.prepare import grad_year_col, survey_rows
 from ..sources.tables import read_responses, read_table
+from . import columns as columns_sql
 from . import sql
 
 
@@ -338,3 +339,148 @@ c AS (SELECT CASE WHEN upper(province) = 'DI YOGYAKARTA' THEN 'DAERAH ISTIMEWA Y
 SELECT CAST(b.ordinal AS INTEGER) AS ordinal, b.name, CAST(coalesce(c.n, 0) AS BIGINT) AS n
 FROM boundaries b LEFT JOIN c ON c.name = b.name WHERE b.level = 'province'
 """
+
+VALUE_COUNTS_SQL = f"""
+WITH {sql.KEPT},
+v AS (SELECT 'status' AS column_name, status AS value FROM kept
+      UNION ALL SELECT 'active_search', {columns_sql.active_search_sql('active_search_raw')} FROM kept
+      UNION ALL SELECT 'funding', {columns_sql.funding_sql('funding_raw')} FROM kept
+      UNION ALL SELECT 'employer_class', {columns_sql.CLASS_SQL} FROM kept),
+c AS (SELECT column_name, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY column_name, value)
+SELECT column_name, value, CAST(n AS BIGINT) AS n,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS INTEGER) AS row_order
+FROM c
+"""
+
+SHORT_STATUS_SQL = """CASE status
+  WHEN 'Bekerja (Full time/Part time)' THEN 'Bekerja' WHEN 'Wiraswasta' THEN 'Wiraswasta'
+  WHEN 'Tidak kerja tetapi sedang mencari kerja' THEN 'Sedang Mencari Kerja'
+  WHEN 'Melanjutkan Pendidikan' THEN 'Studi Lanjut'
+  WHEN 'Belum memungkinkan bekerja' THEN 'Belum Memungkinkan Bekerja'
+  WHEN 'Tidak kerja tetapi tidak mencari kerja' THEN 'Tidak Mencari Kerja' ELSE status END"""
+
+STATUS_BY_PROGRAM_SQL = f"""
+WITH {sql.KEPT},
+r AS (SELECT department, program, {SHORT_STATUS_SQL} AS s FROM kept
+      WHERE department IS NOT NULL AND program IS NOT NULL),
+g AS (SELECT department, program,
+             count(*) FILTER (WHERE s = 'Bekerja') AS bekerja, count(*) FILTER (WHERE s = 'Wiraswasta') AS wiraswasta,
+             count(*) FILTER (WHERE s = 'Sedang Mencari Kerja') AS sedang_mencari_kerja,
+             count(*) FILTER (WHERE s = 'Studi Lanjut') AS studi_lanjut,
+             count(*) FILTER (WHERE s = 'Belum Memungkinkan Bekerja') AS belum_memungkinkan_bekerja,
+             count(*) FILTER (WHERE s = 'Tidak Mencari Kerja') AS tidak_mencari_kerja,
+             count(*) FILTER (WHERE s NOT IN ('Bekerja', 'Wiraswasta', 'Sedang Mencari Kerja', 'Studi Lanjut',
+                                              'Belum Memungkinkan Bekerja', 'Tidak Mencari Kerja')) AS other,
+             count(s) AS total
+      FROM r GROUP BY GROUPING SETS ((department, program), (department)))
+SELECT department, program, program IS NULL AS is_total,
+       CAST(bekerja AS BIGINT) AS bekerja, CAST(wiraswasta AS BIGINT) AS wiraswasta,
+       CAST(sedang_mencari_kerja AS BIGINT) AS sedang_mencari_kerja, CAST(studi_lanjut AS BIGINT) AS studi_lanjut,
+       CAST(belum_memungkinkan_bekerja AS BIGINT) AS belum_memungkinkan_bekerja,
+       CAST(tidak_mencari_kerja AS BIGINT) AS tidak_mencari_kerja, CAST(other AS BIGINT) AS other,
+       CAST(total AS BIGINT) AS total,
+       coalesce(total / max(CASE WHEN program IS NULL THEN total END) OVER (PARTITION BY department) * 100, 0.0)
+           AS share,
+       CAST(row_number() OVER (PARTITION BY department ORDER BY program IS NULL, program) AS INTEGER) AS row_order
+FROM g
+"""
+
+WAIT_BY_DEPARTMENT_AND_YEAR_SQL = f"""
+WITH {sql.KEPT},
+r AS (SELECT {sql.year('grad_year')} AS grad_year, department, {sql.number('wait_months')} AS m FROM kept
+      WHERE status = 'Bekerja (Full time/Part time)' AND wait_months IS NOT NULL),
+per AS (SELECT grad_year, department, count(m) AS resp, count(*) FILTER (WHERE m <= 6) AS w6, sum(m) AS s
+        FROM r WHERE grad_year IS NOT NULL GROUP BY grad_year, department)
+SELECT grad_year, department, false AS is_total, CAST(resp AS BIGINT) AS respondents,
+       CAST(w6 AS BIGINT) AS within_6, CASE WHEN resp > 0 THEN w6 / resp * 100.0 END AS rate,
+       round_even(s / resp * 10, 0) / 10 AS mean,
+       CAST(row_number() OVER (PARTITION BY grad_year
+                               ORDER BY CASE WHEN resp > 0 THEN w6 / resp * 100.0 END DESC NULLS LAST, department)
+            AS INTEGER) AS row_order
+FROM per WHERE department IS NOT NULL
+UNION ALL
+SELECT grad_year, NULL, true,
+       CAST(coalesce(sum(resp) FILTER (WHERE department IS NOT NULL), 0) AS BIGINT),
+       CAST(coalesce(sum(w6) FILTER (WHERE department IS NOT NULL), 0) AS BIGINT),
+       CASE WHEN sum(resp) FILTER (WHERE department IS NOT NULL) > 0
+            THEN sum(w6) FILTER (WHERE department IS NOT NULL)
+                 / sum(resp) FILTER (WHERE department IS NOT NULL) * 100.0 END,
+       round_even(sum(s) / sum(resp) * 10, 0) / 10,
+       CAST(count(*) FILTER (WHERE department IS NOT NULL) + 1 AS INTEGER)
+FROM per GROUP BY grad_year
+"""
+
+SORT_ORDINAL_SQL = f"""
+WITH {sql.KEPT},
+b AS (SELECT DISTINCT income_band FROM kept WHERE income_band IS NOT NULL),
+p AS (SELECT income_band, nullif(list_position({BANDS_SQL}, income_band), 0) AS pos FROM b)
+SELECT income_band, CAST(pos AS INTEGER) AS position,
+       CAST(row_number() OVER (ORDER BY pos NULLS LAST, income_band) AS INTEGER) AS row_order
+FROM p
+"""
+
+REGIONS_SQL = """
+r AS (SELECT * FROM boundaries WHERE level = 'regency'),
+f AS (SELECT name, arg_min(ordinal, ordinal) AS o, arg_min(geometry, ordinal) AS g FROM r GROUP BY name),
+regions AS (SELECT CAST(o AS INTEGER) AS ordinal, name, g AS geometry, false AS added FROM f
+            UNION ALL SELECT NULL, 'Pontianak', NULL, true WHERE NOT EXISTS (SELECT 1 FROM f WHERE name = 'Pontianak'))
+"""
+
+COMPLETE_DIMENSION_SQL = f"WITH {REGIONS_SQL} SELECT * FROM regions"
+
+CITY_NORM_SQL = sql.strip("regexp_replace(city, '^(kabupaten|kab\\.|kab|kota)', '', 'i')")
+
+REGENCY_COVERAGE_SQL = f"""
+WITH {sql.KEPT}, {REGIONS_SQL},
+c AS (SELECT {CITY_NORM_SQL} AS name, count(*) AS n FROM kept
+      WHERE {sql.WORKING} AND province = 'Kalimantan Barat' AND city IS NOT NULL GROUP BY 1),
+t AS (SELECT coalesce(sum(n), 0) AS t FROM c),
+j AS (SELECT regions.name, coalesce(c.n, 0) AS n, t.t FROM regions LEFT JOIN c ON c.name = regions.name, t),
+s AS (SELECT name, n, CASE WHEN t <> 0 THEN n / t * 100 ELSE 0.0 END AS share FROM j)
+SELECT name, CAST(n AS BIGINT) AS n, share, printf('%.1f', share) || '%' AS label, name = 'Pontianak' AS is_capital,
+       CAST(row_number() OVER (ORDER BY name = 'Pontianak', n DESC, name) AS INTEGER) AS row_order
+FROM s
+"""
+
+GEOCODE_EXACT_SQL = f"""
+WITH {sql.KEPT},
+p AS (SELECT province AS name, count(*) AS n FROM kept WHERE {sql.WORKING} AND province IS NOT NULL GROUP BY 1),
+c AS (SELECT city AS name, count(*) AS n FROM kept
+      WHERE {sql.WORKING} AND province = 'Kalimantan Barat' AND city IS NOT NULL GROUP BY 1)
+SELECT 'province' AS level, p.name, CAST(p.n AS BIGINT) AS n, g.lat, g.lon
+FROM p JOIN province_gazetteer g ON g.name = p.name
+UNION ALL
+SELECT 'regency', c.name, CAST(c.n AS BIGINT), g.lat, g.lon FROM c JOIN regency_gazetteer g ON g.name = c.name
+"""
+
+GEOCODE_FUZZY_SQL = f"""
+WITH {sql.KEPT},
+c AS (SELECT {CITY_NORM_SQL} AS name, count(*) AS n FROM kept
+      WHERE {sql.WORKING} AND province = 'Kalimantan Barat' AND city IS NOT NULL GROUP BY 1),
+m AS (SELECT c.name, c.n, g.name AS place, g.lat, g.lon, c.name = g.name AS exact, g.ordinal
+      FROM c JOIN regency_gazetteer g
+        ON c.name = g.name OR strpos(lower(c.name), lower(g.name)) > 0 OR strpos(lower(g.name), lower(c.name)) > 0),
+b AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY NOT exact, ordinal) AS rk FROM m)
+SELECT name, CAST(n AS BIGINT) AS n, place, lat, lon, exact FROM b WHERE rk = 1
+"""
+
+DEPARTMENT_SCORECARD_SQL = f"""
+WITH {sql.KEPT},
+b AS (SELECT department, status,
+             CASE WHEN status = 'Bekerja (Full time/Part time)' AND wait_months IS NOT NULL
+                  THEN {sql.number('wait_months')} END AS m,
+             CASE WHEN {sql.WORKING} THEN {AMOUNT_SQL} END AS amt
+      FROM kept WHERE department IS NOT NULL),
+g AS (SELECT department, count(*) AS volume, count(*) FILTER (WHERE status = 'Wiraswasta') AS se,
+             count(m) AS resp, count(*) FILTER (WHERE m <= 6) AS w6, sum(m) AS ms, avg(amt) AS mean_income
+      FROM b GROUP BY department),
+s AS (SELECT department, CAST(volume AS BIGINT) AS volume, CASE WHEN resp > 0 THEN w6 / resp * 100.0 END AS rate6,
+             round_even(ms / resp * 10, 0) / 10 AS mean_wait, mean_income, se / volume * 100.0 AS self_employed_share
+      FROM g)
+SELECT *, CAST(rank() OVER (ORDER BY volume DESC NULLS LAST) AS INTEGER) AS rank_volume,
+       CAST(rank() OVER (ORDER BY rate6 DESC NULLS LAST) AS INTEGER) AS rank_rate6,
+       CAST(rank() OVER (ORDER BY mean_wait ASC NULLS LAST) AS INTEGER) AS rank_wait,
+       CAST(rank() OVER (ORDER BY mean_income DESC NULLS LAST) AS INTEGER) AS rank_income,
+       CAST(rank() OVER (ORDER BY self_employed_share DESC NULLS LAST) AS INTEGER) AS rank_self_employed
+FROM s
+"""

@@ -153,3 +153,34 @@ WITH {sql.KEPT},
 l AS ({_METHOD_LONG})
 SELECT department, method, avg(score) AS mean FROM l WHERE department IS NOT NULL GROUP BY department, method
 """
+
+IPA_QUADRANTS_SQL = f"""
+WITH g AS (SELECT *, CAST(round(acquired * 100) AS BIGINT) AS a100, CAST(round(required * 100) AS BIGINT) AS r100
+           FROM ({GAP_BY_DEPARTMENT_SQL}) x),
+h AS (SELECT *, a100 * count(*) OVER w >= sum(a100) OVER w AS ha, r100 * count(*) OVER w >= sum(r100) OVER w AS hr
+      FROM g WINDOW w AS (PARTITION BY department))
+SELECT department, item_no, item, acquired, required,
+       CASE WHEN hr AND NOT ha THEN 'A' WHEN hr AND ha THEN 'B' WHEN NOT hr AND NOT ha THEN 'C' ELSE 'D' END
+           AS quadrant
+FROM h
+"""
+
+DIMENSION_SCORES_SQL = f"""
+WITH m AS (SELECT method, mean FROM ({METHOD_MEANS_SQL}) x),
+map AS (SELECT * FROM (VALUES ('Dimensi Praktik (Vocational Core)', 'Kerja Lapangan'),
+                              ('Dimensi Praktik (Vocational Core)', 'Magang'),
+                              ('Dimensi Praktik (Vocational Core)', 'Praktikum'),
+                              ('Dimensi Teori & Akademik', 'Perkuliahan'),
+                              ('Dimensi Teori & Akademik', 'Diskusi'),
+                              ('Dimensi Riset', 'Riset / Proyek')) t(dimension, method)),
+j AS (SELECT map.dimension, map.method, m.mean FROM map LEFT JOIN m ON m.method = map.method)
+SELECT dimension, avg(mean) AS score,
+       string_agg(method, ', ' ORDER BY mean IS NULL, mean, method) AS components,
+       CASE WHEN avg(mean) IS NULL THEN NULL WHEN avg(mean) >= 4.0 THEN 'Dominan Utama'
+            WHEN avg(mean) >= 3.7 THEN 'Pendukung Kuat' ELSE 'Area Pengembangan' END AS category
+FROM j GROUP BY dimension
+"""
+
+EMPHASIS_SCORE_SQL = "WITH d AS (SELECT DISTINCT * FROM responses) " + " UNION ALL ".join(
+    f"SELECT response_id, '{stem}' AS method, {_emphasis('m_' + stem)} AS score FROM d"
+    for stem, _ in METHODS_SQL)
