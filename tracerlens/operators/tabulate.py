@@ -101,45 +101,47 @@ def crosstab_margins(df: DataFrame, row, col, max_columns: int = MAX_CROSSTAB_CO
     row values by total (descending, ties by value), the Total row last.
 
     Responses are aggregated to one row per observed cell first (partial
-    aggregation map-side). The zero-fill then works on those cell rows only:
-    the observed column values (the crosstab's width, at most ``max_columns``)
-    travel as one array and are exploded per row value, so no join of all rows
-    with all columns is planned and nothing is collected to the driver.
+    aggregation map-side); everything after works on those cells. Column
+    values are numbered with a dense rank, each row value expands
+    ``sequence(1, width)`` and looks its counts up in a per-row map, and the
+    numbers are joined back to the (small) column table on an equality key.
+    So the zero-fill needs no cross join, no collect to the driver, and
+    constant memory per cell; ``max_columns`` bounds the width.
     """
     base = df.select(as_col(row).cast("string").alias("row_value"), as_col(col).cast("string").alias("col_value"))
     cells = (base.where(F.col("row_value").isNotNull() & F.col("col_value").isNotNull())
              .groupBy("row_value", "col_value").agg(F.count(F.lit(1)).alias("n")))
     everything = Window.partitionBy()
-    width = F.sort_array(F.collect_set("col_value").over(everything))
-    cells = cells.select(
+    numbered = cells.withColumn("col_no", F.dense_rank().over(Window.orderBy("col_value")))
+    numbered = numbered.withColumn("width", F.max("col_no").over(everything))
+    numbered = numbered.withColumn("width", F.when(
+        F.col("width") > max_columns,
+        F.raise_error(F.lit(f"crosstab has more than {max_columns} columns"))).otherwise(F.col("width")))
+    columns = numbered.select("col_no", "col_value").distinct()
+    per_row = numbered.groupBy("row_value").agg(
+        F.map_from_entries(F.collect_list(F.struct("col_no", "n"))).alias("m"),
+        F.sum("n").cast("bigint").alias("row_total"),
+        F.first("width").alias("width"),
+    ).select(
         "*",
-        F.when(F.size(width) > max_columns,
-               F.raise_error(F.lit(f"crosstab has more than {max_columns} columns"))).otherwise(width).alias("all_cols"),
-        F.sum("n").over(everything).cast("bigint").alias("grand"),
-        F.size(F.collect_set("row_value").over(everything)).alias("n_rows"),
+        F.row_number().over(Window.orderBy(F.desc("row_total"), F.asc("row_value"))).cast("int").alias("row_order"),
+        F.count(F.lit(1)).over(everything).alias("n_rows"),
+        F.sum("row_total").over(everything).alias("grand"),
     )
-    per_row = cells.groupBy("row_value").agg(
-        F.map_from_entries(F.collect_list(F.struct("col_value", "n"))).alias("m"),
-        F.sum("n").cast("bigint").alias("row_total"),
-        F.first("all_cols").alias("all_cols"),
-        F.first("grand").alias("grand"),
-    ).withColumn(
-        "row_order", F.row_number().over(Window.orderBy(F.desc("row_total"), F.asc("row_value"))).cast("int"))
-
     grid = per_row.select(
-        "row_value", F.explode("all_cols").alias("col_value"), "m", "row_order"
-    ).select(
+        "row_value", F.explode(F.sequence(F.lit(1), F.col("width"))).alias("col_no"), "m", "row_order", "n_rows"
+    ).join(columns, "col_no", "inner").select(
         "row_value", "col_value",
-        F.coalesce(F.try_element_at("m", F.col("col_value")), F.lit(0)).cast("bigint").alias("n"),
+        F.coalesce(F.try_element_at("m", F.col("col_no")), F.lit(0)).cast("bigint").alias("n"),
         F.lit(False).alias("is_row_total"), F.lit(False).alias("is_col_total"),
-        F.lit(None).cast("double").alias("share"), "row_order",
+        F.lit(None).cast("double").alias("share"), "row_order", "n_rows",
     )
     row_totals = per_row.select(
         "row_value", F.lit(None).cast("string").alias("col_value"), F.col("row_total").alias("n"),
         F.lit(False).alias("is_row_total"), F.lit(True).alias("is_col_total"),
         share(F.col("row_total"), F.col("grand")).alias("share"), "row_order",
     )
-    total_row = cells.groupBy("col_value").agg(
+    total_row = grid.groupBy("col_value").agg(
         F.sum("n").cast("bigint").alias("n"), F.first("n_rows").alias("n_rows")
     ).select(
         F.lit(TOTAL_LABEL).alias("row_value"), "col_value", "n",
@@ -152,7 +154,7 @@ def crosstab_margins(df: DataFrame, row, col, max_columns: int = MAX_CROSSTAB_CO
         F.lit(True).alias("is_row_total"), F.lit(True).alias("is_col_total"),
         F.lit(100.0).alias("share"), (F.col("k") + 1).cast("int").alias("row_order"),
     )
-    return grid.unionByName(row_totals).unionByName(total_row).unionByName(grand_row)
+    return grid.drop("n_rows").unionByName(row_totals).unionByName(total_row).unionByName(grand_row)
 
 
 def share_of_total(counts: DataFrame, n: str = "n", within=()) -> DataFrame:
