@@ -53,8 +53,9 @@ def strip_code_prefix(c) -> Column:
 
 
 def strip_digits(c) -> Column:
-    """Remove every digit, strip, and give null for text left empty."""
-    s = strip(F.regexp_replace(as_col(c), r"\d", ""))
+    """Remove every digit (a character translation, no regular expression), strip, and give
+    null for text left empty."""
+    s = strip(F.translate(as_col(c), "0123456789", ""))
     return F.when(s != "", s)
 
 

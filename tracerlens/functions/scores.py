@@ -27,7 +27,8 @@ def _ordered(labels, scoring: str):
 
 
 def _leading_digit(s: Column) -> Column:
-    return F.when(s.rlike(r"^\d"), F.substring(s, 1, 1).cast("double"))
+    first = F.substring(s, 1, 1)
+    return F.when(first.isin(list("0123456789")), first.cast("double"))
 
 
 def competency_number(c) -> Column:

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from ._util import as_col
 
-# Leading or trailing white space, Unicode white space (no-break space, ...) included.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (the characters Java's ``(?U)\s`` and Python's ``str.strip`` treat as
+# space): ASCII tab to carriage return, space, next line, no-break space, Ogham space mark,
+# the en quad to hair space range, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 # A plain decimal number: sign, digits with optional fraction (or a bare fraction), exponent.
 _PLAIN_NUMBER = r"^[+-]?(\d+(\.\d+)?|\.\d+)([eE][+-]?\d+)?$"
 # The two timestamp layouts of the export: M/d/yyyy H:mm:ss and yyyy-MM-dd HH:mm:ss.
@@ -21,8 +25,12 @@ _ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)$"
 
 
 def strip(c) -> Column:
-    """Remove leading and trailing white space, tabs and Unicode spaces included."""
-    return F.regexp_replace(as_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space, tabs and Unicode spaces included.
+
+    A character-set trim (``btrim``), not a regular expression, so it costs a
+    scan of the ends of the string.
+    """
+    return F.btrim(as_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c) -> Column:
@@ -46,20 +54,20 @@ def parse_number(c) -> Column:
     return F.when(s.rlike(_PLAIN_NUMBER), s.try_cast("double"))
 
 
-def _time_from(s: Column, pattern: str, order: tuple[int, int, int]) -> Column:
-    y, m, d = (F.regexp_extract(s, pattern, i).cast("int") for i in order)
-    hh, mm, ss = (F.regexp_extract(s, pattern, i).cast("int") for i in (4, 5, 6))
-    return F.when(s.rlike(pattern), F.try_make_timestamp_ntz(y, m, d, hh, mm, ss))
-
-
 def parse_timestamp(c) -> Column:
     """Submission time as local ``timestamp_ntz``; unreadable or impossible dates give null.
 
-    The fields are taken apart by pattern and rebuilt with ``try_make_timestamp_ntz``,
-    so no session time zone or daylight-saving gap can shift a wall-clock time.
+    The layout is recognised by pattern, the six numbers are taken apart with
+    one split and rebuilt with ``try_make_timestamp_ntz``, so no session time
+    zone or daylight-saving gap can shift a wall-clock time, and 31 February
+    or month 13 give null.
     """
     s = strip(c)
-    return F.coalesce(_time_from(s, _US_TIME, (3, 1, 2)), _time_from(s, _ISO_TIME, (1, 2, 3)))
+    parts = F.split(s, "[/ :-]")
+    n = [F.get(parts, i).cast("int") for i in range(6)]
+    us = F.try_make_timestamp_ntz(n[2], n[0], n[1], n[3], n[4], n[5])
+    iso = F.try_make_timestamp_ntz(n[0], n[1], n[2], n[3], n[4], n[5])
+    return F.when(s.rlike(_US_TIME), us).when(s.rlike(_ISO_TIME), iso)
 
 
 def split_program(c) -> tuple[Column, Column]:

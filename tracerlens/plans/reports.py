@@ -2,7 +2,7 @@
 
 A report computes a dozen small aggregates from the same kept rows. The rows
 are prepared once (dedup window, program split, repair), projected to the
-columns the report needs and written to the shared checkpoint folder, which
+columns the report needs and written as Parquet to the shared folder, which
 cuts the lineage: every section then scans that snapshot instead of repeating
 the window shuffle, and a lost executor costs a re-read, not a recompute.
 
@@ -20,7 +20,7 @@ from .. import codebook as cb
 from ..functions import campus_of
 from ..operators import geo, outcomes, scales, tabulate
 from ..operators.prepare import grad_year_col, survey_rows
-from ..sources.storage import reliable_checkpoint
+from ..sources.storage import run_dir
 from ..sources.tables import read_responses, read_table
 
 OUTCOME_COLUMNS = ("response_id", "grad_year", "department", "program", "program_raw", "status", "wait_months",
@@ -28,9 +28,12 @@ OUTCOME_COLUMNS = ("response_id", "grad_year", "department", "program", "program
 
 
 def snapshot(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    """Kept rows (optionally only ``columns``), checkpointed to the shared folder."""
+    """Kept rows (optionally only ``columns``) written as Parquet under the shared folder and
+    read back: the lineage is cut, and each section's scan reads only its own columns."""
     rows = survey_rows(read_responses(spark, data_dir))
-    return reliable_checkpoint(rows.select(*columns) if columns else rows)
+    path = run_dir(spark, "report-rows")
+    (rows.select(*columns) if columns else rows).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def stack_sections(sections: list[tuple[str, DataFrame, list]]) -> DataFrame:
