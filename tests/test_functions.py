@@ -32,6 +32,15 @@ def test_parse_timestamp_reads_both_layouts_and_rejects_impossible_dates(spark):
                    None, None, None, dt.datetime(2021, 12, 31, 0, 0, 0)]
 
 
+def test_parse_timestamp_edges(spark):
+    vals = ["2/29/2023 10:00:00", "2/29/2024 10:00:00", "0/1/2020 1:00:00", "1/0/2020 1:00:00",
+            "2020-02-30 10:00:00", "2020-1-05 10:00:00", "1/1/2020 23:59:60", "12/31/9999 23:59:59",
+            "1/2/2020 3:04:05 extra", "01/02/2020 03:04:05"]
+    out = one_col(spark, vals, fx.parse_timestamp)
+    assert out == [None, dt.datetime(2024, 2, 29, 10, 0, 0), None, None, None, None, None,
+                   dt.datetime(9999, 12, 31, 23, 59, 59), None, dt.datetime(2020, 1, 2, 3, 4, 5)]
+
+
 def test_split_program_at_first_separator(spark):
     df = spark.createDataFrame([("D3 - Akuntansi",), ("D3 - A - B",), ("D4Akuntansi",), (None,)], "x string")
     d, p = fx.split_program(F.col("x"))

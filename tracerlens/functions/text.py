@@ -57,17 +57,16 @@ def parse_number(c) -> Column:
 def parse_timestamp(c) -> Column:
     """Submission time as local ``timestamp_ntz``; unreadable or impossible dates give null.
 
-    The layout is recognised by pattern, the six numbers are taken apart with
-    one split and rebuilt with ``try_make_timestamp_ntz``, so no session time
-    zone or daylight-saving gap can shift a wall-clock time, and 31 February
-    or month 13 give null.
+    The layout is recognised by pattern; the US layout is rewritten to ISO
+    order with one replacement and both are read by ``try_cast`` to
+    ``timestamp_ntz``. No session time zone or daylight-saving gap can shift a
+    wall-clock time, and 31 February, month 13 or hour 24 give null. One cast
+    per row keeps the expression cheap: the scan that feeds every report runs it.
     """
     s = strip(c)
-    parts = F.split(s, "[/ :-]")
-    n = [F.get(parts, i).cast("int") for i in range(6)]
-    us = F.try_make_timestamp_ntz(n[2], n[0], n[1], n[3], n[4], n[5])
-    iso = F.try_make_timestamp_ntz(n[0], n[1], n[2], n[3], n[4], n[5])
-    return F.when(s.rlike(_US_TIME), us).when(s.rlike(_ISO_TIME), iso)
+    us_as_iso = F.regexp_replace(s, r"^(\d{1,2})/(\d{1,2})/(\d{4}) ", "$3-$1-$2 ")
+    return (F.when(s.rlike(_US_TIME), us_as_iso.try_cast("timestamp_ntz"))
+            .when(s.rlike(_ISO_TIME), s.try_cast("timestamp_ntz")))
 
 
 def split_program(c) -> tuple[Column, Column]:
