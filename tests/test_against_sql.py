@@ -70,6 +70,17 @@ CASES = {
     "ipa_quadrants": (scales.ipa_quadrants, scales.IPA_QUADRANTS_SQL),
     "dimension_scores": (scales.dimension_scores, scales.DIMENSION_SCORES_SQL),
     "emphasis_score": (columns.emphasis_score, scales.EMPHASIS_SCORE_SQL),
+    "department_by_year": (outcomes.department_by_year, outcomes.DEPARTMENT_BY_YEAR_SQL),
+    "pair_battery": (scales.pair_battery, scales.PAIR_BATTERY_SQL),
+    "competency_score": (scales.competency_score, scales.COMPETENCY_SCORE_SQL),
+    "score_category": (columns.score_category, scales.SCORE_CATEGORY_SQL),
+    "heatmap_order": (scales.heatmap_order, scales.HEATMAP_ORDER_SQL),
+    "gap_drilldown": (scales.gap_drilldown, scales.GAP_DRILLDOWN_SQL),
+    "radar_series": (scales.radar_series, scales.RADAR_SERIES_SQL),
+    "ranked_series": (outcomes.ranked_series, outcomes.RANKED_SERIES_SQL),
+    "bubble_scale": (outcomes.bubble_scale, outcomes.BUBBLE_SCALE_SQL),
+    "marker_metrics": (outcomes.marker_metrics, outcomes.MARKER_METRICS_SQL),
+    "contract_audit": (quality.contract_audit, quality.CONTRACT_AUDIT_SQL),
 }
 
 

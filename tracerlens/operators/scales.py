@@ -158,12 +158,17 @@ def dimension_scores(means: DataFrame, dimensions=cb.DIMENSIONS, methods=cb.METH
 def heatmap_order(cells: DataFrame, department: str = "department", method: str = "method",
                   value: str = "mean", threshold: float = 3.5) -> DataFrame:
     """Rank both axes of a score matrix by the mean of their non-null cells (descending, ties
-    by name), with the overall min and max and a flag for cells above ``threshold``."""
+    by name), with the overall min and max and a flag for cells above ``threshold``.
+
+    Axis means are compared at 9 decimals, so means that are equal as fractions
+    but differ in the last bits of their floating-point sums tie and fall back
+    to the name.
+    """
     by_dept = Window.partitionBy(department)
     by_method = Window.partitionBy(method)
     everything = Window.partitionBy()
     with_means = cells.select(
-        "*", F.avg(value).over(by_dept).alias("_dm"), F.avg(value).over(by_method).alias("_mm"),
+        "*", F.round(F.avg(value).over(by_dept), 9).alias("_dm"), F.round(F.avg(value).over(by_method), 9).alias("_mm"),
         F.min(value).over(everything).alias("min_all"), F.max(value).over(everything).alias("max_all"),
     )
     return with_means.select(

@@ -484,3 +484,44 @@ SELECT *, CAST(rank() OVER (ORDER BY volume DESC NULLS LAST) AS INTEGER) AS rank
        CAST(rank() OVER (ORDER BY self_employed_share DESC NULLS LAST) AS INTEGER) AS rank_self_employed
 FROM s
 """
+
+RANKED_SERIES_SQL = f"""
+WITH p AS (SELECT * FROM ({PROVINCE_DISTRIBUTION_SQL}) x WHERE NOT is_total)
+SELECT province, n,
+       CASE WHEN max(n) OVER () = min(n) OVER () THEN 1.0
+            ELSE (n - min(n) OVER ()) / (max(n) OVER () - min(n) OVER ()) END AS intensity,
+       CAST(row_number() OVER (ORDER BY n DESC, province) AS INTEGER) AS row_order
+FROM p
+"""
+
+BUBBLE_SCALE_SQL = f"""
+WITH f AS ({GEOCODE_FUZZY_SQL})
+SELECT name, n,
+       CASE WHEN max(n) OVER () = min(n) OVER () THEN 300.0
+            ELSE 50 + (n - min(n) OVER ()) / (max(n) OVER () - min(n) OVER ()) * 950 END AS size
+FROM f
+"""
+
+
+def _colour_sql(t: str) -> str:
+    """'#rrggbb' on the ramp from (135, 206, 235) to (0, 0, 139) at position ``t`` in [0, 1]."""
+    chans = [f"lpad(lower(hex(CAST(round_even({a} + ({b} - {a}) * {t}, 0) AS INTEGER))), 2, '0')"
+             for a, b in ((135, 0), (206, 0), (235, 139))]
+    return "'#' || " + " || ".join(chans)
+
+
+MARKER_METRICS_SQL = f"""
+WITH p AS (SELECT 'province' AS level, province AS name, n FROM ({PROVINCE_DISTRIBUTION_SQL}) x WHERE NOT is_total),
+r AS (SELECT 'regency' AS level, city AS name, n FROM ({REGENCY_DISTRIBUTION_SQL}) x WHERE NOT is_total),
+a AS (SELECT * FROM p UNION ALL SELECT * FROM r),
+d AS (SELECT *, CASE WHEN max(n) OVER w = min(n) OVER w THEN 1.0
+                     ELSE (n - min(n) OVER w) / (max(n) OVER w - min(n) OVER w) END AS density
+      FROM a WINDOW w AS (PARTITION BY level)),
+m AS (SELECT *, least(floor(density * 256), 255) / 255 AS t FROM d),
+g AS ({GEOCODE_EXACT_SQL})
+SELECT m.level, m.name, m.n, m.density,
+       CASE WHEN m.level = 'province' THEN 5 + m.n / 5 ELSE 5 + m.n / 3 END AS radius,
+       CASE WHEN m.level = 'province' THEN m.n > 10 ELSE m.n > 5 END AS labelled,
+       {_colour_sql('m.t')} AS colour, g.lat, g.lon
+FROM m JOIN g ON g.level = m.level AND g.name = m.name
+"""

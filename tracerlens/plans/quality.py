@@ -168,3 +168,19 @@ SELECT value, CAST(count(*) AS BIGINT) AS n,
                           'Institusi/Organisasi Multilateral'), false) AS ok
 FROM c GROUP BY value
 """
+
+CONTRACT_COLUMNS_SQL = (
+    "response_id", "grad_year", "department", "program_raw", "status", "claim_6m", "wait_months", "income_band",
+    "province", "city", "employer_raw", "owner_role", "workplace_level_raw", "further_funding", "funding_raw",
+    "field_relevance", "level_fit", "acq_ethics", "acq_expertise", "acq_english", "acq_it", "acq_communication",
+    "acq_teamwork", "acq_development", "req_ethics", "req_expertise", "req_english", "req_it",
+    "req_communication", "req_teamwork", "req_development", "m_lecture", "m_demo", "m_research", "m_internship",
+    "m_lab", "m_fieldwork", "m_discussion", "search_start", "search_channels", "n_applied", "n_replied",
+    "n_interviews", "active_search_raw", "mismatch_reasons")
+FORBIDDEN_COLUMNS_SQL = ("submitted_at", "email", "name", "student_id", "phone", "national_id", "tax_id",
+                         "supervisor_name", "supervisor_contact")
+
+CONTRACT_AUDIT_SQL = "WITH d AS (SELECT DISTINCT * FROM responses) " + " UNION ALL ".join(
+    [f"SELECT '{c}' AS column_name, 'required' AS role, true AS present, CAST(count({c}) AS BIGINT) AS non_null "
+     f"FROM d" for c in CONTRACT_COLUMNS_SQL]
+    + [f"SELECT '{c}', 'forbidden', false, CAST(NULL AS BIGINT)" for c in FORBIDDEN_COLUMNS_SQL])

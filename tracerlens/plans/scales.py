@@ -184,3 +184,61 @@ FROM j GROUP BY dimension
 EMPHASIS_SCORE_SQL = "WITH d AS (SELECT DISTINCT * FROM responses) " + " UNION ALL ".join(
     f"SELECT response_id, '{stem}' AS method, {_emphasis('m_' + stem)} AS score FROM d"
     for stem, _ in METHODS_SQL)
+
+ITEMS_SQL = [("Etika Profesional", "ethics"), ("Keahlian Bidang Ilmu", "expertise"), ("Bahasa Inggris", "english"),
+             ("Teknologi Informasi", "it"), ("Komunikasi Efektif", "communication"), ("Kerja Sama Tim", "teamwork"),
+             ("Pengembangan Diri", "development")]
+
+PAIR_BATTERY_SQL = f"WITH {sql.KEPT} " + " UNION ALL ".join(
+    f"SELECT response_id, CAST({i} AS INTEGER) AS item_no, '{lab}' AS item, acq_{stem} AS acquired, "
+    f"req_{stem} AS required FROM kept"
+    for i, (lab, stem) in enumerate(ITEMS_SQL, 1))
+
+COMPETENCY_SCORE_SQL = f"""
+WITH p AS ({PAIR_BATTERY_SQL}),
+l AS (SELECT response_id, item, 'acquired' AS side, acquired AS t FROM p
+      UNION ALL SELECT response_id, item, 'required', required FROM p)
+SELECT response_id, item, side, {sql.number('t')} AS num, {_text_score('t')} AS text_score FROM l
+"""
+
+SCORE_CATEGORY_SQL = f"""
+SELECT response_id, method, score,
+       CASE WHEN score IS NULL THEN NULL WHEN score >= 4.5 THEN 'Sangat Besar' WHEN score >= 3.5 THEN 'Besar'
+            WHEN score >= 2.5 THEN 'Cukup' WHEN score >= 1.5 THEN 'Kurang' ELSE 'Sangat Kurang' END AS category,
+       CASE WHEN score IS NULL THEN NULL WHEN score >= 4.0 THEN 'Dominan Utama' WHEN score >= 3.7 THEN 'Pendukung Kuat'
+            ELSE 'Area Pengembangan' END AS dimension_category
+FROM ({EMPHASIS_SCORE_SQL}) e
+"""
+
+HEATMAP_ORDER_SQL = f"""
+WITH c AS ({METHOD_BY_DEPARTMENT_SQL}),
+d AS (SELECT department, row_number() OVER (ORDER BY round(avg(mean), 9) DESC NULLS LAST, department) AS r
+      FROM c GROUP BY department),
+m AS (SELECT method, row_number() OVER (ORDER BY round(avg(mean), 9) DESC NULLS LAST, method) AS r
+      FROM c GROUP BY method)
+SELECT c.department, c.method, c.mean, CAST(d.r AS INTEGER) AS dept_rank, CAST(m.r AS INTEGER) AS method_rank,
+       coalesce(c.mean > 3.5, false) AS high, min(c.mean) OVER () AS min_all, max(c.mean) OVER () AS max_all
+FROM c JOIN d ON d.department = c.department JOIN m ON m.method = c.method
+"""
+
+GAP_DRILLDOWN_SQL = f"""
+WITH {sql.KEPT},
+dg AS (SELECT DISTINCT department FROM ({GAP_BY_DEPARTMENT_SQL}) x),
+pg AS ({GAP_BY_PROGRAM_SQL}),
+dp AS (SELECT DISTINCT department, program FROM kept WHERE department IS NOT NULL AND program IS NOT NULL)
+SELECT dp.department, dp.program, pg.item_no, pg.item, pg.acquired, pg.required, pg.gap
+FROM dp JOIN dg ON dg.department = dp.department JOIN pg ON pg.program = dp.program
+"""
+
+RADAR_SERIES_SQL = f"""
+WITH g AS ({GAP_BY_PROGRAM_SQL}),
+mm AS ({METHOD_MEANS_SQL}),
+pts AS (SELECT program AS series, 'acquired' AS measure, item_no AS o, item, acquired AS value FROM g
+        UNION ALL SELECT program, 'required', item_no, item, required FROM g
+        UNION ALL SELECT 'methods', 'mean', row_order, method, mean FROM mm),
+n AS (SELECT *, row_number() OVER (PARTITION BY series, measure ORDER BY o) - 1 AS i,
+             count(*) OVER (PARTITION BY series, measure) AS k FROM pts)
+SELECT series, measure, CAST(i AS INTEGER) AS point_no, item, value, 2 * pi() * i / k AS angle FROM n
+UNION ALL
+SELECT series, measure, CAST(k AS INTEGER), item, value, 0.0 FROM n WHERE i = 0
+"""
