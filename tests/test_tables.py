@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from tracerlens.operators import geo, outcomes, scales, tabulate
+from tracerlens.operators.prepare import survey_rows
 
 from helpers import rows_of
 
@@ -115,3 +116,19 @@ def test_dimension_scores_and_heatmap(spark):
     h = {(r.department, r.method): r for r in scales.heatmap_order(cells).collect()}
     assert h[("A", "m1")].dept_rank == 1 and h[("B", "m2")].method_rank == 2
     assert h[("A", "m1")].high and not h[("A", "m2")].high and h[("A", "m1")].max_all == 4.0
+
+
+def test_fuzzy_geocode_substring_join_equals_broadcast_join(spark, sf001, odd):
+    # Made-up place names for the test: empty, case-only, both-way containment and no match.
+    counts = spark.createDataFrame(
+        [("Sanggau", 3), ("kab sanggau utara", 2), ("", 1), ("KAPUAS", 4), ("Sungai", 5), ("Zzz", 1)],
+        "name string, n bigint")
+    places = spark.createDataFrame(
+        [(1, "Kapuas Hulu", 0.1, 1.0), (2, "Sanggau", 0.2, 2.0), (3, "Sungai Raya", 0.3, 3.0), (4, "Kapuas", 0.4, 4.0)],
+        "ordinal int, name string, lat double, lon double")
+    assert rows_of(geo.geocode_fuzzy(counts, places)) == rows_of(geo.geocode_fuzzy(counts, places, max_broadcast=0))
+    for folder in (sf001, odd):
+        counts = geo.regency_counts(survey_rows(spark.read.parquet(f"{folder}/responses.parquet")))
+        places = spark.read.parquet(f"{folder}/regency_gazetteer.parquet")
+        assert rows_of(geo.geocode_fuzzy(counts, places)) == rows_of(
+            geo.geocode_fuzzy(counts, places, max_broadcast=0))
