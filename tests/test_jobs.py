@@ -120,14 +120,28 @@ def _as_rows(df):
         F.to_json(F.struct(*df.columns)).alias("j")).collect())
 
 
-def test_report_sections_equal_the_single_jobs(spark, sf001):
-    out = reports.outcome_report(spark, sf001).cache()
-    for name, job in [("department_by_year", outcomes.department_by_year), ("wait_by_department",
-                      outcomes.wait_by_department), ("status_by_wait", outcomes.status_by_wait),
-                      ("income_distribution", outcomes.income_distribution),
-                      ("department_scorecard", outcomes.department_scorecard),
-                      ("regency_coverage", outcomes.regency_coverage)]:
-        assert _section(out, name) == _as_rows(job(spark, sf001)), name
+OUTCOME_SECTIONS = [
+    ("campus_by_year", outcomes.campus_by_year), ("department_by_year", outcomes.department_by_year),
+    ("program_by_year", outcomes.program_by_year), ("status_by_wait", outcomes.status_by_wait),
+    ("wait_by_department", outcomes.wait_by_department), ("status_by_department", outcomes.status_by_department),
+    ("status_by_program", outcomes.status_by_program), ("province_distribution", outcomes.province_distribution),
+    ("regency_distribution", outcomes.regency_distribution), ("province_coverage", outcomes.province_coverage),
+    ("regency_coverage", outcomes.regency_coverage), ("markers", outcomes.marker_metrics),
+    ("income_distribution", outcomes.income_distribution), ("income_by_department", outcomes.income_by_department),
+    ("department_scorecard", outcomes.department_scorecard),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_outcome_report_sections_equal_the_single_jobs(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    out = reports.outcome_report(spark, folder).cache()
+    assert {r.section for r in out.select("section").distinct().collect()} == {n for n, _ in OUTCOME_SECTIONS}
+    for name, job in OUTCOME_SECTIONS:
+        assert _section(out, name) == _as_rows(job(spark, folder)), name
+
+
+def test_other_report_sections_equal_the_single_jobs(spark, sf001):
     gaps = reports.gap_report(spark, sf001)
     assert _section(gaps, "gap_by_program") == _as_rows(scales.gap_drilldown(spark, sf001))
     methods = reports.teaching_methods_report(spark, sf001)
