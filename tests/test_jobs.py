@@ -147,3 +147,14 @@ def test_other_report_sections_equal_the_single_jobs(spark, sf001):
     methods = reports.teaching_methods_report(spark, sf001)
     assert _section(methods, "method_means") == _as_rows(scales.method_means(spark, sf001))
     assert _section(methods, "method_matrix") == _as_rows(scales.heatmap_order(spark, sf001))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scoring", ["reference", "corrected"])
+def test_gaps_for_several_keys_in_one_pass_equal_each_key(spark, data_root, folder_name, scoring):
+    from helpers import rows_of
+    from tracerlens.operators import scales as scale_ops
+    rows = survey_rows(spark.read.parquet(os.path.join(data_root, folder_name, "responses.parquet")))
+    both = scale_ops.gap_by_keys(rows, ["department", "program"], scoring=scoring)
+    for key in ("department", "program"):
+        assert rows_of(both[key]) == rows_of(scale_ops.gap_by(rows, key, scoring=scoring)), key

@@ -90,3 +90,10 @@ def test_large_gazetteer_takes_equality_joins(spark, sf001):
     places = spark.read.parquet(f"{sf001}/regency_gazetteer.parquet")
     plan = plan_text(geo.geocode_fuzzy(counts, places, max_broadcast=0), "simple")
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, plan
+
+
+def test_gap_report_aggregates_both_keys_in_one_pass(spark, sf001):
+    plan = plan_text(reports.gap_report(spark, sf001), "simple")
+    item_shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "item_no" in line]
+    # one grouping-sets aggregate serves department and program: no per-key item shuffle
+    assert item_shuffles and all("spark_grouping_id" in line for line in item_shuffles), plan

@@ -56,6 +56,22 @@ def _side_mean(num, text):
     return F.when(F.count(num) > 0, F.avg(num)).otherwise(F.avg(text))
 
 
+def _competency_means(pairs: DataFrame, scoring: str):
+    acq_num, req_num = parse_number(F.col("acquired")), parse_number(F.col("required"))
+    acq_txt = competency_text_score(F.col("acquired"), scoring=scoring)
+    req_txt = competency_text_score(F.col("required"), scoring=scoring)
+    return [_side_mean(acq_num, acq_txt).alias("_a"), _side_mean(req_num, req_txt).alias("_r")]
+
+
+def _gap_rows(means: DataFrame, key: str) -> DataFrame:
+    return means.where(F.col("_a").isNotNull() & F.col("_r").isNotNull()).select(
+        key, F.col("item_no").cast("int").alias("item_no"), "item",
+        round_half_even(F.col("_a"), 2).alias("acquired"),
+        round_half_even(F.col("_r"), 2).alias("required"),
+        round_half_even(F.col("_r") - F.col("_a"), 2).alias("gap"),
+    )
+
+
 def gap_by(df: DataFrame, key: str, working_only: bool = True, scoring: str = "reference") -> DataFrame:
     """Mean acquired and required competence and their gap per ``key`` value and item.
 
@@ -67,17 +83,27 @@ def gap_by(df: DataFrame, key: str, working_only: bool = True, scoring: str = "r
     if working_only:
         rows = rows.where(cohort_condition(cb.WORKING))
     pairs = pair_battery(rows, keep=(F.col(key).alias(key),))
-    acq_num, req_num = parse_number(F.col("acquired")), parse_number(F.col("required"))
-    acq_txt = competency_text_score(F.col("acquired"), scoring=scoring)
-    req_txt = competency_text_score(F.col("required"), scoring=scoring)
-    means = pairs.groupBy(key, "item_no", "item").agg(
-        _side_mean(acq_num, acq_txt).alias("_a"), _side_mean(req_num, req_txt).alias("_r"))
-    return means.where(F.col("_a").isNotNull() & F.col("_r").isNotNull()).select(
-        key, F.col("item_no").cast("int").alias("item_no"), "item",
-        round_half_even(F.col("_a"), 2).alias("acquired"),
-        round_half_even(F.col("_r"), 2).alias("required"),
-        round_half_even(F.col("_r") - F.col("_a"), 2).alias("gap"),
-    )
+    return _gap_rows(pairs.groupBy(key, "item_no", "item").agg(*_competency_means(pairs, scoring)), key)
+
+
+def gap_by_keys(df: DataFrame, keys, working_only: bool = True, scoring: str = "reference") -> dict:
+    """``gap_by`` for several keys from one scan and one shuffle.
+
+    The battery is turned to long form once and aggregated over the grouping
+    sets ``(key, item)`` of every key; each key's rows are then split off by
+    its grouping flag. Returns ``{key: gap rows}``, each equal to ``gap_by``.
+    """
+    keys = list(keys)
+    any_key = F.lit(False)
+    for k in keys:
+        any_key = any_key | F.col(k).isNotNull()
+    rows = df.where(any_key)
+    if working_only:
+        rows = rows.where(cohort_condition(cb.WORKING))
+    pairs = pair_battery(rows, keep=tuple(F.col(k).alias(k) for k in keys))
+    means = pairs.groupingSets([[k, "item_no", "item"] for k in keys], *keys, "item_no", "item").agg(
+        *_competency_means(pairs, scoring), *[F.grouping(k).alias("_g_" + k) for k in keys])
+    return {k: _gap_rows(means.where((F.col("_g_" + k) == 0) & F.col(k).isNotNull()), k) for k in keys}
 
 
 def ipa_quadrants(gaps: DataFrame, key: str = "department") -> DataFrame:

@@ -85,8 +85,8 @@ def gap_report(spark: SparkSession, data_dir: str, scoring: str = "reference") -
     """Per department gaps with quadrants, then each department's programs with their gaps."""
     battery = [f"{p}{stem}" for p in ("acq_", "req_") for _, stem, _ in cb.COMPETENCIES]
     rows = snapshot(spark, data_dir, ["response_id", "department", "program", "status", *battery])
-    dept = scales.gap_by(rows, "department", scoring=scoring)
-    prog = scales.gap_by(rows, "program", scoring=scoring)
+    gaps = scales.gap_by_keys(rows, ["department", "program"], scoring=scoring)
+    dept, prog = gaps["department"], gaps["program"]
     programs = rows.where(F.col("department").isNotNull() & F.col("program").isNotNull()).select(
         "department", "program").distinct().join(dept.select("department").distinct(), "department", "left_semi")
     drill = programs.join(prog, "program", "inner")
