@@ -158,3 +158,13 @@ def test_gaps_for_several_keys_in_one_pass_equal_each_key(spark, data_root, fold
     both = scale_ops.gap_by_keys(rows, ["department", "program"], scoring=scoring)
     for key in ("department", "program"):
         assert rows_of(both[key]) == rows_of(scale_ops.gap_by(rows, key, scoring=scoring)), key
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_method_tables_in_one_pass_equal_the_single_operators(spark, data_root, folder_name):
+    from helpers import rows_of
+    from tracerlens.operators import scales as scale_ops
+    rows = survey_rows(spark.read.parquet(os.path.join(data_root, folder_name, "responses.parquet")))
+    means, by_department = scale_ops.method_tables(rows)
+    assert rows_of(means) == rows_of(scale_ops.method_means(rows))
+    assert rows_of(by_department) == rows_of(scale_ops.method_by_department(rows))

@@ -134,6 +134,20 @@ def method_scores(df: DataFrame, keep=(), methods=cb.METHODS, prefix: str = "m_"
         for stem, _ in methods])
 
 
+def _means_long(agg: DataFrame, methods) -> DataFrame:
+    long = agg.select("respondents", F.inline(F.array(*[
+        F.struct(F.lit(label).alias("method"), F.col("s_" + stem).alias("mean")) for stem, label in methods])))
+    return long.select(
+        "method", "mean", score_category(F.col("mean")).alias("category"), "respondents",
+        F.row_number().over(Window.orderBy(F.asc_nulls_last("mean"), F.asc("method"))).cast("int").alias("row_order"),
+    )
+
+
+def _by_department_long(agg: DataFrame, methods) -> DataFrame:
+    return agg.select("department", F.inline(F.array(*[
+        F.struct(F.lit(label).alias("method"), F.col("s_" + stem).alias("mean")) for stem, label in methods])))
+
+
 def method_means(df: DataFrame, methods=cb.METHODS, scoring: str = "reference") -> DataFrame:
     """Mean emphasis score of each method over all rows, lowest first, with its category.
 
@@ -143,12 +157,7 @@ def method_means(df: DataFrame, methods=cb.METHODS, scoring: str = "reference")
     scores = method_scores(df, methods=methods, scoring=scoring)
     agg = scores.agg(F.count(F.lit(1)).cast("bigint").alias("respondents"),
                      *[F.avg("s_" + stem).alias("s_" + stem) for stem, _ in methods])
-    long = agg.select("respondents", F.inline(F.array(*[
-        F.struct(F.lit(label).alias("method"), F.col("s_" + stem).alias("mean")) for stem, label in methods])))
-    return long.select(
-        "method", "mean", score_category(F.col("mean")).alias("category"), "respondents",
-        F.row_number().over(Window.orderBy(F.asc_nulls_last("mean"), F.asc("method"))).cast("int").alias("row_order"),
-    )
+    return _means_long(agg, methods)
 
 
 def method_by_department(df: DataFrame, department: str = "department", methods=cb.METHODS,
@@ -158,8 +167,24 @@ def method_by_department(df: DataFrame, department: str = "department", methods=
     scores = method_scores(df.where(F.col(department).isNotNull()),
                            keep=(F.col(department).alias("department"),), methods=methods, scoring=scoring)
     agg = scores.groupBy("department").agg(*[F.avg("s_" + stem).alias("s_" + stem) for stem, _ in methods])
-    return agg.select("department", F.inline(F.array(*[
-        F.struct(F.lit(label).alias("method"), F.col("s_" + stem).alias("mean")) for stem, label in methods])))
+    return _by_department_long(agg, methods)
+
+
+def method_tables(df: DataFrame, department: str = "department", methods=cb.METHODS,
+                  scoring: str = "reference") -> tuple[DataFrame, DataFrame]:
+    """(``method_means``, ``method_by_department``) from one scan and one shuffle.
+
+    The seven scores are computed once per row and averaged over the grouping
+    sets ``()`` and ``(department)``; the overall row and the department rows
+    (null department dropped) are then split off by the grouping flag.
+    """
+    scores = method_scores(df, keep=(F.col(department).alias("department"),), methods=methods, scoring=scoring)
+    agg = scores.groupingSets([[], ["department"]], "department").agg(
+        F.count(F.lit(1)).cast("bigint").alias("respondents"),
+        *[F.avg("s_" + stem).alias("s_" + stem) for stem, _ in methods], F.grouping("department").alias("_g"))
+    overall = agg.where(F.col("_g") == 1)
+    per_department = agg.where((F.col("_g") == 0) & F.col("department").isNotNull())
+    return _means_long(overall, methods), _by_department_long(per_department, methods)
 
 
 def dimension_scores(means: DataFrame, dimensions=cb.DIMENSIONS, methods=cb.METHODS) -> DataFrame:

@@ -102,8 +102,8 @@ def teaching_methods_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall method means, the ordered department x method matrix and the dimension scores."""
     methods = ["m_" + stem for stem, _ in cb.METHODS]
     rows = snapshot(spark, data_dir, ["response_id", "department", *methods])
-    means = scales.method_means(rows)
-    matrix = scales.heatmap_order(scales.method_by_department(rows))
+    means, by_department = scales.method_tables(rows)
+    matrix = scales.heatmap_order(by_department)
     return stack_sections([
         ("method_means", means, ["row_order"]),
         ("method_matrix", matrix, ["dept_rank", "method_rank"]),
