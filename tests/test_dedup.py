@@ -56,3 +56,18 @@ def test_merging_batches_equals_a_full_rerun(spark, tmp_path):
     expected = kept_submissions(df).select("response_id", "student_id", "ts", "is_exempt")
     assert rows_of(current(spark, root)) == rows_of(expected)
     assert dt.datetime(2022, 3, 2, 9, 0, 0) in [r.ts for r in current(spark, root).collect()]
+
+
+def test_exempt_rows_are_appended_once_and_unlisted_folders_ignored(spark, tmp_path):
+    from tracerlens.sources import versioned
+    from tracerlens.streaming.latest import STATE_SCHEMA
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    root = str(tmp_path / "state")
+    merge_batch(spark, root, df.where(F.col("response_id") <= 4), "first")
+    merge_batch(spark, root, df, "second")          # rows 2 and 4 arrive again
+    assert versioned.read_current(spark, root).where("is_exempt").count() == 0   # rewritten part
+    # a folder written by an attempt that never committed is not part of the table
+    spark.createDataFrame([(99, "3200000000", None, True)], STATE_SCHEMA + ", is_exempt boolean").write.parquet(
+        f"{root}/exempt/unlisted")
+    expected = kept_submissions(df).select("response_id", "student_id", "ts", "is_exempt")
+    assert rows_of(current(spark, root)) == rows_of(expected)

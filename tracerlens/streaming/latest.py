@@ -1,22 +1,32 @@
 """Keeping the latest submission per student as exports arrive in batches or as a stream.
 
 The stored table is the output of ``latest_per_key`` over every row received
-so far. Because "latest per key" of a union equals "latest per key" of the
-stored result united with the new rows, each merge only needs the stored
-table (one narrow row per kept submission) and the new batch, never the
-history of raw exports. Late rows need no watermark: a row keyed in long
-after its submission time simply competes with the stored row of its key.
-
-Each merge writes a new committed version (``sources.versioned``) whose
-commit record lists every batch merged so far. A batch already listed is
-skipped, so replaying a batch after a restart neither loses nor doubles it.
+so far. It has two parts, because only one of them competes:
+
+- Rows of ordinary student numbers compete per number. "Latest per key" of a
+  union equals "latest per key" of the stored rows united with the new rows,
+  so each merge reads the stored competing rows (one narrow row per student)
+  and the batch, and writes them as a new committed version. Late rows need
+  no watermark: a row keyed in long after its submission time simply
+  competes with the stored row of its number.
+- Rows of exempt numbers are all kept, and one placeholder number may hold a
+  third of all submissions. They never compete, so each batch appends its
+  new exempt rows as a folder of its own (copies of a row already stored are
+  removed by an anti-join on the id) and they are never rewritten.
+
+Each merge commits one record (``sources.versioned``) listing every batch and
+every exempt folder merged so far; a folder counts only once it is listed. A
+batch already listed is skipped, so replaying a batch after a restart neither
+loses nor doubles it, and a folder left by a failed attempt is never read.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import codebook as cb
 from ..operators.dedup import drop_null_required, latest_per_key, with_submission_time
@@ -26,28 +36,45 @@ log = logging.getLogger(__name__)
 
 STATE_COLUMNS = ("response_id", "student_id", "ts")
 STATE_SCHEMA = "response_id bigint, student_id string, ts timestamp_ntz"
+EXEMPT_DIR = "exempt"
+
+
+def _exempt_rows(spark: SparkSession, root: str, parts) -> DataFrame | None:
+    """The committed exempt folders as one table, or None when there are none."""
+    return spark.read.parquet(*[f"{root}/{p}" for p in parts]) if parts else None
 
 
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str,
                 exempt=cb.EXEMPT_STUDENT_IDS) -> DataFrame:
     """Merge raw export rows ``batch`` into the stored table at ``root``; returns the new table.
 
-    Rows without a name are ignored, times are parsed, and the stored rows and
-    the batch compete under the ``latest_per_key`` rules. Idempotent per
+    Rows without a name are ignored and times are parsed. Rows of ``exempt``
+    numbers are appended (once per response id); the others compete with the
+    stored rows under the ``latest_per_key`` rules. Idempotent per
     ``batch_id``.
     """
     version, record = versioned.current_version(spark, root)
-    merged = list(record.get("batches", []))
+    merged, parts = list(record.get("batches", [])), list(record.get("exempt_parts", []))
     if batch_id in merged:
         log.info("merge_batch: batch %s already merged in version %s", batch_id, version)
-        return versioned.read_current(spark, root)
+        return current(spark, root)
     incoming = with_submission_time(drop_null_required(batch, ["name"])).select(*STATE_COLUMNS)
+    is_exempt = F.coalesce(F.col("student_id").isin(list(exempt)), F.lit(False)) if exempt else F.lit(False)
+
+    new_exempt = incoming.where(is_exempt).dropDuplicates(["response_id"])
+    stored_exempt = _exempt_rows(spark, root, parts)
+    if stored_exempt is not None:
+        new_exempt = new_exempt.join(stored_exempt.select("response_id"), "response_id", "left_anti")
+    part = f"{EXEMPT_DIR}/{uuid.uuid4().hex}"
+    new_exempt.withColumn("is_exempt", F.lit(True)).write.mode("errorifexists").parquet(f"{root}/{part}")
+
+    competing = incoming.where(~is_exempt)
     stored = versioned.read_current(spark, root)
-    pool = incoming if stored is None else stored.select(*STATE_COLUMNS).unionByName(incoming)
-    latest = latest_per_key(pool, exempt=exempt).select(*STATE_COLUMNS, "is_exempt")
-    v = versioned.write_version(latest, root, {"batches": merged + [batch_id]})
+    pool = competing if stored is None else stored.select(*STATE_COLUMNS).unionByName(competing)
+    latest = latest_per_key(pool, exempt=()).select(*STATE_COLUMNS, "is_exempt")
+    v = versioned.write_version(latest, root, {"batches": merged + [batch_id], "exempt_parts": parts + [part]})
     log.info("merge_batch: batch %s merged into version %d", batch_id, v)
-    return spark.read.parquet(versioned.version_path(root, v))
+    return current(spark, root)
 
 
 def current(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +82,9 @@ def current(spark: SparkSession, root: str) -> DataFrame:
     stored = versioned.read_current(spark, root)
     if stored is None:
         return spark.createDataFrame([], STATE_SCHEMA + ", is_exempt boolean")
-    return stored
+    _, record = versioned.current_version(spark, root)
+    kept_exempt = _exempt_rows(spark, root, record.get("exempt_parts", []))
+    return stored if kept_exempt is None else stored.unionByName(kept_exempt)
 
 
 def stream_latest(spark: SparkSession, source: str, schema, root: str, checkpoint: str,
