@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import codebook as cb
-from ..functions import band_to_amount, parse_number, relabel, round_half_even, rupiah_millions_label, share
+from ..functions import (
+    band_position, band_to_amount, parse_number, relabel, round_half_even, rupiah_millions_label, share,
+)
 from ..functions import wait_band as wait_band_expr
 from .rows import cohort_condition
 
@@ -138,7 +140,6 @@ def income_distribution(df: DataFrame, band: str = "income_band", bands=cb.INCOM
                         total_label: str = "Total") -> DataFrame:
     """Working graduates per observed income band text: listed bands in form order, then
     unlisted texts ascending, then a ``Total`` row."""
-    from ..functions import band_position
     rows = df.where(cohort_condition(cb.WORKING) & F.col(band).isNotNull())
     counts = rows.groupBy(F.col(band).alias("income_band")).agg(F.count(F.lit(1)).alias("n"))
     pos = band_position(F.col("income_band"), bands)

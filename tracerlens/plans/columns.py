@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from .. import codebook as cb
 from .. import functions as fx
-from ..operators import dedup, rows
-from ..operators.prepare import distinct_responses
+from ..operators import dedup, project, rows
+from ..operators import outcomes as outcome_ops
+from ..operators.prepare import distinct_responses, survey_rows
 from ..operators.scales import method_scores
 from ..sources.tables import read_responses
 from . import sql
@@ -109,11 +110,9 @@ def score_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report labels of the department wait table: share, mean wait and mean income."""
-    from ..operators.outcomes import income_by_department, wait_by_department
-    from .outcomes import prepared
-    df = prepared(spark, data_dir)
-    waits = wait_by_department(df)
-    income = income_by_department(df).select("department", "mean_amount")
+    df = survey_rows(read_responses(spark, data_dir))
+    waits = outcome_ops.wait_by_department(df)
+    income = outcome_ops.income_by_department(df).select("department", "mean_amount")
     joined = waits.join(income, "department", "left")
     return joined.select(
         "department", "is_total",
@@ -138,10 +137,9 @@ def drop_null_required(spark: SparkSession, data_dir: str, cols=("name",)) -> Da
 
 
 def resolve_alias(spark: SparkSession, data_dir: str, candidates=None) -> DataFrame:
-    from ..operators.project import resolve_alias as resolve
     cands = candidates or {"province": ["province", "province_raw"], "program": ["program", "program_raw"]}
     df = distinct_responses(read_responses(spark, data_dir))
-    return resolve(df, cands).select("response_id", *cands.keys())
+    return project.resolve_alias(df, cands).select("response_id", *cands.keys())
 
 
 # Reference SQL (DuckDB, over views named after the tables) stating what the jobs return.
