@@ -74,7 +74,7 @@ def test_strip_digits_keeps_punctuation(spark):
     assert out == [". Cukup Besar", None, "Sangat Besar", None]
 
 
-def test_emphasis_score_reference_mode_quirks(spark):
+def test_emphasis_score_listed_order_quirks(spark):
     vals = ["Sangat Besar", "cukup besar", "Kurang Besar", ". Cukup Besar", "Tidak Sama Sekali", "", None, "x"]
     out = one_col(spark, vals, fx.emphasis_score)
     assert out == [5.0, 4.0, 2.0, 4.0, 1.0, None, None, None]
@@ -85,7 +85,7 @@ def test_emphasis_score_corrected_mode_prefers_longest_label(spark):
     assert out == [3.0, 2.0]
 
 
-def test_competency_text_score_reference_and_corrected(spark):
+def test_competency_text_score_listed_and_corrected(spark):
     vals = ["Tidak Menguasai", "Sangat Menguasai", "Cukup Menguasai", "4 Baik", "sangat rendah", None]
     assert one_col(spark, vals, fx.competency_text_score) == [3.0, 5.0, 4.0, 4.0, 2.0, None]
     corrected = one_col(spark, vals, lambda c: fx.competency_text_score(c, scoring="corrected"))

@@ -150,7 +150,7 @@ def test_other_report_sections_equal_the_single_jobs(spark, sf001):
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-@pytest.mark.parametrize("scoring", ["reference", "corrected"])
+@pytest.mark.parametrize("scoring", ["listed", "corrected"])
 def test_gaps_for_several_keys_in_one_pass_equal_each_key(spark, data_root, folder_name, scoring):
     from helpers import rows_of
     from tracerlens.operators import scales as scale_ops

@@ -42,7 +42,7 @@ def test_wait_by_department_total_mean_pools_null_departments(spark):
 
 
 def test_gap_example_and_quadrants(spark):
-    # The worked example: acquired 5, 3 (reference mode), null; required 5, 4, 4.
+    # The worked example: acquired 5, 3 (listed-order scoring), null; required 5, 4, 4.
     rows = [("D", "Wiraswasta", "Sangat Menguasai", "Sangat Menguasai"),
             ("D", "Wiraswasta", "Tidak Menguasai", "Cukup Menguasai"),
             ("D", "Wiraswasta", None, "Cukup Menguasai")]

@@ -1,6 +1,6 @@
 """Scoring of Likert-style answers and naming of score categories.
 
-Two scoring modes exist. ``"reference"`` tries labels in the declared order,
+Two scoring modes exist. ``"listed"`` tries labels in the declared order,
 so a short label that is a substring of a longer one wins (``menguasai``
 inside ``tidak menguasai`` scores 3). ``"corrected"`` takes, per text, the
 longest label it contains.
@@ -15,7 +15,7 @@ from .. import codebook as cb
 from ._util import as_col, first_match
 from .text import parse_number, strip
 
-SCORING_MODES = ("reference", "corrected")
+SCORING_MODES = ("listed", "corrected")
 
 
 def _ordered(labels, scoring: str):
@@ -36,7 +36,7 @@ def competency_number(c) -> Column:
     return parse_number(c)
 
 
-def competency_text_score(c, labels=cb.COMPETENCY_LABEL_SCORES, scoring: str = "reference") -> Column:
+def competency_text_score(c, labels=cb.COMPETENCY_LABEL_SCORES, scoring: str = "listed") -> Column:
     """Leading digit of the stripped text, else the score of the first label contained."""
     s = strip(c)
     low = F.lower(s)
@@ -45,7 +45,7 @@ def competency_text_score(c, labels=cb.COMPETENCY_LABEL_SCORES, scoring: str = "
     return F.coalesce(_leading_digit(s), by_label)
 
 
-def emphasis_score(c, labels=cb.EMPHASIS_LABEL_SCORES, scoring: str = "reference") -> Column:
+def emphasis_score(c, labels=cb.EMPHASIS_LABEL_SCORES, scoring: str = "listed") -> Column:
     """Emphasis score: exact label, else first label contained ignoring case, else leading digit."""
     s = strip(c)
     low = F.lower(s)

@@ -36,7 +36,7 @@ def pair_battery(df: DataFrame, keep=("response_id",), items=cb.COMPETENCIES,
     return df.select(*keep, F.inline(F.array(*structs)))
 
 
-def competency_scores(pairs: DataFrame, keep=("response_id",), scoring: str = "reference") -> DataFrame:
+def competency_scores(pairs: DataFrame, keep=("response_id",), scoring: str = "listed") -> DataFrame:
     """Long form by side: ``num`` (the text as a number, else null) and ``text_score``
     (leading digit, else the first contained label's score)."""
     sides = F.array(
@@ -72,7 +72,7 @@ def _gap_rows(means: DataFrame, key: str) -> DataFrame:
     )
 
 
-def gap_by(df: DataFrame, key: str, working_only: bool = True, scoring: str = "reference") -> DataFrame:
+def gap_by(df: DataFrame, key: str, working_only: bool = True, scoring: str = "listed") -> DataFrame:
     """Mean acquired and required competence and their gap per ``key`` value and item.
 
     Null keys are dropped. Each side's mean skips its nulls; gap = required -
@@ -86,7 +86,7 @@ def gap_by(df: DataFrame, key: str, working_only: bool = True, scoring: str = "r
     return _gap_rows(pairs.groupBy(key, "item_no", "item").agg(*_competency_means(pairs, scoring)), key)
 
 
-def gap_by_keys(df: DataFrame, keys, working_only: bool = True, scoring: str = "reference") -> dict:
+def gap_by_keys(df: DataFrame, keys, working_only: bool = True, scoring: str = "listed") -> dict:
     """``gap_by`` for several keys from one scan and one shuffle.
 
     The battery is turned to long form once and aggregated over the grouping
@@ -127,7 +127,7 @@ def ipa_quadrants(gaps: DataFrame, key: str = "department") -> DataFrame:
 
 
 def method_scores(df: DataFrame, keep=(), methods=cb.METHODS, prefix: str = "m_",
-                  scoring: str = "reference") -> DataFrame:
+                  scoring: str = "listed") -> DataFrame:
     """Wide emphasis scores ``s_<method>`` of the seven method answers, codes stripped first."""
     return df.select(*keep, *[
         emphasis_score(strip_digits(F.col(prefix + stem)), scoring=scoring).alias("s_" + stem)
@@ -148,7 +148,7 @@ def _by_department_long(agg: DataFrame, methods) -> DataFrame:
         F.struct(F.lit(label).alias("method"), F.col("s_" + stem).alias("mean")) for stem, label in methods])))
 
 
-def method_means(df: DataFrame, methods=cb.METHODS, scoring: str = "reference") -> DataFrame:
+def method_means(df: DataFrame, methods=cb.METHODS, scoring: str = "listed") -> DataFrame:
     """Mean emphasis score of each method over all rows, lowest first, with its category.
 
     One aggregation computes all seven means and the row count; the seven
@@ -161,7 +161,7 @@ def method_means(df: DataFrame, methods=cb.METHODS, scoring: str = "reference")
 
 
 def method_by_department(df: DataFrame, department: str = "department", methods=cb.METHODS,
-                         scoring: str = "reference") -> DataFrame:
+                         scoring: str = "listed") -> DataFrame:
     """Department x method mean scores in long form, unrounded; null where a department
     has no score for a method."""
     scores = method_scores(df.where(F.col(department).isNotNull()),
@@ -171,7 +171,7 @@ def method_by_department(df: DataFrame, department: str = "department", methods=
 
 
 def method_tables(df: DataFrame, department: str = "department", methods=cb.METHODS,
-                  scoring: str = "reference") -> tuple[DataFrame, DataFrame]:
+                  scoring: str = "listed") -> tuple[DataFrame, DataFrame]:
     """(``method_means``, ``method_by_department``) from one scan and one shuffle.
 
     The seven scores are computed once per row and averaged over the grouping

@@ -81,7 +81,7 @@ def outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
-def gap_report(spark: SparkSession, data_dir: str, scoring: str = "reference") -> DataFrame:
+def gap_report(spark: SparkSession, data_dir: str, scoring: str = "listed") -> DataFrame:
     """Per department gaps with quadrants, then each department's programs with their gaps."""
     battery = [f"{p}{stem}" for p in ("acq_", "req_") for _, stem, _ in cb.COMPETENCIES]
     rows = snapshot(spark, data_dir, ["response_id", "department", "program", "status", *battery])

@@ -24,7 +24,7 @@ def competency_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scales.competency_scores(pairs).drop("item_no")
 
 
-def gap_by_department(spark: SparkSession, data_dir: str, scoring: str = "reference") -> DataFrame:
+def gap_by_department(spark: SparkSession, data_dir: str, scoring: str = "listed") -> DataFrame:
     return scales.gap_by(_prepared(spark, data_dir), "department", scoring=scoring)
 
 
@@ -32,7 +32,7 @@ def gap_by_department_corrected(spark: SparkSession, data_dir: str) -> DataFrame
     return gap_by_department(spark, data_dir, scoring="corrected")
 
 
-def gap_by_program(spark: SparkSession, data_dir: str, scoring: str = "reference") -> DataFrame:
+def gap_by_program(spark: SparkSession, data_dir: str, scoring: str = "listed") -> DataFrame:
     return scales.gap_by(_prepared(spark, data_dir), "program", scoring=scoring)
 
 
