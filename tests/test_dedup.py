@@ -71,3 +71,15 @@ def test_exempt_rows_are_appended_once_and_unlisted_folders_ignored(spark, tmp_p
         f"{root}/exempt/unlisted")
     expected = kept_submissions(df).select("response_id", "student_id", "ts", "is_exempt")
     assert rows_of(current(spark, root)) == rows_of(expected)
+
+
+def test_exempt_folders_are_folded_past_the_limit(spark, tmp_path):
+    from tracerlens.sources import versioned
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    root = str(tmp_path / "state")
+    for k in range(5):
+        merge_batch(spark, root, df.where(F.col("response_id") % 5 == k), f"b{k}", max_exempt_parts=2)
+    _, record = versioned.current_version(spark, root)
+    assert len(record["exempt_parts"]) <= 2 and len(record["batches"]) == 5
+    expected = kept_submissions(df).select("response_id", "student_id", "ts", "is_exempt")
+    assert rows_of(current(spark, root)) == rows_of(expected)

@@ -12,7 +12,8 @@ so far. It has two parts, because only one of them competes:
 - Rows of exempt numbers are all kept, and one placeholder number may hold a
   third of all submissions. They never compete, so each batch appends its
   new exempt rows as a folder of its own (copies of a row already stored are
-  removed by an anti-join on the id) and they are never rewritten.
+  removed by an anti-join on the id). They are rewritten only when the
+  folders pass ``MAX_EXEMPT_PARTS``, which folds them into one.
 
 Each merge commits one record (``sources.versioned``) listing every batch and
 every exempt folder merged so far; a folder counts only once it is listed. A
@@ -37,6 +38,9 @@ log = logging.getLogger(__name__)
 STATE_COLUMNS = ("response_id", "student_id", "ts")
 STATE_SCHEMA = "response_id bigint, student_id string, ts timestamp_ntz"
 EXEMPT_DIR = "exempt"
+# Exempt folders a table may list before a merge folds them into one (an
+# amortised rewrite of the exempt rows once every this many batches).
+MAX_EXEMPT_PARTS = 64
 
 
 def _exempt_rows(spark: SparkSession, root: str, parts) -> DataFrame | None:
@@ -45,13 +49,14 @@ def _exempt_rows(spark: SparkSession, root: str, parts) -> DataFrame | None:
 
 
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str,
-                exempt=cb.EXEMPT_STUDENT_IDS) -> DataFrame:
+                exempt=cb.EXEMPT_STUDENT_IDS, max_exempt_parts: int = MAX_EXEMPT_PARTS) -> DataFrame:
     """Merge raw export rows ``batch`` into the stored table at ``root``; returns the new table.
 
     Rows without a name are ignored and times are parsed. Rows of ``exempt``
     numbers are appended (once per response id); the others compete with the
     stored rows under the ``latest_per_key`` rules. Idempotent per
-    ``batch_id``.
+    ``batch_id``. When the table would list more than ``max_exempt_parts``
+    exempt folders, the listed ones and the new rows are written as one.
     """
     version, record = versioned.current_version(spark, root)
     merged, parts = list(record.get("batches", [])), list(record.get("exempt_parts", []))
@@ -65,8 +70,11 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str,
     stored_exempt = _exempt_rows(spark, root, parts)
     if stored_exempt is not None:
         new_exempt = new_exempt.join(stored_exempt.select("response_id"), "response_id", "left_anti")
+    new_exempt = new_exempt.withColumn("is_exempt", F.lit(True))
     part = f"{EXEMPT_DIR}/{uuid.uuid4().hex}"
-    new_exempt.withColumn("is_exempt", F.lit(True)).write.mode("errorifexists").parquet(f"{root}/{part}")
+    if stored_exempt is not None and len(parts) + 1 > max_exempt_parts:
+        new_exempt, parts = stored_exempt.unionByName(new_exempt), []
+    new_exempt.write.mode("errorifexists").parquet(f"{root}/{part}")
 
     competing = incoming.where(~is_exempt)
     stored = versioned.read_current(spark, root)
