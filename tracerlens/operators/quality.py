@@ -73,7 +73,10 @@ def numeric_summary(df: DataFrame, col: str) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of a numeric column.
 
     ``percentile`` is exact and interpolates between order statistics at
-    ``(n - 1) * p``.
+    ``(n - 1) * p``. It keeps one count per distinct value (merged in one
+    task), which is small for months to a job (a few hundred values at any
+    scale); for a continuous column use ``approx_quantiles``, whose sketch
+    has a fixed size.
     """
     x = F.col(col).cast("double")
     q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
