@@ -168,3 +168,10 @@ def test_method_tables_in_one_pass_equal_the_single_operators(spark, data_root,
     means, by_department = scale_ops.method_tables(rows)
     assert rows_of(means) == rows_of(scale_ops.method_means(rows))
     assert rows_of(by_department) == rows_of(scale_ops.method_by_department(rows))
+
+
+def test_gap_drilldown_for_chosen_departments_keeps_pooled_program_gaps(spark, sf001):
+    everything = scales.gap_drilldown(spark, sf001)
+    chosen = everything.select("department").distinct().orderBy("department").first()["department"]
+    some = scales.gap_drilldown(spark, sf001, departments=[chosen])
+    assert _as_rows(some) == _as_rows(everything.where(F.col("department") == chosen))

@@ -97,3 +97,15 @@ def test_gap_report_aggregates_both_keys_in_one_pass(spark, sf001):
     item_shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "item_no" in line]
     # one grouping-sets aggregate serves department and program: no per-key item shuffle
     assert item_shuffles and all("spark_grouping_id" in line for line in item_shuffles), plan
+
+
+@pytest.mark.parametrize("job", [outcomes.department_by_year, outcomes.status_by_program,
+                                 outcomes.wait_by_department, scales.gap_drilldown])
+def test_branches_share_one_scan_and_dedup_shuffle(spark, sf001, job):
+    # Union branches and self-joins of one aggregate reuse its exchange once the job has run,
+    # or read a checkpoint of it; either way the responses are scanned at most once.
+    df = job(spark, sf001)
+    df.collect()
+    plan = plan_text(df, "simple")
+    final = plan[plan.find("Final Plan"):plan.find("Initial Plan")]
+    assert final.count("Scan parquet") <= 1, final

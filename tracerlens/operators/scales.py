@@ -19,6 +19,7 @@ from ..functions import (
     competency_text_score, dimension_category, emphasis_score, parse_number, round_half_even, score_category,
     strip_digits,
 )
+from ..sources.storage import reliable_checkpoint
 from .rows import cohort_condition
 
 METHODS_SERIES = "methods"
@@ -56,10 +57,13 @@ def _side_mean(num, text):
     return F.when(F.count(num) > 0, F.avg(num)).otherwise(F.avg(text))
 
 
-def _competency_means(pairs: DataFrame, scoring: str):
-    acq_num, req_num = parse_number(F.col("acquired")), parse_number(F.col("required"))
-    acq_txt = competency_text_score(F.col("acquired"), scoring=scoring)
-    req_txt = competency_text_score(F.col("required"), scoring=scoring)
+def _competency_means(pairs: DataFrame, scoring: str, only=None):
+    """Side means of the battery; with ``only`` (a condition) just the rows where it holds count."""
+    def keep(c):
+        return c if only is None else F.when(only, c)
+    acq_num, req_num = keep(parse_number(F.col("acquired"))), keep(parse_number(F.col("required")))
+    acq_txt = keep(competency_text_score(F.col("acquired"), scoring=scoring))
+    req_txt = keep(competency_text_score(F.col("required"), scoring=scoring))
     return [_side_mean(acq_num, acq_txt).alias("_a"), _side_mean(req_num, req_txt).alias("_r")]
 
 
@@ -106,6 +110,40 @@ def gap_by_keys(df: DataFrame, keys, working_only: bool = True, scoring: str = "
     return {k: _gap_rows(means.where((F.col("_g_" + k) == 0) & F.col(k).isNotNull()), k) for k in keys}
 
 
+def gap_drilldown(df: DataFrame, departments=None, scoring: str = "listed") -> DataFrame:
+    """Each department with gap rows, its programs (kept rows of any status) and each
+    program's gap rows (working graduates, pooled by program name).
+
+    One pass: the battery in long form is aggregated over the grouping sets
+    ``(department, item)``, ``(program, item)`` and ``(department, program)``;
+    the gap means count working rows only, while the department-program pairs
+    count every row. The aggregated rows (a few per department, program and
+    item) are checkpointed to the shared folder, so the three tables split
+    from them share one scan and one deduplication of the rows, and the joins
+    that follow are between aggregated tables.
+    """
+    rows = df.where(F.col("department").isNotNull() | F.col("program").isNotNull())
+    pairs = pair_battery(rows.withColumn("_working", cohort_condition(cb.WORKING)),
+                         keep=("department", "program", "_working"))
+    grouped = pairs.groupingSets(
+        [["department", "item_no", "item"], ["program", "item_no", "item"], ["department", "program"]],
+        "department", "program", "item_no", "item",
+    ).agg(*_competency_means(pairs, scoring, only=F.col("_working")),
+          F.grouping("department").alias("_gd"), F.grouping("program").alias("_gp"),
+          F.grouping("item_no").alias("_gi"))
+    grouped = reliable_checkpoint(grouped)
+    dept = grouped.where((F.col("_gd") == 0) & (F.col("_gi") == 0) & F.col("department").isNotNull())
+    prog = _gap_rows(grouped.where((F.col("_gp") == 0) & (F.col("_gi") == 0) & F.col("program").isNotNull()),
+                     "program")
+    programs = grouped.where((F.col("_gi") == 1) & F.col("department").isNotNull() & F.col("program").isNotNull())
+    if departments is not None:
+        programs = programs.where(F.col("department").isin(list(departments)))
+    with_gaps = programs.select("department", "program").join(
+        _gap_rows(dept, "department").select("department").distinct(), "department", "left_semi")
+    return with_gaps.join(prog, "program", "inner").select(
+        "department", "program", "item_no", "item", "acquired", "required", "gap")
+
+
 def ipa_quadrants(gaps: DataFrame, key: str = "department") -> DataFrame:
     """Importance-performance quadrant of each item, split at its group's mean scores.
 

@@ -41,21 +41,8 @@ def ipa_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_drilldown(spark: SparkSession, data_dir: str, departments=None) -> DataFrame:
-    """Each chosen department that has gap rows, its programs (any status) and their gap rows.
-
-    All joins are between aggregated tables (departments x programs, gap rows),
-    never between response rows.
-    """
-    df = _prepared(spark, data_dir)
-    dept_gaps = scales.gap_by(df, "department")
-    prog_gaps = scales.gap_by(df, "program")
-    programs = df.where(F.col("department").isNotNull() & F.col("program").isNotNull()).select(
-        "department", "program").distinct()
-    if departments is not None:
-        programs = programs.where(F.col("department").isin(list(departments)))
-    with_gaps = programs.join(dept_gaps.select("department").distinct(), "department", "left_semi")
-    return with_gaps.join(prog_gaps, "program", "inner").select(
-        "department", "program", "item_no", "item", "acquired", "required", "gap")
+    """Each chosen department that has gap rows, its programs (any status) and their gap rows."""
+    return scales.gap_drilldown(_prepared(spark, data_dir), departments)
 
 
 def method_means(spark: SparkSession, data_dir: str) -> DataFrame:
