@@ -99,7 +99,8 @@ def test_gap_report_aggregates_both_keys_in_one_pass(spark, sf001):
     assert item_shuffles and all("spark_grouping_id" in line for line in item_shuffles), plan
 
 
-@pytest.mark.parametrize("job", [outcomes.department_by_year, outcomes.status_by_program,
+@pytest.mark.parametrize("job", [outcomes.department_by_year, outcomes.status_by_program, outcomes.geocode_exact,
+                                 outcomes.marker_metrics,
                                  outcomes.wait_by_department, scales.gap_drilldown])
 def test_branches_share_one_scan_and_dedup_shuffle(spark, sf001, job):
     # Union branches and self-joins of one aggregate reuse its exchange once the job has run,
@@ -108,4 +109,5 @@ def test_branches_share_one_scan_and_dedup_shuffle(spark, sf001, job):
     df.collect()
     plan = plan_text(df, "simple")
     final = plan[plan.find("Final Plan"):plan.find("Initial Plan")]
-    assert final.count("Scan parquet") <= 1, final
+    scans = [line for line in final.splitlines() if "Scan parquet" in line and "responses.parquet" in line]
+    assert len(scans) <= 1, final

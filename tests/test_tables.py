@@ -132,3 +132,11 @@ def test_fuzzy_geocode_substring_join_equals_broadcast_join(spark, sf001, odd):
         places = spark.read.parquet(f"{folder}/regency_gazetteer.parquet")
         assert rows_of(geo.geocode_fuzzy(counts, places)) == rows_of(
             geo.geocode_fuzzy(counts, places, max_broadcast=0))
+
+
+def test_both_distributions_from_one_count_equal_each_alone(spark, sf001, odd):
+    for folder in (sf001, odd):
+        kept = survey_rows(spark.read.parquet(f"{folder}/responses.parquet"))
+        prov, reg = geo.distributions(kept)
+        assert rows_of(prov) == rows_of(geo.province_distribution(kept))
+        assert rows_of(reg) == rows_of(geo.regency_distribution(kept))

@@ -37,6 +37,20 @@ def regency_distribution(df: DataFrame, province: str = "province", city: str =
     return ordered_with_total(counts, "city", total_label)
 
 
+def distributions(df: DataFrame, province: str = "province", city: str = "city", home: str = cb.HOME_PROVINCE,
+                  province_total: str = "TOTAL", home_total: str = cb.HOME_TOTAL_LABEL) -> tuple[DataFrame, DataFrame]:
+    """(``province_distribution``, ``regency_distribution``) from one count of working
+    graduates per (province, city): both tables read the same aggregate, so the rows are
+    scanned and deduplicated once when a job needs both."""
+    pairs = working(df).where(F.col(province).isNotNull()).groupBy(
+        F.col(province).alias("province"), F.col(city).alias("city")).agg(F.count(F.lit(1)).alias("n"))
+    provinces = pairs.groupBy("province").agg(F.sum("n").alias("n"))
+    cities = pairs.where((F.col("province") == home) & F.col("city").isNotNull()).groupBy("city").agg(
+        F.sum("n").alias("n"))
+    return (ordered_with_total(provinces, "province", province_total),
+            ordered_with_total(cities, "city", home_total))
+
+
 def province_counts(df: DataFrame, province: str = "province") -> DataFrame:
     """Working graduates per normalised province name (``name``, ``n``)."""
     norm = normalize_province(F.col(province))

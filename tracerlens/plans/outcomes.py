@@ -145,9 +145,7 @@ def regency_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = prepared(spark, data_dir)
-    prov = geo.province_distribution(df).where(~F.col("is_total"))
-    reg = geo.regency_distribution(df).where(~F.col("is_total"))
+    prov, reg = (t.where(~F.col("is_total")) for t in geo.distributions(prepared(spark, data_dir)))
     return geo.geocode_exact(prov, read_table(spark, data_dir, "province_gazetteer"), "province", "province").unionByName(
         geo.geocode_exact(reg, read_table(spark, data_dir, "regency_gazetteer"), "city", "regency"))
 
@@ -158,12 +156,17 @@ def geocode_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marker_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = prepared(spark, data_dir)
-    prov = geo.province_distribution(df).where(~F.col("is_total"))
-    reg = geo.regency_distribution(df).where(~F.col("is_total"))
-    matched = geo.geocode_exact(prov, read_table(spark, data_dir, "province_gazetteer"), "province", "province") \
-        .unionByName(geo.geocode_exact(reg, read_table(spark, data_dir, "regency_gazetteer"), "city", "regency"))
-    return geo.marker_metrics(prov, reg, matched)
+    """Marker tables of the counted places that the gazetteers list.
+
+    The exact name match of ``geocode_exact`` is an inner join with the
+    gazetteer coordinates, so the coordinates are joined to the marker rows
+    directly; the counts are computed once for both levels.
+    """
+    prov, reg = (t.where(~F.col("is_total")) for t in geo.distributions(prepared(spark, data_dir)))
+    coords = read_table(spark, data_dir, "province_gazetteer").select(
+        F.lit("province").alias("level"), "name", "lat", "lon").unionByName(
+        read_table(spark, data_dir, "regency_gazetteer").select(F.lit("regency").alias("level"), "name", "lat", "lon"))
+    return geo.marker_metrics(prov, reg, coords)
 
 
 def bubble_scale(spark: SparkSession, data_dir: str) -> DataFrame:
