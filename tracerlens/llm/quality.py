@@ -1,19 +1,19 @@
 """Quality rules whose cutoffs come with a guarantee.
 
 Fixed base rules reject texts that are too short or mostly repeat themselves.
-Further rules reject a text when a share (symbols, exclamation marks, capitals,
-repeated lines) exceeds a cutoff. A cutoff is used only if labelled documents
+Further rules reject a text when a share (symbols, exclamation marks,
+repeated lines or words) exceeds a cutoff. A cutoff is used only if labelled documents
 show, by an exact binomial test, that it rejects no more than the allowed part
 of good documents of that stratum; all tests of a run share one error budget.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.storage import stored
-from .rows import WORD, let, text_key, with_decisions
+from .rows import WORD, let, text_key, with_decisions, words_of
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -22,7 +22,6 @@ CUTOFFS = (0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.7)
 SHARES = {
     "symbols": "try_divide(n_symbols, n_words)",
     "exclamations": "try_divide(n_exclamations, n_words)",
-    "capitals": "try_divide(n_capitals, word_chars)",
     "repeated_lines": "try_divide(n_dup_lines, n_lines)",
     "repeated_words": "try_divide(n_repeat_words, n_words)",
 }
@@ -32,19 +31,21 @@ SHARES = {
 def repeated_window_words(words: Column) -> Column:
     """Words inside a window of three that occurs twice or more in ``words``, first ones included.
 
-    Windows are compared by a 64-bit hash. Sorting (hash, place) pairs brings equal
+    Windows are compared by a 64-bit hash. Most texts repeat none, which their
+    distinct hashes show. In the others, sorting (hash, place) pairs brings equal
     windows together, so the cost stays near linear however repetitive a text is.
     """
-    window = lambda ws: F.transform(
-        F.slice(ws, 1, F.greatest(F.size(ws) - 2, F.lit(0))),
-        lambda w, i: F.struct(F.xxhash64(w, F.get(ws, i + 1), F.get(ws, i + 2)).alias("h"), i.alias("i")))
-    same = lambda sorted_, w, k: F.coalesce(F.get(sorted_, k)["h"] == w["h"], F.lit(False))
-    repeated = lambda s: F.filter(s, lambda w, k: same(s, w, k - 1) | same(s, w, k + 1))
+    hashes = lambda ws: F.transform(F.slice(ws, 1, F.greatest(F.size(ws) - 2, F.lit(0))),
+                                    lambda w, i: F.xxhash64(w, F.get(ws, i + 1), F.get(ws, i + 2)))
+    pairs = lambda hs: F.sort_array(F.transform(hs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    same = lambda pairs_, w, k: F.coalesce(F.get(pairs_, k)["h"] == w["h"], F.lit(False))
+    repeated = lambda ps: F.filter(ps, lambda w, k: same(ps, w, k - 1) | same(ps, w, k + 1))
     places = lambda found: F.sort_array(F.transform(found, lambda w: w["i"]))
     covered = lambda at: F.aggregate(
         F.transform(at, lambda p, k: F.coalesce(F.least(F.get(at, k + 1) - p, F.lit(3)), F.lit(3))),
         F.lit(0), lambda total, step: total + step)
-    return let(words, lambda ws: let(F.sort_array(window(ws)), lambda s: let(places(repeated(s)), covered)))
+    return let(let(words, hashes), lambda hs: F.when(F.size(F.array_distinct(hs)) == F.size(hs), F.lit(0))
+               .otherwise(let(pairs(hs), lambda ps: let(places(repeated(ps)), covered))))
 
 
 def features(docs: DataFrame) -> DataFrame:
@@ -57,16 +58,15 @@ def features(docs: DataFrame) -> DataFrame:
     count = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("long")
     worded = F.filter(F.split("text", "\n"), lambda line: F.regexp_like(line, F.lit(WORD)))
     lines = let(worded, lambda ls: F.struct(F.size(ls).alias("n"), (F.size(ls) - F.size(F.array_distinct(ls))).alias("dup")))
-    of_words = let(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda ws: F.struct(
+    of_words = let(words_of("text"), lambda ws: F.struct(
         F.size(ws).alias("n"), F.length(F.array_join(ws, "")).alias("chars"), repeated_window_words(ws).alias("repeat")))
     return (docs.select("doc_id", F.col("lang").alias("stratum"), text_key().alias("text_hash"), text.alias("text"))
             .select("doc_id", "stratum", "text_hash", of_words.alias("w"), lines.alias("l"),
-                    count(r"[#*$%&|<>]").alias("n_symbols"), count("!").alias("n_exclamations"),
-                    count(r"\p{Lu}").alias("n_capitals"))
+                    count(r"[#*$%&|<>]").alias("n_symbols"), count("!").alias("n_exclamations"))
             .select("doc_id", "stratum", "text_hash", F.col("w.n").cast("long").alias("n_words"),
                     F.col("w.chars").cast("long").alias("word_chars"), "n_symbols",
                     F.col("l.dup").cast("long").alias("n_dup_lines"), F.col("w.repeat").cast("long").alias("n_repeat_words"),
-                    F.col("l.n").cast("long").alias("n_lines"), "n_exclamations", "n_capitals"))
+                    F.col("l.n").cast("long").alias("n_lines"), "n_exclamations"))
 
 
 def binomial_tail(k: Column, n: Column, p: float) -> Column:
@@ -93,20 +93,22 @@ def cutoffs(counts: DataFrame, labels: DataFrame, risk: float = 0.05, error: flo
     ``stratum`` and a map ``cutoff`` by rule.
     """
     labelled = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality is not null")
-    exceeds = {f"{rule}_{i}": F.expr(share) > c for rule, share in SHARES.items() for i, c in enumerate(CUTOFFS)}
-    is_good = F.col("quality") == 1
-    tried = F.explode(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"), F.col(f"good_{rule}_{i}").alias("rejected"),
-                 F.col(f"bad_{rule}_{i}").alias("caught"))
-        for rule in SHARES for i, c in enumerate(CUTOFFS)]))
-    table = (counts.where(~base_failed()).join(labelled, "doc_id").groupBy("stratum")
-             .agg(F.count_if(is_good).alias("n"),
-                  *[F.count_if(is_good & over).alias(f"good_{name}") for name, over in exceeds.items()],
-                  *[F.count_if(~is_good & over).alias(f"bad_{name}") for name, over in exceeds.items()]))
-    tests = len(exceeds) * max(table.count(), 1)
-    return (table.select("stratum", "n", tried.alias("t")).select("stratum", "n", "t.*")
-            .where(binomial_tail(F.col("rejected"), F.col("n"), risk / len(SHARES)) <= error / tests)
+    levels = F.array(*[F.lit(c) for c in CUTOFFS])
+    exceeded = lambda share: F.size(F.filter(levels, lambda cutoff: F.coalesce(F.expr(share) > cutoff, F.lit(False))))
+    shares = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), exceeded(share).alias("exceeded"))
+                                 for rule, share in SHARES.items()]))
+    seen = stored(counts.where(~base_failed()).join(labelled, "doc_id")
+                  .select("stratum", (F.col("quality") == 1).alias("good"), shares.alias("s"))
+                  .groupBy("stratum", "s.rule", "s.exceeded")
+                  .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")), "quality-labels")
+    tests = len(SHARES) * len(CUTOFFS) * max(seen.select("stratum").distinct().count(), 1)
+    allowed = risk / len(SHARES)
+    return (seen.withColumn("n", F.sum("good").over(Window.partitionBy("stratum", "rule"))).where("exceeded > 0")
+            .select("stratum", "rule", "n", "good", "bad", F.explode(F.slice(levels, 1, F.col("exceeded"))).alias("cutoff"))
+            .groupBy("stratum", "rule", "n", "cutoff")
+            .agg(F.sum("good").alias("rejected"), F.sum("bad").alias("caught"))
             .where(F.col("caught") > F.col("rejected"))
+            .where(binomial_tail(F.col("rejected"), F.col("n"), allowed) <= error / tests)
             .groupBy("stratum", "rule")
             .agg(F.max_by("cutoff", F.struct(F.col("caught") - F.col("rejected"), "cutoff")).alias("cutoff"))
             .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoff")))

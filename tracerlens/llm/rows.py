@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 """A word: a run of characters other than space, tab, line feed, vertical tab, form feed and return."""
 
+SPACE = " \t\n\x0b\x0c\r"
+
 MOST_HOT_KEYS = 1000
 
 
@@ -16,6 +18,12 @@ def let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def words_of(text: str) -> Column:
+    """The words of a non-null text, in order."""
+    inner = F.btrim(F.col(text), F.lit(SPACE))
+    return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, r"[\x20\x09-\x0D]+"))
+
+
 def text_key(text: str = "text") -> Column:
     """A 64-bit hash that, with ``doc_id``, tells the rows of a table of documents apart."""
     return F.xxhash64(F.col(text))
