@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.storage import stored
-from .rows import join_groups, text_key
+from .rows import join_groups, text_key, with_decisions
 
 
 def normalised(text: str = "text") -> Column:
@@ -69,3 +69,9 @@ class DigestIndex:
         return (join_groups(rows, known, "digest", "group_size", spread_by="row_no")
                 .select("doc_id", "text_hash", "digest", "keep_id", "group_size",
                         ((F.col("batch") == batch) & (F.col("keep_row") == F.col("row_no"))).alias("kept")))
+
+    def new_documents(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``docs`` that stay, added to the index."""
+        kept = stored(self.deduplicate(docs).where("kept").select(
+            "doc_id", "text_hash", (F.col("group_size")).alias("repeats")), "distinct-documents")
+        return with_decisions(docs, kept).select("row.*")
