@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import run_dir
 from ..sources.tables import read_table
-from . import exact_dedup, language, mixing, quality, secrets, sentencepiece, simhash, toxicity, warc
+from . import exact_dedup, language, mixing, passages, quality, secrets, sentencepiece, simhash, toxicity, warc
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +77,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[of_kind(r.kind) for r in secrets.BASE],
         F.sha2(listed(F.filter("spans", lambda s: F.array_contains(base, s["kind"]))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one has."""
+    return passages.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
