@@ -101,8 +101,8 @@ def shared_runs(docs: DataFrame, length: int) -> DataFrame:
 def repeated_windows(found: DataFrame) -> DataFrame:
     """``place``, ``text_hash`` and ranges (``first``, ``n``) of windows that a document with a smaller place has."""
     same = stored(found.groupBy("anchor", "whole").agg(F.min("place").alias("low"), F.max("place").alias("high")), "equal-runs")
-    mixed = (same.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("low").alias("a"), F.max("high").alias("b"))
-             .where("kinds > 1 and a < b").select("anchor"))
+    mixed = stored(same.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("low").alias("a"), F.max("high").alias("b"))
+                   .where("kinds > 1 and a < b").select("anchor"), "mixed-anchors")
     firsts = stored(same.join(mixed.withColumn("mixed", F.lit(True)), "anchor", "left")
                     .select(F.col("anchor").alias("_anchor"), F.col("whole").alias("_whole"), "low", "mixed")
                     .where("mixed or low < high"), "first-runs")
