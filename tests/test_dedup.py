@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tracerlens.operators.dedup import kept_submissions, latest_per_key
-from tracerlens.streaming.latest import current, merge_batch
+from tracerlens.sources import versioned
+from tracerlens.streaming.latest import STATE_SCHEMA, current, merge_batch, stream_latest
 
 from helpers import rows_of
 
@@ -58,28 +59,40 @@ def test_merging_batches_equals_a_full_rerun(spark, tmp_path):
     assert dt.datetime(2022, 3, 2, 9, 0, 0) in [r.ts for r in current(spark, root).collect()]
 
 
-def test_exempt_rows_are_appended_once_and_unlisted_folders_ignored(spark, tmp_path):
-    from tracerlens.sources import versioned
-    from tracerlens.streaming.latest import STATE_SCHEMA
+def test_batches_are_appended_and_unlisted_parts_ignored(spark, tmp_path):
     df = spark.createDataFrame(ROWS, SCHEMA)
     root = str(tmp_path / "state")
     merge_batch(spark, root, df.where(F.col("response_id") <= 4), "first")
+    before = {f: f.stat().st_mtime_ns for f in (tmp_path / "state").rglob("*.parquet")}
     merge_batch(spark, root, df, "second")          # rows 2 and 4 arrive again
-    assert versioned.read_current(spark, root).where("is_exempt").count() == 0   # rewritten part
-    # a folder written by an attempt that never committed is not part of the table
-    spark.createDataFrame([(99, "3200000000", None, True)], STATE_SCHEMA + ", is_exempt boolean").write.parquet(
-        f"{root}/exempt/unlisted")
+    assert all(f.stat().st_mtime_ns == t for f, t in before.items())
+    # a part written by an attempt that never committed is not part of the table
+    spark.createDataFrame([(99, "3200000000", None)], STATE_SCHEMA).write.parquet(versioned.version_path(root, 99))
     expected = kept_submissions(df).select("response_id", "student_id", "ts", "is_exempt")
     assert rows_of(current(spark, root)) == rows_of(expected)
 
 
-def test_exempt_folders_are_folded_past_the_limit(spark, tmp_path):
-    from tracerlens.sources import versioned
+def test_parts_are_folded_past_the_limit(spark, tmp_path):
     df = spark.createDataFrame(ROWS, SCHEMA)
     root = str(tmp_path / "state")
     for k in range(5):
-        merge_batch(spark, root, df.where(F.col("response_id") % 5 == k), f"b{k}", max_exempt_parts=2)
+        merge_batch(spark, root, df.where(F.col("response_id") % 5 == k), f"b{k}", max_parts=2)
     _, record = versioned.current_version(spark, root)
-    assert len(record["exempt_parts"]) <= 2 and len(record["batches"]) == 5
+    assert len(record["parts"]) <= 2 and len(record["batches"]) == 5
+    expected = kept_submissions(df).select("response_id", "student_id", "ts", "is_exempt")
+    assert rows_of(current(spark, root)) == rows_of(expected)
+
+
+def test_streams_resume_and_add_up(spark, tmp_path):
+    """A stopped stream goes on with new files, and a second stream with its own checkpoint adds its rows."""
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    root, source, other = (str(tmp_path / x) for x in ("state", "incoming", "other"))
+    part = lambda k: df.where(F.col("response_id") % 3 == k)
+    part(0).write.parquet(source)
+    stream_latest(spark, source, df.schema, root, str(tmp_path / "c1")).awaitTermination()
+    part(1).write.mode("append").parquet(source)
+    stream_latest(spark, source, df.schema, root, str(tmp_path / "c1")).awaitTermination()
+    part(2).write.parquet(other)
+    stream_latest(spark, other, df.schema, root, str(tmp_path / "c2")).awaitTermination()
     expected = kept_submissions(df).select("response_id", "student_id", "ts", "is_exempt")
     assert rows_of(current(spark, root)) == rows_of(expected)

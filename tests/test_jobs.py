@@ -65,7 +65,7 @@ def test_approx_wait_quantiles_rank_within_one_percent(kept):
 def test_approx_quantiles_of_nothing_are_null(spark):
     df = spark.createDataFrame([(None,)], "m double")
     rows = quality.approx_quantiles(df, F.col("m")).collect()
-    assert all(r.value is None and r.n == 0 for r in rows)
+    assert len(rows) == 5 and all(r.value is None and r.n == 0 for r in rows)
 
 
 def test_approx_distinct_close_and_exact_for_small_columns(responses):
@@ -104,7 +104,8 @@ def test_append_rows_keeps_every_row(spark, sf001, responses):
 
 def test_clean_responses_projects_contract_columns_without_personal_data(spark, sf001, kept):
     cleaned = cleaning.clean_responses(spark, sf001)
-    assert cleaned.columns[:len(cb.CONTRACT_COLUMNS)] == list(cb.CONTRACT_COLUMNS)
+    assert len(cleaned.columns) == 46 and {"diploma", "program", "employer_class"} < set(cleaned.columns)
+    assert not {"program_raw", "employer_raw", "funding_raw"} & set(cleaned.columns)
     assert not set(cb.PERSONAL_COLUMNS) & set(cleaned.columns)
     assert cleaned.count() == kept.count()
     assert cleaned.select("response_id").distinct().count() == cleaned.count()

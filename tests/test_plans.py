@@ -83,12 +83,12 @@ def test_report_sections_read_the_snapshot_not_the_export(spark, sf001):
     assert "responses.parquet" not in plan and "report-rows" in plan
 
 
-def test_large_gazetteer_takes_equality_joins(spark, sf001):
+def test_fuzzy_geocoding_takes_equality_joins(spark, sf001):
     from tracerlens.operators import geo
     from tracerlens.operators.prepare import survey_rows
     counts = geo.regency_counts(survey_rows(spark.read.parquet(f"{sf001}/responses.parquet")))
     places = spark.read.parquet(f"{sf001}/regency_gazetteer.parquet")
-    plan = plan_text(geo.geocode_fuzzy(counts, places, max_broadcast=0), "simple")
+    plan = plan_text(geo.geocode_fuzzy(counts, places), "simple")
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, plan
 
 

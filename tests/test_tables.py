@@ -118,7 +118,18 @@ def test_dimension_scores_and_heatmap(spark):
     assert h[("A", "m1")].high and not h[("A", "m2")].high and h[("A", "m1")].max_all == 4.0
 
 
-def test_fuzzy_geocode_substring_join_equals_broadcast_join(spark, sf001, odd):
+def fuzzy(counts, places):
+    """For each name the place of that name, else the first listed one where either name contains the other."""
+    out = []
+    for c in counts:
+        found = [(g.name != c[0], g.ordinal, g.name) for g in places
+                 if g.name.lower() in c[0].lower() or c[0].lower() in g.name.lower()]
+        if found:
+            out.append((c[0], c[1], min(found)[2]))
+    return sorted(out)
+
+
+def test_fuzzy_geocode_equals_comparing_every_pair(spark, sf001, odd):
     # Made-up place names for the test: empty, case-only, both-way containment and no match.
     counts = spark.createDataFrame(
         [("Sanggau", 3), ("kab sanggau utara", 2), ("", 1), ("KAPUAS", 4), ("Sungai", 5), ("Zzz", 1)],
@@ -126,12 +137,21 @@ def test_fuzzy_geocode_substring_join_equals_broadcast_join(spark, sf001, odd):
     places = spark.createDataFrame(
         [(1, "Kapuas Hulu", 0.1, 1.0), (2, "Sanggau", 0.2, 2.0), (3, "Sungai Raya", 0.3, 3.0), (4, "Kapuas", 0.4, 4.0)],
         "ordinal int, name string, lat double, lon double")
-    assert rows_of(geo.geocode_fuzzy(counts, places)) == rows_of(geo.geocode_fuzzy(counts, places, max_broadcast=0))
-    for folder in (sf001, odd):
-        counts = geo.regency_counts(survey_rows(spark.read.parquet(f"{folder}/responses.parquet")))
-        places = spark.read.parquet(f"{folder}/regency_gazetteer.parquet")
-        assert rows_of(geo.geocode_fuzzy(counts, places)) == rows_of(
-            geo.geocode_fuzzy(counts, places, max_broadcast=0))
+    cases = [(counts, places)] + [
+        (geo.regency_counts(survey_rows(spark.read.parquet(f"{folder}/responses.parquet"))),
+         spark.read.parquet(f"{folder}/regency_gazetteer.parquet")) for folder in (sf001, odd)]
+    for c, g in cases:
+        got = sorted((r.name, r.n, r.place) for r in geo.geocode_fuzzy(c, g).collect())
+        assert got == fuzzy([(r.name, r.n) for r in c.collect()], g.collect())
+    assert geo.geocode_fuzzy(counts, places.limit(0)).count() == 0
+
+
+def test_crosstab_of_very_many_columns(spark):
+    df = spark.range(12_000).selectExpr("cast(id % 2 as string) AS r", "cast(id as string) AS c")
+    out = tabulate.crosstab_margins(df, "r", "c")
+    assert out.where("not is_row_total and not is_col_total").count() == 24_000
+    assert out.where("is_row_total and is_col_total").first().n == 12_000
+    assert tabulate.crosstab_margins(df.limit(0), "r", "c").count() == 0
 
 
 def test_both_distributions_from_one_count_equal_each_alone(spark, sf001, odd):

@@ -6,16 +6,16 @@ from .recode import (
     normalize_province, normalize_regency, relabel, strip_code_prefix, strip_digits, wait_band,
 )
 from .scores import (
-    competency_number, competency_text_score, dimension_category, emphasis_score, score_category,
+    competency_text_score, dimension_category, emphasis_score, score_category,
 )
 from .text import (
-    blank_to_null, four_digit_year, is_plain_number, parse_number, parse_timestamp, split_program,
+    four_digit_year, parse_number, parse_timestamp, split_program,
     strip,
 )
 
 __all__ = [
-    "allowlist_recode", "band_position", "band_to_amount", "blank_to_null", "campus_of",
-    "classify_employer", "code_to_label", "competency_number", "competency_text_score",
+    "allowlist_recode", "band_position", "band_to_amount", "campus_of",
+    "classify_employer", "code_to_label", "competency_text_score",
     "decimal_label", "dimension_category", "emphasis_score", "four_digit_year", "is_plain_number",
     "normalize_province", "normalize_regency", "parse_number", "parse_timestamp", "percent_label",
     "relabel", "round_half_even", "rupiah_millions_label", "score_category", "share",

@@ -2,8 +2,8 @@
 
 Two scoring modes exist. ``"listed"`` tries labels in the declared order,
 so a short label that is a substring of a longer one wins (``menguasai``
-inside ``tidak menguasai`` scores 3). ``"corrected"`` takes, per text, the
-longest label it contains.
+inside ``tidak menguasai`` scores 3); ``"reference"`` is another name for it.
+``"corrected"`` takes, per text, the longest label it contains.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from .. import codebook as cb
 from ._util import as_col, first_match
 from .text import parse_number, strip
 
-SCORING_MODES = ("listed", "corrected")
+SCORING_MODES = ("listed", "reference", "corrected")
 
 
 def _ordered(labels, scoring: str):
@@ -31,11 +31,6 @@ def _leading_digit(s: Column) -> Column:
     return F.when(first.isin(list("0123456789")), first.cast("double"))
 
 
-def competency_number(c) -> Column:
-    """The answer as a number when the whole text reads as one, else null."""
-    return parse_number(c)
-
-
 def competency_text_score(c, labels=cb.COMPETENCY_LABEL_SCORES, scoring: str = "listed") -> Column:
     """Leading digit of the stripped text, else the score of the first label contained."""
     s = strip(c)

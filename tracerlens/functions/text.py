@@ -33,17 +33,6 @@ def strip(c) -> Column:
     return F.btrim(as_col(c), F.lit(WHITE_SPACE))
 
 
-def blank_to_null(c) -> Column:
-    """Null for empty text, the text otherwise."""
-    c = as_col(c)
-    return F.when(c != "", c)
-
-
-def is_plain_number(c) -> Column:
-    """True when the stripped text is a plain decimal number (no words, commas, nan or inf)."""
-    return strip(c).rlike(_PLAIN_NUMBER)
-
-
 def parse_number(c) -> Column:
     """The stripped text as a double when it is a plain decimal number, else null.
 

@@ -15,13 +15,12 @@ from .. import codebook as cb
 from .. import functions as fx
 from .prepare import survey_rows
 from .project import select_contract
-from .rows import consistency_flag
 
 METHOD_COLUMNS = tuple("m_" + stem for stem, _ in cb.METHODS)
 COMPETENCY_COLUMNS = tuple(p + stem for p in ("acq_", "req_") for _, stem, _ in cb.COMPETENCIES)
-# Derived columns appended after the contract columns.
-DERIVED_COLUMNS = ("diploma", "program", "active_search", "funding", "employer_class", "workplace_level",
-                   "consistent_6m", "months")
+RECODED = {"program_raw": ("diploma", "program"), "active_search_raw": ("active_search",), "funding_raw": ("funding",),
+           "employer_raw": ("employer_class",), "workplace_level_raw": ("workplace_level",)}
+"""Raw answers and the columns that take their place in the cleaned table."""
 
 
 def recode(df: DataFrame) -> DataFrame:
@@ -32,18 +31,16 @@ def recode(df: DataFrame) -> DataFrame:
         fx.allowlist_recode("funding_raw", cb.FUNDING_ANSWERS).alias("funding"),
         fx.classify_employer("employer_raw").alias("employer_class"),
         fx.strip_code_prefix("workplace_level_raw").alias("workplace_level"),
-        consistency_flag().alias("consistent_6m"),
-        fx.parse_number("wait_months").alias("months"),
     )
     return out.withColumns({**{c: fx.strip_digits(c) for c in METHOD_COLUMNS},
                             **{c: fx.code_to_label(c) for c in COMPETENCY_COLUMNS}})
 
 
 def clean_responses(responses: DataFrame, exempt=cb.EXEMPT_STUDENT_IDS) -> tuple[DataFrame, list[str]]:
-    """(cleaned table, absent contract columns): contract columns in order, then derived ones."""
+    """(cleaned table, absent contract columns): the contract columns in order, raw answers replaced by their recodes."""
     rows = recode(survey_rows(responses, exempt=exempt))
     contract, missing = select_contract(rows)
-    return rows.select(*contract.columns, *DERIVED_COLUMNS), missing
+    return rows.select(*[out for c in contract.columns for out in RECODED.get(c, (c,))]), missing
 
 
 def grad_year_key(c: str = "grad_year"):

@@ -19,11 +19,6 @@ from .. import codebook as cb
 from ..functions import parse_timestamp
 
 
-def distinct_rows(df: DataFrame, key: str = "response_id") -> DataFrame:
-    """One row per key. Valid because repeated keys mark exact copies of a row."""
-    return df.dropDuplicates([key])
-
-
 def drop_null_required(df: DataFrame, cols=("name",)) -> DataFrame:
     """Rows where every listed column is non-null; empty or blank text counts as present."""
     cond = F.lit(True)

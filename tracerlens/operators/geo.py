@@ -117,51 +117,34 @@ def geocode_exact(counts: DataFrame, gazetteer: DataFrame, name: str, level: str
         F.lit(level).alias("level"), "name", "n", "lat", "lon")
 
 
-# Most gazetteer rows broadcast to every task for the containment join (names and
-# coordinates, well under a megabyte); a larger gazetteer takes the substring join.
-MAX_BROADCAST_PLACES = 100_000
+def _parts(side: DataFrame, other: DataFrame) -> DataFrame:
+    """``side`` with every substring (``_part``) of its ``_low`` names, in lengths that ``_low`` names of ``other`` have.
 
-
-def _substrings(text: Column) -> Column:
-    """Every substring of ``text``, the empty one included (it is contained in every text)."""
-    n = F.length(text)
-    starts = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    nonempty = F.flatten(F.transform(starts, lambda i: F.transform(
-        F.sequence(F.lit(1), n - i + 1), lambda k: F.substring(text, i, k))))
-    return F.array_union(F.array(F.lit("")), nonempty)
+    There are no more such lengths than the longest name has characters.
+    """
+    lengths = other.agg(F.collect_set(F.length("_low")).alias("lengths")).scalar()
+    pieces = F.transform(F.sequence(F.lit(1), F.length("_low") - F.col("_size") + 1),
+                         lambda i: F.substring("_low", i, F.col("_size")))
+    return (side.select("*", F.explode(lengths).alias("_size")).where(F.col("_size") <= F.length("_low"))
+            .select(*side.columns, F.explode(F.array_distinct(pieces)).alias("_part")))
 
 
-def _containment_pairs(c: DataFrame, g: DataFrame, broadcast: bool) -> DataFrame:
-    """(count row, place) pairs where the names are equal or either lower-cased name contains the other."""
-    lc, lg = F.lower(F.col("c.name")), F.lower(F.col("g.name"))
-    cols = [F.col("c.name").alias("name"), F.col("c.n").alias("n"), F.col("g.name").alias("place"),
-            F.col("g.lat").alias("lat"), F.col("g.lon").alias("lon"),
-            (F.col("c.name") == F.col("g.name")).alias("exact"), F.col("g.ordinal").alias("ordinal")]
-    if broadcast:
-        cond = (F.col("c.name") == F.col("g.name")) | lc.contains(lg) | lg.contains(lc)
-        return c.join(F.broadcast(g), cond, "inner").select(*cols)
-    # Equality joins on the substrings of each side find every containment in either
-    # direction (exact names are contained in each other); no pair is guessed or capped.
-    c_keys = c.select("*", F.explode(_substrings(lc)).alias("_k"))
-    g_keys = g.select("*", F.explode(_substrings(lg)).alias("_k"))
-    g_in_c = c_keys.alias("c").join(g.select("*", lg.alias("_k")).alias("g"), "_k").select(*cols)
-    c_in_g = c.select("*", lc.alias("_k")).alias("c").join(g_keys.alias("g"), "_k").select(*cols)
-    return g_in_c.unionByName(c_in_g)   # a pair found from both sides does not change the best match
-
-
-def geocode_fuzzy(counts: DataFrame, gazetteer: DataFrame, max_broadcast: int = MAX_BROADCAST_PLACES) -> DataFrame:
+def geocode_fuzzy(counts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Match each count name to a gazetteer place: the exact name if listed, else the first
     listed place where either lower-cased name contains the other; else the name is dropped.
 
-    The gazetteer is counted first: up to ``max_broadcast`` places it is
-    broadcast to a conditional join with the per-name counts; beyond that the
-    containment is found by equality joins on substrings, which shuffle
-    instead of comparing every pair. Then ``min_by`` over ``(not exact,
-    ordinal)`` per name keeps the best place.
+    Containment is found by equality joins: the substrings of one side, in lengths
+    that names of the other side have, against the other side's whole names. Then
+    ``min_by`` over ``(not exact, ordinal)`` per name keeps the best place.
     """
-    c, g = counts.alias("c"), gazetteer.select("name", "lat", "lon", "ordinal").alias("g")
-    pairs = _containment_pairs(c, g, broadcast=gazetteer.count() <= max_broadcast)
-    best = pairs.groupBy("name", "n").agg(
+    places = gazetteer.select("name", "lat", "lon", "ordinal")
+    c, g = counts.select("*", F.lower("name").alias("_low")), places.select("*", F.lower("name").alias("_low"))
+    cols = [F.col("c.name").alias("name"), F.col("c.n").alias("n"), F.col("g.name").alias("place"),
+            F.col("g.lat").alias("lat"), F.col("g.lon").alias("lon"),
+            (F.col("c.name") == F.col("g.name")).alias("exact"), F.col("g.ordinal").alias("ordinal")]
+    held = _parts(c, g).alias("c").join(g.alias("g"), F.col("c._part") == F.col("g._low")).select(*cols)
+    holding = c.alias("c").join(_parts(g, c).alias("g"), F.col("c._low") == F.col("g._part")).select(*cols)
+    best = held.unionByName(holding).groupBy("name", "n").agg(
         F.min_by(F.struct("place", "lat", "lon", "exact"), F.struct((~F.col("exact")).alias("x"), "ordinal")).alias("_b"))
     return best.select("name", "n", "_b.place", "_b.lat", "_b.lon", "_b.exact")
 

@@ -32,34 +32,36 @@ def wait_by_department(df: DataFrame, by=(), department: str = "department",
     excluded), and only rows whose months text is present. ``respondents``
     counts numeric months; ``rate`` is null when it is 0; ``mean`` is rounded to
     one decimal, half to even. The total row sums the department rows, but its
-    mean pools every numeric month, rows without a department included. With
-    no ``by`` keys, empty input still gives the total row (zeros, null rate).
+    mean pools every numeric month, rows without a department included. Every
+    ``by`` group of ``df`` has its total row, also one without such graduates
+    (zeros, null rate); so has empty input where there are no ``by`` keys.
     """
     by = list(by)
     m = parse_number(F.col(months_text))
-    rows = df.where(cohort_condition([cb.EMPLOYED], status_col=status) & F.col(months_text).isNotNull())
-    per = rows.groupBy(*by, F.col(department).alias("department")).agg(
-        F.count(m).alias("respondents"),
-        F.count_if(m <= within).alias("within_6"),
-        F.sum(m).alias("_sum"),
+    counts = cohort_condition([cb.EMPLOYED], status_col=status) & F.col(months_text).isNotNull()
+    per = df.groupBy(*by, F.col(department).alias("department")).agg(
+        F.count(F.when(counts, m)).alias("respondents"),
+        F.count_if(counts & (m <= within)).alias("within_6"),
+        F.sum(F.when(counts, m)).alias("_sum"),
+        (F.count_if(counts) > 0).alias("_any"),
     )
     # Both branches read ``per`` unfiltered, so the aggregation (and the dedup shuffle below it)
-    # runs once and its exchange is reused; the null department is dropped after the window.
-    order = Window.partitionBy(*by).orderBy(F.col("department").isNull(), F.desc_nulls_last("rate"),
+    # runs once and its exchange is reused; departments without a row are dropped after the window.
+    listed = F.col("department").isNotNull() & F.col("_any")
+    order = Window.partitionBy(*by).orderBy(~listed, F.desc_nulls_last("rate"),
                                             F.asc("department"))
     dept_rows = per.select(
         *by, "department", F.lit(False).alias("is_total"),
         F.col("respondents").cast("bigint").alias("respondents"),
         F.col("within_6").cast("bigint").alias("within_6"),
         F.when(F.col("respondents") > 0, F.col("within_6") / F.col("respondents") * 100.0).alias("rate"),
-        round_half_even(F.try_divide(F.col("_sum"), F.col("respondents")), 1).alias("mean"),
-    ).withColumn("row_order", F.row_number().over(order).cast("int")).where(F.col("department").isNotNull())
-    named_flag = F.col("department").isNotNull()
+        round_half_even(F.try_divide(F.col("_sum"), F.col("respondents")), 1).alias("mean"), "_any",
+    ).withColumn("row_order", F.row_number().over(order).cast("int")).where(listed).drop("_any")
     total = per.groupBy(*by).agg(
-        F.coalesce(F.sum(F.when(named_flag, F.col("respondents"))), F.lit(0)).cast("bigint").alias("respondents"),
-        F.coalesce(F.sum(F.when(named_flag, F.col("within_6"))), F.lit(0)).cast("bigint").alias("within_6"),
+        F.coalesce(F.sum(F.when(listed, F.col("respondents"))), F.lit(0)).cast("bigint").alias("respondents"),
+        F.coalesce(F.sum(F.when(listed, F.col("within_6"))), F.lit(0)).cast("bigint").alias("within_6"),
         F.sum("_sum").alias("_sum"), F.sum("respondents").alias("_all"),
-        F.count_if(named_flag).alias("_k"),
+        F.count_if(listed).alias("_k"),
     ).select(
         *by, F.lit(None).cast("string").alias("department"), F.lit(True).alias("is_total"),
         "respondents", "within_6",

@@ -24,9 +24,9 @@ def survey_rows(responses: DataFrame, exempt=cb.EXEMPT_STUDENT_IDS) -> DataFrame
     return repair_by_rule(with_program_split(kept))
 
 
-def distinct_responses(responses: DataFrame, key: str = "response_id") -> DataFrame:
-    """One row per response id: repeated export rows are exact copies, so any one will do."""
-    return responses.dropDuplicates([key])
+def distinct_responses(responses: DataFrame) -> DataFrame:
+    """One row per response: repeated export rows are exact copies, also of any columns selected before."""
+    return responses.distinct()
 
 
 def grad_year_col(c: str = "grad_year"):

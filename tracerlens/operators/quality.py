@@ -121,8 +121,8 @@ def approx_quantiles(df: DataFrame, col, probabilities=(0.1, 0.25, 0.5, 0.75, 0.
     ps = [float(p) for p in probabilities]
     agg = df.agg(F.percentile_approx(x, F.array(*[F.lit(p) for p in ps]), accuracy).alias("_v"),
                  F.count(x).cast("bigint").alias("n"))
-    return agg.select(F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("_v").alias("value"))),
-                      "n")
+    return agg.select(F.inline(F.array(*[F.struct(F.lit(p).alias("p"), F.get("_v", F.lit(i)).alias("value"))
+                                         for i, p in enumerate(ps)])), "n")
 
 
 def approx_distinct(df: DataFrame, columns=None, rsd: float = 0.02, exact_below: int = 100) -> DataFrame:

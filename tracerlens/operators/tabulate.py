@@ -18,8 +18,6 @@ from ..functions import share
 from ..functions._util import as_col
 
 TOTAL_LABEL = "Total"
-# Widest crosstab accepted; the column values travel with the plan as one array.
-MAX_CROSSTAB_COLUMNS = 10_000
 
 
 def group_count(df: DataFrame, keys=("department", "diploma", "program")) -> DataFrame:
@@ -91,7 +89,7 @@ def sort_pinned_last(counts: DataFrame, label: str, n: str = "n", pinned: Column
     return counts.withColumn("row_order", F.row_number().over(w).cast("int"))
 
 
-def crosstab_margins(df: DataFrame, row, col, max_columns: int = MAX_CROSSTAB_COLUMNS) -> DataFrame:
+def crosstab_margins(df: DataFrame, row, col) -> DataFrame:
     """Zero-filled long-form crosstab of two answers with row, column and grand totals.
 
     Rows with a null row or column value are dropped, from totals too. Cells
@@ -101,60 +99,38 @@ def crosstab_margins(df: DataFrame, row, col, max_columns: int = MAX_CROSSTAB_CO
     row values by total (descending, ties by value), the Total row last.
 
     Responses are aggregated to one row per observed cell first (partial
-    aggregation map-side); everything after works on those cells. Column
-    values are numbered with a dense rank, each row value expands
-    ``sequence(1, width)`` and looks its counts up in a per-row map, and the
-    numbers are joined back to the (small) column table on an equality key.
-    So the zero-fill needs no cross join, no collect to the driver, and
-    constant memory per cell; ``max_columns`` bounds the width.
+    aggregation map-side); everything after works on those cells. Column values
+    are numbered, every row value is expanded to all numbers, and the counts are
+    joined back on both values, so any number of columns works.
     """
     base = df.select(as_col(row).cast("string").alias("row_value"), as_col(col).cast("string").alias("col_value"))
     cells = (base.where(F.col("row_value").isNotNull() & F.col("col_value").isNotNull())
              .groupBy("row_value", "col_value").agg(F.count(F.lit(1)).alias("n")))
-    everything = Window.partitionBy()
-    numbered = cells.withColumn("col_no", F.dense_rank().over(Window.orderBy("col_value")))
-    numbered = numbered.withColumn("width", F.max("col_no").over(everything))
-    numbered = numbered.withColumn("width", F.when(
-        F.col("width") > max_columns,
-        F.raise_error(F.lit(f"crosstab has more than {max_columns} columns"))).otherwise(F.col("width")))
-    columns = numbered.select("col_no", "col_value").distinct()
-    per_row = numbered.groupBy("row_value").agg(
-        F.map_from_entries(F.collect_list(F.struct("col_no", "n"))).alias("m"),
-        F.sum("n").cast("bigint").alias("row_total"),
-        F.first("width").alias("width"),
-    ).select(
-        "*",
-        F.row_number().over(Window.orderBy(F.desc("row_total"), F.asc("row_value"))).cast("int").alias("row_order"),
-        F.count(F.lit(1)).over(everything).alias("n_rows"),
-        F.sum("row_total").over(everything).alias("grand"),
-    )
-    grid = per_row.select(
-        "row_value", F.explode(F.sequence(F.lit(1), F.col("width"))).alias("col_no"), "m", "row_order", "n_rows"
-    ).join(columns, "col_no", "inner").select(
-        "row_value", "col_value",
-        F.coalesce(F.try_element_at("m", F.col("col_no")), F.lit(0)).cast("bigint").alias("n"),
-        F.lit(False).alias("is_row_total"), F.lit(False).alias("is_col_total"),
-        F.lit(None).cast("double").alias("share"), "row_order", "n_rows",
-    )
-    row_totals = per_row.select(
-        "row_value", F.lit(None).cast("string").alias("col_value"), F.col("row_total").alias("n"),
-        F.lit(False).alias("is_row_total"), F.lit(True).alias("is_col_total"),
-        share(F.col("row_total"), F.col("grand")).alias("share"), "row_order",
-    )
-    total_row = grid.groupBy("col_value").agg(
-        F.sum("n").cast("bigint").alias("n"), F.first("n_rows").alias("n_rows")
-    ).select(
-        F.lit(TOTAL_LABEL).alias("row_value"), "col_value", "n",
-        F.lit(True).alias("is_row_total"), F.lit(False).alias("is_col_total"),
-        F.lit(None).cast("double").alias("share"), (F.col("n_rows") + 1).cast("int").alias("row_order"),
-    )
-    grand_row = per_row.agg(F.sum("row_total").cast("bigint").alias("n"), F.count(F.lit(1)).alias("k")).where(
-        F.col("k") > 0).select(
-        F.lit(TOTAL_LABEL).alias("row_value"), F.lit(None).cast("string").alias("col_value"), "n",
-        F.lit(True).alias("is_row_total"), F.lit(True).alias("is_col_total"),
-        F.lit(100.0).alias("share"), (F.col("k") + 1).cast("int").alias("row_order"),
-    )
-    return grid.drop("n_rows").unionByName(row_totals).unionByName(total_row).unionByName(grand_row)
+    rows = cells.groupBy("row_value").agg(F.sum("n").alias("row_total"))
+    ranked = rows.withColumn("row_order", F.row_number().over(
+        Window.orderBy(F.desc("row_total"), F.asc("row_value"))).cast("int"))
+    columns = cells.groupBy("col_value").agg(F.sum("n").alias("col_total")).withColumn(
+        "col_no", F.row_number().over(Window.orderBy("col_value")))
+    width = columns.agg(F.count(F.lit(1)).cast("int").alias("width")).scalar()
+    grand = rows.agg(F.sum("row_total").alias("grand")).scalar()
+    last = (rows.agg(F.count(F.lit(1)).alias("k")).scalar() + 1).cast("int")
+
+    def entries(frame, row_value, col_value, n, share_, order, of_row=False, of_col=False):
+        return frame.select(
+            row_value.alias("row_value"), col_value.alias("col_value"), n.cast("bigint").alias("n"),
+            F.lit(of_row).alias("is_row_total"), F.lit(of_col).alias("is_col_total"), share_.alias("share"),
+            order.alias("row_order"))
+
+    no_text, no_share = F.lit(None).cast("string"), F.lit(None).cast("double")
+    grid = (ranked.select("row_value", "row_order", F.explode(F.sequence(F.lit(1), width)).alias("col_no"))
+            .join(columns.select("col_no", "col_value"), "col_no").join(cells, ["row_value", "col_value"], "left"))
+    total = F.lit(TOTAL_LABEL)
+    return (entries(grid, F.col("row_value"), F.col("col_value"), F.coalesce("n", F.lit(0)), no_share, F.col("row_order"))
+            .unionByName(entries(ranked, F.col("row_value"), no_text, F.col("row_total"),
+                                 share(F.col("row_total"), grand), F.col("row_order"), of_col=True))
+            .unionByName(entries(columns, total, F.col("col_value"), F.col("col_total"), no_share, last, of_row=True))
+            .unionByName(entries(rows.agg(F.sum("row_total").alias("n")).where("n is not null"), total, no_text,
+                                 F.col("n"), F.lit(100.0), last, of_row=True, of_col=True)))
 
 
 def share_of_total(counts: DataFrame, n: str = "n", within=()) -> DataFrame:
@@ -163,17 +139,6 @@ def share_of_total(counts: DataFrame, n: str = "n", within=()) -> DataFrame:
     return counts.withColumn("share", share(F.col(n), F.sum(n).over(w)))
 
 
-def min_max_scale(df: DataFrame, value: str, lo: float = 0.0, hi: float = 1.0,
-                  constant: float | None = None, within=()) -> Column:
-    """``lo + (x - min) / (max - min) * (hi - lo)`` over the frame; ``constant`` (default ``hi``)
-    when all values are equal."""
-    w = Window.partitionBy(*within) if within else Window.partitionBy()
-    mn, mx = F.min(value).over(w), F.max(value).over(w)
-    const = hi if constant is None else constant
-    scaled = F.lit(lo) + (F.col(value) - mn).cast("double") / (mx - mn) * F.lit(hi - lo)
-    return F.when(mx == mn, F.lit(float(const))).otherwise(scaled)
-
-
 def distinct_values(df: DataFrame, columns=None) -> DataFrame:
     """Per string column: the number of distinct non-null values and whether any value is null."""
     cols = columns or [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]

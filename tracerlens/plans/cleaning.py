@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import clean, tabulate
-from ..operators.prepare import survey_rows
 from ..sources import versioned
-from ..sources.storage import run_dir
+from ..sources.storage import shared_dir
 from ..sources.tables import read_responses
 
 log = logging.getLogger(__name__)
@@ -29,24 +29,23 @@ def write_tables(spark: SparkSession, responses: DataFrame, root: str) -> DataFr
 
     Each table is replaced atomically: a version becomes current only when its
     commit record is written after all of its files, so a failed write leaves
-    the earlier version readable. The row counts come from the commit step's
-    own read of the written files.
+    the earlier version readable. The counts are made from the cleaned table just
+    written, so the export is read and deduplicated once.
     """
     cleaned, _ = clean.clean_responses(responses)
-    kept = survey_rows(responses)
-    tables = {
-        "cleaned": (cleaned.withColumn("grad_year_key", clean.grad_year_key())
-                    .sortWithinPartitions("grad_year_key"), ["grad_year_key"]),
-        "group_counts": (tabulate.group_count(kept), []),
-        "status_counts": (tabulate.value_counts(kept, {"status": F.col("status")}).drop("column_name"), []),
-    }
-    counts = []
-    for name, (df, parts) in tables.items():
-        path = f"{root}/{name}"
-        v = versioned.write_version(df, path, {"table": name}, partition_by=parts)
-        counts.append((name, spark.read.parquet(versioned.version_path(path, v)).count()))
+    path = f"{root}/cleaned"
+    v = versioned.write_version(cleaned.withColumn("grad_year_key", clean.grad_year_key())
+                                .sortWithinPartitions("grad_year_key"), path, {"table": "cleaned"}, ["grad_year_key"])
+    kept = spark.read.parquet(versioned.version_path(path, v))
+    counts = [("cleaned", kept.count())]
+    for name, df in (("group_counts", tabulate.group_count(kept)),
+                     ("status_counts", tabulate.value_counts(kept, {"status": F.col("status")}).drop("column_name"))):
+        v = versioned.write_version(df, f"{root}/{name}", {"table": name})
+        counts.append((name, spark.read.parquet(versioned.version_path(f"{root}/{name}", v)).count()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
 def table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_tables(spark, read_responses(spark, data_dir), run_dir(spark, "tables"))
+    """Replace the tables of this data folder, which keep their place in the shared folder from run to run."""
+    of = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    return write_tables(spark, read_responses(spark, data_dir), f"{shared_dir(spark)}/tables-{of}")

@@ -138,8 +138,8 @@ def drop_null_required(spark: SparkSession, data_dir: str, cols=("name",)) -> Da
 
 def resolve_alias(spark: SparkSession, data_dir: str, candidates=None) -> DataFrame:
     cands = candidates or {"province": ["province", "province_raw"], "program": ["program", "program_raw"]}
-    df = distinct_responses(read_responses(spark, data_dir))
-    return project.resolve_alias(df, cands).select("response_id", *cands.keys())
+    df = project.resolve_alias(read_responses(spark, data_dir), cands)
+    return distinct_responses(df.select("response_id", *cands.keys()))
 
 
 # Reference SQL (DuckDB, over views named after the tables) stating what the jobs return.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import project
 from ..sources import workbooks as wb
-from ..sources.storage import run_dir
+from ..sources.storage import run_dir, stored
 from ..sources.tables import read_responses, read_table, source_fallback as choose_source
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,10 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     headers = wb.header_cells(read_table(spark, data_dir, "workbooks"))
-    bound = project.normalize_headers(headers)
+    bound = stored(project.normalize_headers(headers), "workbook-headers")
+    dropped = dropped_headers(bound).agg(F.count("*").alias("n"), F.count_distinct("file_name").alias("files")).first()
+    if dropped.n:
+        log.warning("normalize_headers: dropped %d repeated headers in %d files", dropped.n, dropped.files)
     return bound
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import codebook as cb
-from ..functions import campus_of, classify_employer, allowlist_recode, band_position
+from ..functions import campus_of, classify_employer, allowlist_recode, band_position, strip
 from ..operators import geo, outcomes, tabulate
 from ..operators.prepare import grad_year_col, survey_rows
 from ..sources.tables import read_responses, read_table
@@ -34,7 +34,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crosstab_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tabulate.crosstab_margins(prepared(spark, data_dir), "department", grad_year_col())
+    return tabulate.crosstab_margins(prepared(spark, data_dir), "department", strip(F.col("grad_year")))
 
 
 def campus_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +229,7 @@ CAMPUS_SQL = ("CASE WHEN strpos(program_raw, 'Kapuas Hulu') > 0 THEN 'PDD Kapuas
               "WHEN strpos(program_raw, 'Sanggau') > 0 THEN 'PSDKU Sanggau' "
               "WHEN strpos(program_raw, 'Sukamara') > 0 THEN 'PSDKU Sukamara' ELSE 'Kampus Utama' END")
 DEPARTMENT_BY_YEAR_SQL = _crosstab_sql("department", sql.year("grad_year"))
-CROSSTAB_MARGINS_SQL = DEPARTMENT_BY_YEAR_SQL
+CROSSTAB_MARGINS_SQL = _crosstab_sql("department", sql.strip("grad_year"))
 CAMPUS_BY_YEAR_SQL = _crosstab_sql(CAMPUS_SQL, sql.year("grad_year"))
 PROGRAM_BY_YEAR_SQL = _crosstab_sql("program", sql.year("grad_year"))
 STATUS_BY_DEPARTMENT_SQL = _crosstab_sql("department", "status")
@@ -388,6 +388,7 @@ FROM g
 
 WAIT_BY_DEPARTMENT_AND_YEAR_SQL = f"""
 WITH {sql.KEPT},
+y AS (SELECT DISTINCT {sql.year('grad_year')} AS grad_year FROM kept),
 r AS (SELECT {sql.year('grad_year')} AS grad_year, department, {sql.number('wait_months')} AS m FROM kept
       WHERE status = 'Bekerja (Full time/Part time)' AND wait_months IS NOT NULL),
 per AS (SELECT grad_year, department, count(m) AS resp, count(*) FILTER (WHERE m <= 6) AS w6, sum(m) AS s
@@ -408,7 +409,7 @@ SELECT grad_year, NULL, true,
                  / sum(resp) FILTER (WHERE department IS NOT NULL) * 100.0 END,
        round_even(sum(s) / sum(resp) * 10, 0) / 10,
        CAST(count(*) FILTER (WHERE department IS NOT NULL) + 1 AS INTEGER)
-FROM per GROUP BY grad_year
+FROM y LEFT JOIN per USING (grad_year) WHERE grad_year IS NOT NULL GROUP BY grad_year
 """
 
 SORT_ORDINAL_SQL = f"""

@@ -46,7 +46,7 @@ def flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    projected, _ = project.select_contract(distinct_responses(read_responses(spark, data_dir)))
+    projected = distinct_responses(project.select_contract(read_responses(spark, data_dir))[0])
     return quality.contract_audit(projected)
 
 
@@ -79,11 +79,11 @@ def cohort_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_pii(spark: SparkSession, data_dir: str) -> DataFrame:
-    return project.drop_pii(distinct_responses(read_responses(spark, data_dir)))
+    return distinct_responses(project.drop_pii(read_responses(spark, data_dir)))
 
 
 def select_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    projected, _ = project.select_contract(distinct_responses(read_responses(spark, data_dir)))
+    projected = distinct_responses(project.select_contract(read_responses(spark, data_dir))[0])
     return projected
 
 

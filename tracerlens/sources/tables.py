@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 import os
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,7 @@ def source_fallback(spark: SparkSession, cleaned: str | None, raw: DataFrame,
                 log.info("source_fallback: using cleaned table at %s", cleaned)
                 return df.withColumn("source", F.lit("cleaned"))
             reason = f"cleaned table at {cleaned} has no {key} column"
-        except AnalysisException as exc:
+        except (PySparkException, Py4JJavaError) as exc:
             reason = f"cleaned table at {cleaned} unreadable: {str(exc).splitlines()[0]}"
     log.warning("source_fallback: using raw responses (%s)", reason)
     return raw.dropDuplicates([key]).withColumn("source", F.lit("raw"))

@@ -37,13 +37,9 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def commits(spark: SparkSession, root: str) -> dict[int, dict]:
-    """Committed versions and their commit records."""
-    out = {}
-    for name in _list_names(spark, f"{root}/{COMMITS}"):
-        if name.endswith(".json"):
-            out[int(name[:-5])] = read_text(spark, f"{root}/{COMMITS}/{name}")
-    return out
+def commits(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the committed versions."""
+    return [int(name[:-5]) for name in _list_names(spark, f"{root}/{COMMITS}") if name.endswith(".json")]
 
 
 def read_text(spark: SparkSession, path: str) -> dict:
@@ -77,7 +73,7 @@ def current_version(spark: SparkSession, root: str) -> tuple[int | None, dict]:
     if not done:
         return None, {}
     v = max(done)
-    return v, done[v]
+    return v, read_text(spark, f"{root}/{COMMITS}/{v:06d}.json")
 
 
 def version_path(root: str, version: int) -> str:
@@ -98,7 +94,7 @@ def write_version(df: DataFrame, root: str, record: dict | None = None, partitio
     """
     spark = df.sparkSession
     seen = [int(n[2:]) for n in _list_names(spark, root) if n.startswith("v=")]
-    seen += list(commits(spark, root))
+    seen += commits(spark, root)
     v = max(seen, default=0) + 1
     writer = df.write.mode("errorifexists")
     if partition_by:

@@ -116,30 +116,42 @@ def _cell_value(c, shared, date_styles) -> str | None:
     return number_text(v.text)
 
 
-def workbook_cells(file_name: str, content: bytes):
-    """Yield ``(file_name, sheet_row, col_pos, header, value, problem)`` for every non-empty
-    data cell of the first sheet; an unreadable file yields one row with its ``problem``."""
+def sheet_rows(content: bytes):
+    """Row number and ``(column, value)`` of the non-empty cells of each row of the first sheet.
+
+    Row numbers are optional in the format; a row without one follows the row before it.
+    """
+    z = zipfile.ZipFile(io.BytesIO(content))
+    shared, date_styles = _shared_strings(z), _date_styles(z)
+    row_no = 0
+    for _, el in ET.iterparse(z.open(_first_sheet(z)), events=("end",)):
+        if el.tag != NS + "row":
+            continue
+        row_no = int(el.get("r") or row_no + 1)
+        cells = []
+        for pos, c in enumerate(el.iter(NS + "c"), 1):
+            ref = c.get("r")
+            value = _cell_value(c, shared, date_styles)
+            if value is not None and value != "":
+                cells.append((_col_number(re.match(r"[A-Z]+", ref).group(0)) if ref else pos, value))
+        yield row_no, cells
+        el.clear()
+
+
+def workbook_cells(file_name: str, content: bytes) -> list[tuple]:
+    """``(file_name, sheet_row, col_pos, header, value, problem)`` of every non-empty data cell of the
+    first sheet; a file that cannot be read to its end gives only one row with its ``problem``."""
+    headers: dict[int, str] = {}
+    cells = []
     try:
-        z = zipfile.ZipFile(io.BytesIO(content))
-        shared, date_styles = _shared_strings(z), _date_styles(z)
-        sheet = z.open(_first_sheet(z))
-        headers: dict[int, str] = {}
-        for _, el in ET.iterparse(sheet, events=("end",)):
-            if el.tag != NS + "row":
-                continue
-            row_no = int(el.get("r"))
-            for pos, c in enumerate(el.iter(NS + "c"), 1):
-                ref = c.get("r")
-                col = _col_number(re.match(r"[A-Z]+", ref).group(0)) if ref else pos
-                value = _cell_value(c, shared, date_styles)
-                if row_no == 1:
-                    if value is not None and value != "":
-                        headers[col] = value
-                elif value is not None and value != "":
-                    yield file_name, row_no, col, headers.get(col), value, None
-            el.clear()
-    except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError, OSError) as exc:
-        yield file_name, None, None, None, None, f"{type(exc).__name__}: {exc}"
+        for row_no, row in sheet_rows(content):
+            if row_no == 1:
+                headers.update(row)
+            else:
+                cells += [(file_name, row_no, col, headers.get(col), value, None) for col, value in row]
+    except Exception as exc:   # whatever a damaged file raises concerns that file only
+        return [(file_name, None, None, None, None, f"{type(exc).__name__}: {exc}")]
+    return cells
 
 
 def _parse_batches(batches):
@@ -202,26 +214,17 @@ def header_cells(workbooks: DataFrame) -> DataFrame:
         headers_only, "file_name string, col_pos int, header string")
 
 
-def _header_row(file_name: str, content: bytes):
+def _header_row(file_name: str, content: bytes) -> list[tuple[str, int, str]]:
+    """Headers of a workbook; none if it cannot be read as far as its first row."""
     try:
-        z = zipfile.ZipFile(io.BytesIO(content))
-        shared, date_styles = _shared_strings(z), _date_styles(z)
-        for _, el in ET.iterparse(z.open(_first_sheet(z)), events=("end",)):
-            if el.tag == NS + "row":
-                if el.get("r") == "1":
-                    for pos, c in enumerate(el.iter(NS + "c"), 1):
-                        ref = c.get("r")
-                        col = _col_number(re.match(r"[A-Z]+", ref).group(0)) if ref else pos
-                        value = _cell_value(c, shared, date_styles)
-                        if value is not None and value != "":
-                            yield file_name, col, value
-                break
-    except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError, OSError):
-        return
+        row_no, cells = next(sheet_rows(content), (1, []))
+    except Exception:   # listed with its reason when the cells are parsed
+        return []
+    return [(file_name, col, value) for col, value in cells] if row_no == 1 else []
 
 
 def submissions(cells: DataFrame, id_header: str = "ID",
-                student_header_pattern: str = r"(?i)nomor induk|\bnim\b") -> DataFrame:
+                student_header_pattern: str = r"(?i)nomor induk(?! kependudukan)|\bnim\b") -> DataFrame:
     """One row per workbook submission ``(file_name, sheet_row)`` with its id and student number.
 
     ``response_id`` is the ``ID`` column read as an integer (null when the file
@@ -238,8 +241,3 @@ def submissions(cells: DataFrame, id_header: str = "ID",
     rid = F.when(F.col("_id").rlike(r"^[+-]?\d+(\.0+)?$"), F.regexp_extract("_id", r"^([+-]?\d+)", 1).try_cast("bigint"))
     return rows.select("file_name", F.col("sheet_row").cast("int").alias("sheet_row"), rid.alias("response_id"),
                        "student_id")
-
-
-def header_positions(headers: DataFrame) -> DataFrame:
-    """Rank of each header within its file (1 for the leftmost)."""
-    return headers.withColumn("rank", F.row_number().over(Window.partitionBy("file_name").orderBy("col_pos")))

@@ -1,30 +1,22 @@
 """Keeping the latest submission per student as exports arrive in batches or as a stream.
 
-The stored table is the output of ``latest_per_key`` over every row received
-so far. It has two parts, because only one of them competes:
-
-- Rows of ordinary student numbers compete per number. "Latest per key" of a
-  union equals "latest per key" of the stored rows united with the new rows,
-  so each merge reads the stored competing rows (one narrow row per student)
-  and the batch, and writes them as a new committed version. Late rows need
-  no watermark: a row keyed in long after its submission time simply
-  competes with the stored row of its number.
-- Rows of exempt numbers are all kept, and one placeholder number may hold a
-  third of all submissions. They never compete, so each batch appends its
-  new exempt rows as a folder of its own (copies of a row already stored are
-  removed by an anti-join on the id). They are rewritten only when the
-  folders pass ``MAX_EXEMPT_PARTS``, which folds them into one.
-
-Each merge commits one record (``sources.versioned``) listing every batch and
-every exempt folder merged so far; a folder counts only once it is listed. A
-batch already listed is skipped, so replaying a batch after a restart neither
-loses nor doubles it, and a folder left by a failed attempt is never read.
+The stored table is the union of small parts, one per batch, each reduced to
+the batch's own latest submissions. "Latest per key" of a union equals "latest
+per key" of the parts' winners, so a merge writes only its batch and reading
+the table picks the winners. Late rows need no watermark: a row keyed in long
+after its submission time simply competes when the table is read. Once more than
+``MAX_PARTS`` parts are listed, the next merge folds them into one.
+
+Each merge commits one record (``sources.versioned``) with every batch merged
+and every part in use so far; a part counts only once it is listed. A batch
+already listed is skipped, so replaying a batch after a restart neither loses
+nor doubles it, and a part left by a failed attempt is never read.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,62 +29,39 @@ log = logging.getLogger(__name__)
 
 STATE_COLUMNS = ("response_id", "student_id", "ts")
 STATE_SCHEMA = "response_id bigint, student_id string, ts timestamp_ntz"
-EXEMPT_DIR = "exempt"
-# Exempt folders a table may list before a merge folds them into one (an
-# amortised rewrite of the exempt rows once every this many batches).
-MAX_EXEMPT_PARTS = 64
-
-
-def _exempt_rows(spark: SparkSession, root: str, parts) -> DataFrame | None:
-    """The committed exempt folders as one table, or None when there are none."""
-    return spark.read.parquet(*[f"{root}/{p}" for p in parts]) if parts else None
+MAX_PARTS = 64
 
 
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str,
-                exempt=cb.EXEMPT_STUDENT_IDS, max_exempt_parts: int = MAX_EXEMPT_PARTS) -> DataFrame:
+                exempt=cb.EXEMPT_STUDENT_IDS, max_parts: int = MAX_PARTS) -> DataFrame:
     """Merge raw export rows ``batch`` into the stored table at ``root``; returns the new table.
 
-    Rows without a name are ignored and times are parsed. Rows of ``exempt``
-    numbers are appended (once per response id); the others compete with the
-    stored rows under the ``latest_per_key`` rules. Idempotent per
-    ``batch_id``. When the table would list more than ``max_exempt_parts``
-    exempt folders, the listed ones and the new rows are written as one.
+    Rows without a name are ignored and times are parsed; the others compete
+    under the ``latest_per_key`` rules. Idempotent per ``batch_id``. A table read
+    with other ``exempt`` numbers than it was merged with lacks rows.
     """
     version, record = versioned.current_version(spark, root)
-    merged, parts = list(record.get("batches", [])), list(record.get("exempt_parts", []))
+    merged, parts = record.get("batches", []), record.get("parts", [])
     if batch_id in merged:
         log.info("merge_batch: batch %s already merged in version %s", batch_id, version)
-        return current(spark, root)
+        return current(spark, root, exempt)
     incoming = with_submission_time(drop_null_required(batch, ["name"])).select(*STATE_COLUMNS)
-    is_exempt = F.coalesce(F.col("student_id").isin(list(exempt)), F.lit(False)) if exempt else F.lit(False)
-
-    new_exempt = incoming.where(is_exempt).dropDuplicates(["response_id"])
-    stored_exempt = _exempt_rows(spark, root, parts)
-    if stored_exempt is not None:
-        new_exempt = new_exempt.join(stored_exempt.select("response_id"), "response_id", "left_anti")
-    new_exempt = new_exempt.withColumn("is_exempt", F.lit(True))
-    part = f"{EXEMPT_DIR}/{uuid.uuid4().hex}"
-    if stored_exempt is not None and len(parts) + 1 > max_exempt_parts:
-        new_exempt, parts = stored_exempt.unionByName(new_exempt), []
-    new_exempt.write.mode("errorifexists").parquet(f"{root}/{part}")
-
-    competing = incoming.where(~is_exempt)
-    stored = versioned.read_current(spark, root)
-    pool = competing if stored is None else stored.select(*STATE_COLUMNS).unionByName(competing)
-    latest = latest_per_key(pool, exempt=()).select(*STATE_COLUMNS, "is_exempt")
-    v = versioned.write_version(latest, root, {"batches": merged + [batch_id], "exempt_parts": parts + [part]})
+    listed = [*parts, *([version] if version else [])]
+    if len(listed) >= max_parts:
+        incoming, listed = incoming.unionByName(current(spark, root, exempt).select(*STATE_COLUMNS)), []
+    latest = latest_per_key(incoming, exempt=exempt).select(*STATE_COLUMNS)
+    v = versioned.write_version(latest, root, {"batches": [*merged, batch_id], "parts": listed})
     log.info("merge_batch: batch %s merged into version %d", batch_id, v)
-    return current(spark, root)
+    return current(spark, root, exempt)
 
 
-def current(spark: SparkSession, root: str) -> DataFrame:
+def current(spark: SparkSession, root: str, exempt=cb.EXEMPT_STUDENT_IDS) -> DataFrame:
     """The stored latest-submission table (empty before the first merge)."""
-    stored = versioned.read_current(spark, root)
-    if stored is None:
+    version, record = versioned.current_version(spark, root)
+    if version is None:
         return spark.createDataFrame([], STATE_SCHEMA + ", is_exempt boolean")
-    _, record = versioned.current_version(spark, root)
-    kept_exempt = _exempt_rows(spark, root, record.get("exempt_parts", []))
-    return stored if kept_exempt is None else stored.unionByName(kept_exempt)
+    parts = [versioned.version_path(root, v) for v in (*record["parts"], version)]
+    return latest_per_key(spark.read.schema(STATE_SCHEMA).parquet(*parts), exempt=exempt)
 
 
 def stream_latest(spark: SparkSession, source: str, schema, root: str, checkpoint: str,
@@ -102,14 +71,19 @@ def stream_latest(spark: SparkSession, source: str, schema, root: str, checkpoin
 
     Runs until the files present are processed (``availableNow``); a restart
     with the same checkpoint resumes after the last committed micro-batch, and
-    a micro-batch replayed after a crash is recognised by its epoch id.
+    a micro-batch replayed after a crash is recognised by the id that the stream keeps
+    in its checkpoint and by its number. Another stream into the same table adds its rows.
     Returns the started query.
     """
+    stream_id: Future[str] = Future()
+
     def merge(df: DataFrame, epoch_id: int) -> None:
-        merge_batch(spark, root, df, f"epoch-{epoch_id}", exempt=exempt)
+        merge_batch(spark, root, df, f"{stream_id.result()}-{epoch_id}", exempt=exempt)
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(source))
-    return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    stream_id.set_result(query.id)
+    return query
 
