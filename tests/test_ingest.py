@@ -2,6 +2,7 @@
 
 import io
 import os
+import re
 import zipfile
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tracerlens.operators.project import normalize_headers, select_by_pattern
 from tracerlens.plans.cleaning import write_tables
 from tracerlens.sources import versioned
+from tracerlens.sources.tables import source_fallback
 from tracerlens.sources.workbooks import header_cells, ingest_workbooks, serial_to_text, submissions
 
 from helpers import rows_of
@@ -117,3 +119,37 @@ def test_versioned_write_is_atomic_and_tables_are_replaced(spark, tmp_path, sf00
     assert cleaned.count() == first["cleaned"]
     assert not {"name", "email", "student_id", "phone", "national_id"} & set(cleaned.columns)
     assert cleaned.where(F.col("grad_year_key").isNotNull()).count() > 0
+
+
+def sheet_of(book, change, level=zipfile.ZIP_STORED):
+    """The workbook with its sheet's text changed."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(book)) as old, zipfile.ZipFile(out, "w", level) as new:
+        for name in old.namelist():
+            data = old.read(name)
+            new.writestr(name, change(data) if "sheet1" in name else data)
+    return out.getvalue()
+
+
+def test_damaged_workbooks_give_no_cells_and_are_listed(spark):
+    """Workbooks corrupted on purpose: each damage concerns its own file only."""
+    good = xlsx([[("A", "inline", "ID")], [("A", "num", "1")], [("A", "date", "44621")]] + [[("A", "num", "7")]] * 500)
+    packed = bytearray(sheet_of(good, lambda d: d, zipfile.ZIP_DEFLATED))
+    at = packed.rindex(b"sheet1.xml", 0, packed.index(b"PK\x01\x02")) + 40
+    packed[at:at + 40] = b"\xff" * 40
+    books = {
+        "good": good, "unnumbered": sheet_of(good, lambda d: re.sub(rb'<row r="\d+"', b"<row", d)),
+        "cut off": sheet_of(good, lambda d: d[:len(d) // 2]), "squashed": bytes(packed),
+        "no such day": sheet_of(good, lambda d: d.replace(b"44621", b"99999999999")), "empty": b""}
+    table = spark.createDataFrame(list(books.items()), "file_name string, content binary")
+    cells, bad = ingest_workbooks(table, tasks=2)
+    assert {r.file_name for r in bad.collect()} == {"cut off", "squashed", "no such day", "empty"}
+    assert {r.file_name: r["count"] for r in cells.groupBy("file_name").count().collect()} == {"good": 502, "unnumbered": 502}
+    assert {"good", "unnumbered"} <= {r.file_name for r in header_cells(table).collect()}
+
+
+def test_unreadable_cleaned_table_falls_back_to_the_export(spark, tmp_path):
+    (tmp_path / "cleaned.parquet").write_text("not a table")
+    raw = spark.createDataFrame([(1,), (1,), (2,)], "response_id long")
+    got = source_fallback(spark, str(tmp_path / "cleaned.parquet"), raw)
+    assert sorted((r.response_id, r.source) for r in got.collect()) == [(1, "raw"), (2, "raw")]

@@ -160,3 +160,13 @@ def test_both_distributions_from_one_count_equal_each_alone(spark, sf001, odd):
         prov, reg = geo.distributions(kept)
         assert rows_of(prov) == rows_of(geo.province_distribution(kept))
         assert rows_of(reg) == rows_of(geo.regency_distribution(kept))
+
+
+def test_every_year_has_a_total_row(spark):
+    job = "Bekerja (Full time/Part time)"
+    df = spark.createDataFrame([("2020", "A", job, "3"), ("2020", "A", job, "9"), ("2021", "A", "Wiraswasta", "1")],
+                               "grad_year string, department string, status string, wait_months string")
+    got = {(r.grad_year, r.department): (r.respondents, r.within_6, r.rate, r.mean, r.row_order)
+           for r in outcomes.wait_by_department(df, by=["grad_year"]).collect()}
+    assert got == {("2020", "A"): (2, 1, 50.0, 6.0, 1), ("2020", None): (2, 1, 50.0, 6.0, 2),
+                   ("2021", None): (0, 0, None, None, 1)}
