@@ -9,7 +9,6 @@ costs at most the step it happens in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracerlens.llm import exact_dedup, mixing, quality, sentencepiece, simhash
 from tracerlens.sources.storage import run_dir, stored
@@ -38,8 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix."""
-    ids = sentencepiece.encode(F.col("text"), sentencepiece.read_model())["ids"]
-    return docs.select("doc_id", "source", "lang", ids.alias("ids"))
+    return sentencepiece.encode(docs, sentencepiece.read_model(), "doc_id", "source", "lang").drop("starts", "ends")
 
 
 STAGES = [

@@ -61,7 +61,7 @@ def test_all_documents(spark, odd_docs, no_docs, model, sf001):
             ids = use.encode(r.text or "")
             assert (r.n_tokens, r.ids_sha256) == (len(ids), digest(",".join(map(str, ids))))
             assert r.decoded_sha256 == digest(use.decode(ids)) and r.covered == len((r.text or "").encode())
-    both = odd_docs.select("text", sentencepiece.encode(F.col("text"), model)["ids"].alias("ids"))
+    both = sentencepiece.encode(odd_docs, model, "text")
     for r in both.select("text", sentencepiece.decode(F.col("ids"), model).alias("back")).collect():
         assert r.back == (r.text or "")
-    assert no_docs.select(sentencepiece.encode(F.col("text"), model)).count() == 0
+    assert sentencepiece.encode(no_docs, model, "doc_id").count() == 0

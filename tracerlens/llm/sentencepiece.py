@@ -13,12 +13,15 @@ import hashlib
 import os
 import re
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁".encode()
@@ -51,6 +54,9 @@ def character_map(compiled: bytes) -> dict[bytes, bytes]:
     return found
 
 
+TOKENS_AT_ONCE = 500_000
+
+
 class Encoder:
     """Encodes and decodes as the library does, and aligns pieces with the source."""
 
@@ -135,15 +141,35 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode(text: Column, model: bytes) -> Column:
-    """Struct of ``ids`` and of ``starts`` and ``ends``, the bytes of the source each piece stands for; null counts as empty."""
-    @F.pandas_udf("struct<ids: array<int>, starts: array<int>, ends: array<int>>")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        out = [encoder(model).encode(t or "") for t in texts]
-        return pd.DataFrame([(np.array(ids, np.int32), spans[:, 0].astype(np.int32), spans[:, 1].astype(np.int32))
-                             for ids, spans in out], columns=["ids", "starts", "ends"])
+def encode(docs: DataFrame, model: bytes, *keep: str) -> DataFrame:
+    """The columns ``keep`` of ``docs`` with the ``ids`` of ``text`` and, as ``starts`` and ``ends``, each piece's source bytes.
 
-    return of(text)
+    Null texts count as empty. A task passes its rows on after every
+    ``TOKENS_AT_ONCE`` tokens, so its memory does not grow with the length of many texts.
+    """
+    parts = ("ids", "starts", "ends")
+    rest = docs.select(*keep)
+    schema = StructType([*rest.schema.fields, *[StructField(c, ArrayType(IntegerType())) for c in parts]])
+
+    def frame(batch: pa.RecordBatch, first: int, found: list[tuple]) -> pa.RecordBatch:
+        lists = [pa.array(column, pa.list_(pa.int32())) for column in zip(*found)]
+        some = batch.slice(first, len(found))
+        return pa.RecordBatch.from_arrays([*some.columns[:-1], *lists], [*keep, *parts])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, found, tokens = 0, [], 0
+            for i, text in enumerate(batch.column(batch.num_columns - 1)):
+                ids, spans = encoder(model).encode(text.as_py() or "")
+                found.append((np.array(ids, np.int32), *spans.T.astype(np.int32)))
+                tokens += len(ids)
+                if tokens >= TOKENS_AT_ONCE:
+                    yield frame(batch, first, found)
+                    first, found, tokens = i + 1, [], 0
+            if found:
+                yield frame(batch, first, found)
+
+    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(run, schema)
 
 
 def decode(ids: Column, model: bytes) -> Column:
