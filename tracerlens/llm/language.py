@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 15
 DIMENSIONS = 16
-SAMPLE_PER_LANGUAGE = 500
+SAMPLE_PER_LANGUAGE = 512
 """Most labelled texts per language that the model is trained on."""
+SLOTS = 64
+"""Hash slots that the texts of a language are chosen from in equal parts, so that no task sees all of them."""
 EPOCHS = 8
 RATE = 0.5
 TOLERATED_ERRORS = 0.01
@@ -84,9 +86,12 @@ def sample(docs: DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"bucket": [u.astype(np.int32) for u in used],
                              "times": [h[u].astype(np.int32) for h, u in zip(found, used)]})
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"), "doc_id")
-    chosen = (docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_PER_LANGUAGE))
+    key = F.xxhash64("doc_id", "text")
+    slot = F.pmod(key, F.lit(SLOTS))
+    order = Window.partitionBy("lang", "slot").orderBy("key", "doc_id")
+    chosen = (docs.where("lang is not null and text is not null").select("doc_id", "lang", "text", key.alias("key"), slot.alias("slot"))
+              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_PER_LANGUAGE // SLOTS)
+              .withColumn("place", F.col("rank") * SLOTS + F.col("slot")))
     return chosen.select("lang", "place", counts("text").alias("c")).select("lang", "place", "c.*").toPandas()
 
 
