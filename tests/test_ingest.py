@@ -4,15 +4,18 @@ import io
 import os
 import re
 import zipfile
+from xml.sax.saxutils import escape
 
 import pytest
 from pyspark.sql import functions as F
 
+from tracerlens import codebook as cb
+from tracerlens.operators.clean import clean_responses
 from tracerlens.operators.project import normalize_headers, select_by_pattern
 from tracerlens.plans.cleaning import write_tables
 from tracerlens.sources import versioned
 from tracerlens.sources.tables import source_fallback
-from tracerlens.sources.workbooks import header_cells, ingest_workbooks, serial_to_text, submissions
+from tracerlens.sources.workbooks import header_cells, ingest_workbooks, serial_to_text, submissions, workbook_responses
 
 from helpers import rows_of
 
@@ -153,3 +156,38 @@ def test_unreadable_cleaned_table_falls_back_to_the_export(spark, tmp_path):
     raw = spark.createDataFrame([(1,), (1,), (2,)], "response_id long")
     got = source_fallback(spark, str(tmp_path / "cleaned.parquet"), raw)
     assert sorted((r.response_id, r.source) for r in got.collect()) == [(1, "raw"), (2, "raw")]
+
+
+def test_workbook_answers_become_response_rows(spark):
+    """Both header layouts, with made-up answers; the second file's first programme column is empty."""
+    revised = ["ID", "Timestamp", "Nama Lengkap Alumni", "Nomor Induk Mahasiswa (NIM)", "Program Studi", "Program Studi ",
+               "Etika 1", "Bahasa Inggris 1", "Etika 2", "Bahasa Inggris  2", "Provinsi ", "Provinsi rev", "Catatan"]
+    form = ["Timestamp", "Nama Lengkap Alumni", "Program Studi", "Program Studi ", "Bahasa Inggris", "Etika", "Bahasa Inggris ", "Etika  2"]
+    sheet = lambda *rows: xlsx([[(chr(65 + i), "inline", v) for i, v in enumerate(row) if v is not None] for row in rows])
+    files = spark.createDataFrame([
+        ("a.xlsx", sheet(revised, ["7", "3/1/2022 8:51:29", "Ana", "61", "D3 - Akuntansi", "S1 Ekonomi", "1", "2", "3", "4", "x", "Bali", "?"])),
+        ("b.xlsx", sheet(form, ["3/2/2022 8:00:00", "Budi", None, "S1 Hukum", "5", "4", "3", "2"])),
+        ("c.xlsx", b"not a workbook")], "file_name string, content binary")
+    got = {r["name"]: r for r in workbook_responses(ingest_workbooks(files)[0], header_cells(files)).collect()}
+    assert set(got) == {"Ana", "Budi"}
+    pick = lambda who, *names: [got[who][c] for c in names]
+    battery = ("program_raw", "further_program", "acq_ethics", "acq_english", "req_ethics", "req_english")
+    assert pick("Ana", "response_id", "student_id", *battery) == [7, "61", "D3 - Akuntansi", "S1 Ekonomi", "1", "2", "3", "4"]
+    assert pick("Ana", "province_raw", "province", "status") == ["x", "Bali", None]
+    assert pick("Budi", "student_id", *battery) == [None, None, "S1 Hukum", "4", "5", "2", "3"]
+    assert got["Budi"]["response_id"] is not None
+
+
+def test_a_workbook_and_the_same_export_rows_give_the_same_cleaned_table(spark, sf001):
+    """Export rows are written into a workbook and cleaned from there."""
+    rows = (spark.read.parquet(f"{sf001}/responses.parquet").distinct().orderBy("response_id").limit(60))
+    questions = [(h, i, c) for h, found in cb.WORKBOOK_QUESTIONS.items() for i, c in enumerate(found)]
+    questions.sort(key=lambda q: q[1])
+    letters = [a + b for a in ("", "A", "B") for b in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
+    table = [["ID", *[h for h, _, _ in questions]]]
+    table += [[r["response_id"], *[r[c] for _, _, c in questions]] for r in rows.collect()]
+    book = xlsx([[(letters[i], "inline", escape(str(v))) for i, v in enumerate(row) if v is not None] for row in table])
+    files = spark.createDataFrame([("export.xlsx", book)], "file_name string, content binary")
+    answers = workbook_responses(ingest_workbooks(files)[0], header_cells(files)).select(*rows.columns)
+    emptied = rows.select("response_id", *[F.nullif(c, F.lit("")).alias(c) for c in rows.columns if c != "response_id"])
+    assert rows_of(clean_responses(answers)[0]) == rows_of(clean_responses(emptied.select(*rows.columns))[0])

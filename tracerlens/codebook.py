@@ -190,3 +190,65 @@ CONTRACT_COLUMNS = (
     "search_start", "search_channels", "n_applied", "n_replied", "n_interviews",
     "active_search_raw", "mismatch_reasons",
 )
+
+# Questions of the survey form as workbook headers, in form order, and the response columns their
+# answers belong to. A header that occurs twice asks for two things: competencies first as acquired,
+# then as required, and the study programme first of the college, then of further study.
+WORKBOOK_QUESTIONS = {
+    "Timestamp": ("submitted_at",),
+    "Alamat Email": ("email",),
+    "Nama Lengkap Alumni": ("name",),
+    "Nomor Induk Mahasiswa (NIM)": ("student_id",),
+    "No. HP / WA": ("phone",),
+    "NIK": ("national_id",),
+    "Tahun Lulus": ("grad_year",),
+    "Jurusan": ("department",),
+    "Program Studi": ("program_raw", "further_program"),
+    "No. NPWP (Jika ada)": ("tax_id",),
+    "Nama Tempat Kerja (Jika sudah bekerja)": ("company_name",),
+    "Nama Atasan Langsung": ("supervisor_name",),
+    "Kontak Atasan (Email/Telepon)": ("supervisor_contact",),
+    "Status Anda saat ini?": ("status",),
+    "Apakah Anda mendapat pekerjaan <=6 bulan setelah lulus?": ("claim_6m",),
+    "Berapa bulan hingga mendapat pekerjaan? (angka, 1 tahun = 12 bulan)": ("wait_text",),
+    "Berapa bulan hingga mendapat pekerjaan? (angka, 1 tahun = 12 bulan) rev2": ("wait_months",),
+    "Rata-rata pendapatan per bulan?": ("income_band",),
+    "Provinsi": ("province_raw",),
+    "Provinsi rev": ("province",),
+    "Kota/Kabupaten": ("city_raw",),
+    "Kota/Kabupate rev": ("city",),
+    "Jenis instansi/perusahaan tempat bekerja sekarang?": ("employer_raw",),
+    "Nama kantor tempat Anda bekerja?": ("office_name",),
+    "Jika berwiraswasta, jabatan Anda?": ("owner_role",),
+    "Tingkat tempat kerja Anda?": ("workplace_level_raw",),
+    "Sumber biaya": ("further_funding",),
+    "Perguruan Tinggi": ("further_institution",),
+    "Tanggal Masuk (Contoh: 1 Maret 2024)": ("further_start",),
+    "Sumber dana kuliah (bukan studi lanjut)": ("funding_raw",),
+    "Keeratan bidang studi dengan pekerjaan?": ("field_relevance",),
+    "Tingkat pendidikan yang sesuai untuk pekerjaan saat ini?": ("level_fit",),
+    "Etika": ("acq_ethics", "req_ethics"),
+    "Keahlian bidang ilmu": ("acq_expertise", "req_expertise"),
+    "Bahasa Inggris": ("acq_english", "req_english"),
+    "Penggunaan Teknologi Informasi": ("acq_it", "req_it"),
+    "Komunikasi": ("acq_communication", "req_communication"),
+    "Kerjasama Tim": ("acq_teamwork", "req_teamwork"),
+    "Pengembangan diri": ("acq_development", "req_development"),
+    "Perkuliahan": ("m_lecture",),
+    "Demonstrasi": ("m_demo",),
+    "Partisipasi dalam proyek riset": ("m_research",),
+    "Magang": ("m_internship",),
+    "Praktikum": ("m_lab",),
+    "Kerja Lapangan": ("m_fieldwork",),
+    "Diskusi": ("m_discussion",),
+    "Kapan mulai mencari pekerjaan?": ("search_start",),
+    "Cara mencari pekerjaan (boleh lebih dari satu)": ("search_channels",),
+    "Jumlah lamaran sebelum kerja pertama?": ("n_applied_raw",),
+    "Jumlah instansi yang merespon lamaran?": ("n_replied_raw",),
+    "Jumlah undangan wawancara?": ("n_interviews_raw",),
+    "Jumlah lamaran sebelum kerja pertama? rev": ("n_applied",),
+    "Jumlah instansi yang merespon lamaran? rev": ("n_replied",),
+    "Jumlah undangan wawancara? rev": ("n_interviews",),
+    "Aktif mencari kerja 4 minggu terakhir?": ("active_search_raw",),
+    "Jika pekerjaan tidak sesuai pendidikan, mengapa mengambilnya?": ("mismatch_reasons",),
+}

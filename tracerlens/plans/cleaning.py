@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import clean, tabulate
-from ..sources import versioned
-from ..sources.storage import shared_dir
-from ..sources.tables import read_responses
+from ..sources import versioned, workbooks
+from ..sources.storage import shared_dir, stored
+from ..sources.tables import read_responses, read_table
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +23,14 @@ def clean_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned
 
 
+def clean_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned response table made from uploaded workbooks instead of the export."""
+    files = read_table(spark, data_dir, "workbooks")
+    cells, _ = workbooks.ingest_workbooks(files)
+    answers = stored(workbooks.workbook_responses(cells, workbooks.header_cells(files)), "workbook-responses")
+    return clean.clean_responses(answers)[0]
+
+
 def write_tables(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
     """Write the cleaned table (partitioned by graduation year), the group counts and the status
     counts as new committed versions under ``root``; returns rows written per table.

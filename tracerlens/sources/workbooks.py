@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import codebook as cb
+
 NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 # Built-in number formats that show dates or times.
@@ -28,6 +30,7 @@ BUILTIN_DATE_FORMATS = frozenset(list(range(14, 23)) + [45, 46, 47])
 # Day zero of spreadsheet serial dates.
 SERIAL_EPOCH = datetime(1899, 12, 30)
 BATCH_ROWS = 10_000
+FILES_PER_TASK = 16
 
 CELL_SCHEMA = ("file_name string, sheet_row int, col_pos int, header string, value string, "
                "problem string")
@@ -176,17 +179,20 @@ def _ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _spread(workbooks: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Names and contents over ``tasks`` tasks by name; by default the number of tasks grows with that of files."""
+    n = tasks or max(workbooks.sparkSession.sparkContext.defaultParallelism, workbooks.count() // FILES_PER_TASK)
+    return workbooks.select("file_name", "content").repartition(n, "file_name")
+
+
 def parse_workbooks(workbooks: DataFrame, tasks: int | None = None) -> DataFrame:
     """Cells and problems of every workbook; files are spread over ``tasks`` tasks by name.
 
     An explicit partition count keeps adaptive execution from packing many
     small files (whose cells are far larger than their zipped bytes) into one task.
     """
-    spark = workbooks.sparkSession
     _ship_by_value()
-    n = tasks or max(spark.sparkContext.defaultParallelism, 1)
-    spread = workbooks.select("file_name", "content").repartition(n, "file_name")
-    return spread.mapInPandas(_parse_batches, CELL_SCHEMA)
+    return _spread(workbooks, tasks).mapInPandas(_parse_batches, CELL_SCHEMA)
 
 
 def ingest_workbooks(workbooks: DataFrame, tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -199,8 +205,6 @@ def ingest_workbooks(workbooks: DataFrame, tasks: int | None = None) -> tuple[Da
 
 def header_cells(workbooks: DataFrame) -> DataFrame:
     """Row-1 cells of each workbook: ``file_name``, ``col_pos``, ``header`` (as written)."""
-    spark = workbooks.sparkSession
-
     def headers_only(batches):
         for pdf in batches:
             out = []
@@ -209,9 +213,7 @@ def header_cells(workbooks: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=["file_name", "col_pos", "header"]).astype({"col_pos": "Int32"})
 
     _ship_by_value()
-    n = max(spark.sparkContext.defaultParallelism, 1)
-    return workbooks.select("file_name", "content").repartition(n, "file_name").mapInPandas(
-        headers_only, "file_name string, col_pos int, header string")
+    return _spread(workbooks).mapInPandas(headers_only, "file_name string, col_pos int, header string")
 
 
 def _header_row(file_name: str, content: bytes) -> list[tuple[str, int, str]]:
@@ -241,3 +243,35 @@ def submissions(cells: DataFrame, id_header: str = "ID",
     rid = F.when(F.col("_id").rlike(r"^[+-]?\d+(\.0+)?$"), F.regexp_extract("_id", r"^([+-]?\d+)", 1).try_cast("bigint"))
     return rows.select("file_name", F.col("sheet_row").cast("int").alias("sheet_row"), rid.alias("response_id"),
                        "student_id")
+
+
+def question_columns(headers: DataFrame) -> DataFrame:
+    """The response column that each workbook column answers: ``file_name``, ``col_pos``, ``question``.
+
+    Headers are compared with single spaces, without outer ones and without the
+    number that tells the two competency batteries apart; which battery a column
+    belongs to follows from its order in the file. Unknown headers are left out.
+    """
+    spaced = F.trim(F.regexp_replace("header", r"(?U)\s+", " "))
+    asked = F.regexp_replace(spaced, " [12]$", "")
+    turn = Window.partitionBy("file_name", "asked").orderBy("col_pos")
+    columns = F.create_map(*[x for name, found in cb.WORKBOOK_QUESTIONS.items()
+                             for x in (F.lit(name), F.array(*map(F.lit, found)))])
+    return (headers.withColumn("asked", asked).withColumn("turn", F.row_number().over(turn))
+            .select("file_name", "col_pos", F.get(columns[F.col("asked")], F.col("turn") - 1).alias("question"))
+            .where("question is not null"))
+
+
+def workbook_responses(cells: DataFrame, headers: DataFrame, id_header: str = "ID") -> DataFrame:
+    """Workbook submissions with the columns of the responses export, one row per sheet row.
+
+    ``cells`` comes from ``ingest_workbooks`` and ``headers`` from ``header_cells``.
+    Questions that a workbook does not ask are null. ``response_id`` is the ``ID``
+    column; a submission without a whole number there gets a hash of its file name and row.
+    """
+    names = [c for found in cb.WORKBOOK_QUESTIONS.values() for c in found]
+    answers = cells.join(question_columns(headers), ["file_name", "col_pos"], "left")
+    rows = (answers.withColumn("question", F.when(F.trim("header") == id_header, "_id").otherwise(F.col("question")))
+            .groupBy("file_name", "sheet_row").pivot("question", ["_id", *names]).agg(F.first("value")))
+    given = F.when(F.col("_id").rlike(r"^\d+$"), F.col("_id").try_cast("bigint"))
+    return rows.select(F.coalesce(given, F.xxhash64("file_name", "sheet_row")).alias("response_id"), *names)
