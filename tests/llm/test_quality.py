@@ -51,6 +51,30 @@ def test_cutoffs_spare_good_documents(spark):
     assert kept == {("common", True): 0, ("common", False): 1, ("rare", True): 1, ("rare", False): 1}
 
 
+def test_every_language_gets_a_cutoff(spark):
+    """Made-up texts: 300 good labels in each of four languages are enough to reject their junk."""
+    good = " ".join(f"word{i}" for i in range(60))
+    junk = " ".join(f"word{i}###" for i in range(60))
+    docs = spark.range(1600).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 == 0, junk).otherwise(good).alias("text"),
+                                    F.concat(F.lit("lang"), F.floor(F.col("id") / 400)).alias("lang"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 != 0).cast("int").alias("quality"))
+    kept = quality.judge(docs, labels).where("kept").groupBy("stratum").agg(F.count("*").alias("n"), F.count_if(F.col("n_symbols") > 0).alias("junk"))
+    assert sorted(map(tuple, kept.collect())) == [(f"lang{i}", 300, 0) for i in range(4)]
+
+
+def test_rules_share_the_risk(spark):
+    """Made-up texts: symbols and exclamation marks each mark junk and 3.75% of the good texts, so only one rule fits in 5%."""
+    marked = lambda mark: " ".join(f"word{i}{mark}" for i in range(60))
+    part = F.col("id") % 100   # below 20 junk
+    text = (F.when((part < 10) | part.between(20, 22), marked("###")).when((part < 20) | part.between(23, 25), marked("!!!"))
+            .otherwise(marked("")))
+    docs = spark.range(10000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("en").alias("lang"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 100 >= 20).cast("int").alias("quality"))
+    good = F.col("doc_id") % 100 >= 20
+    rejected = quality.judge(docs, labels).where("not kept").agg(F.count_if(good), F.count_if(~good)).first()
+    assert tuple(rejected) == (300, 1000)
+
+
 def test_odd_rows(odd_docs, no_docs):
     labels = odd_docs.select("doc_id", F.lit(None).cast("int").alias("quality"))
     found = quality.judge(odd_docs, labels)

@@ -2,9 +2,10 @@
 
 Fixed base rules reject texts that are too short or mostly repeat themselves.
 Further rules reject a text when a share (symbols, exclamation marks,
-repeated lines or words) exceeds a cutoff. A cutoff is used only if labelled documents
-show, by an exact binomial test, that it rejects no more than the allowed part
-of good documents of that stratum; all tests of a run share one error budget.
+repeated lines or words) exceeds a cutoff. Cutoffs are chosen on one half of the labelled
+documents and used only if the other half shows, by an exact binomial test, that
+together they reject no more than the allowed part of good documents of that
+stratum; all strata of a run share one error budget.
 """
 
 from __future__ import annotations
@@ -82,36 +83,52 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 
 
 def cutoffs(counts: DataFrame, labels: DataFrame, risk: float = 0.05, error: float = 0.05) -> DataFrame:
-    """The best safe cutoff per stratum and rule, from labelled documents (``quality`` 1 good, 0 bad).
-
-    With confidence ``1 - error`` over all strata, rules and cutoffs together
-    (Bonferroni), the rules jointly reject at most ``risk`` of the good documents
-    of a stratum, beyond those that the base rules reject. Of the safe cutoffs the
-    one with the largest surplus of bad over good documents caught wins; a rule
-    without a surplus is not used. A stratum with too few labels gets no cutoff.
-    Documents labelled both ways count as bad, null labels are left out. Returns
-    ``stratum`` and a map ``cutoff`` by rule.
+    """The best safe cutoffs per stratum, from labelled documents (``quality`` 1 good, 0 bad).
+
+    With confidence ``1 - error`` over all strata together (Bonferroni), the rules
+    jointly reject at most ``risk`` of the good documents of a stratum, beyond those
+    that the base rules reject. One half of the labels puts the useful cutoffs of all
+    rules in order, those that cost the fewest good documents first. The other half
+    tests how many of them can be used together: each step rejects all that the one
+    before it did, so the tests of a stratum need no correction among themselves. Of
+    the safe steps the one with the largest surplus of bad over good documents caught
+    wins. A stratum with too few labels gets no cutoff. Documents labelled both ways
+    count as bad, null labels are left out. Returns ``stratum`` and a map ``cutoff``
+    by rule, null for a rule that is not used.
     """
     labelled = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality is not null")
-    levels = F.array(*[F.lit(c) for c in CUTOFFS])
-    exceeded = lambda share: F.size(F.filter(levels, lambda cutoff: F.coalesce(F.expr(share) > cutoff, F.lit(False))))
-    shares = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), exceeded(share).alias("exceeded"))
-                                 for rule, share in SHARES.items()]))
+    broken = F.array_compact(F.array(*[
+        F.when(F.expr(share) > cutoff, F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff")))
+        for rule, share in SHARES.items() for cutoff in CUTOFFS]))
     seen = stored(counts.where(~base_failed()).join(labelled, "doc_id")
-                  .select("stratum", (F.col("quality") == 1).alias("good"), shares.alias("s"))
-                  .groupBy("stratum", "s.rule", "s.exceeded")
-                  .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")), "quality-labels")
-    tests = len(SHARES) * len(CUTOFFS) * max(seen.select("stratum").distinct().count(), 1)
-    allowed = risk / len(SHARES)
-    return (seen.withColumn("n", F.sum("good").over(Window.partitionBy("stratum", "rule"))).where("exceeded > 0")
-            .select("stratum", "rule", "n", "good", "bad", F.explode(F.slice(levels, 1, F.col("exceeded"))).alias("cutoff"))
-            .groupBy("stratum", "rule", "n", "cutoff")
-            .agg(F.sum("good").alias("rejected"), F.sum("bad").alias("caught"))
-            .where(F.col("caught") > F.col("rejected"))
-            .where(binomial_tail(F.col("rejected"), F.col("n"), allowed) <= error / tests)
-            .groupBy("stratum", "rule")
-            .agg(F.max_by("cutoff", F.struct(F.col("caught") - F.col("rejected"), "cutoff")).alias("cutoff"))
-            .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoff")))
+                  .groupBy("stratum", (F.xxhash64("doc_id", F.lit("half")) % 2 == 0).alias("tests"), broken.alias("broken"))
+                  .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") != 1).alias("bad")),
+                  "quality-labels")
+    milder = Window.partitionBy("stratum", "rule").orderBy(F.desc("cutoff")).rowsBetween(Window.unboundedPreceding, -1)
+    steps = stored(seen.where("not tests").select("stratum", "good", "bad", F.explode("broken").alias("b"))
+                   .groupBy("stratum", "b.rule", "b.cutoff").agg(F.sum("good").alias("rejected"), F.sum("bad").alias("caught"))
+                   .withColumn("surplus", F.col("caught") - F.col("rejected"))
+                   .withColumn("before", F.max("surplus").over(milder)).where("surplus >= greatest(before, 1)")
+                   .groupBy(F.col("stratum").alias("of"))
+                   .agg(F.sort_array(F.collect_list(F.struct("rejected", (-F.col("caught")).alias("gain"), "rule",
+                                                             (-F.col("cutoff")).alias("strictness"), "cutoff"))).alias("steps")),
+                   "quality-steps")
+    strata = max(steps.count(), 1)
+    hit = F.transform("steps", lambda s: F.exists("broken", lambda b: (b["rule"] == s["rule"]) & (b["cutoff"] == s["cutoff"])))
+    so_far = Window.partitionBy("stratum").orderBy("step")
+    among = lambda n: F.sum(F.when(F.col("step") > 0, F.col(n)).otherwise(0)).over(so_far)
+    used = lambda rule: F.filter(F.slice("steps", 1, F.col("step")), lambda s: s["rule"] == rule)
+    lowest = [c for rule in SHARES for c in (F.lit(rule), F.array_min(F.transform(used(rule), lambda s: s["cutoff"])))]
+    return (seen.join(steps, F.col("stratum").eqNullSafe(F.col("of")))
+            .withColumn("step", F.array_position(hit, True).cast("int"))   # the first that rejects them, 0 for none
+            .groupBy("stratum", "steps", "step")
+            .agg(F.sum(F.when(F.col("tests"), F.col("good")).otherwise(0)).alias("good"), F.sum(F.expr("bad - good")).alias("surplus"))
+            .select("stratum", "steps", "step", among("good").alias("rejected"), among("surplus").alias("surplus"),
+                    F.sum("good").over(Window.partitionBy("stratum")).alias("n"))
+            .where("step > 0 and surplus > 0")
+            .where(binomial_tail(F.col("rejected"), F.col("n"), risk) <= error / strata)
+            .groupBy("stratum").agg(F.max_by(F.struct("steps", "step"), F.struct("surplus", -F.col("step"))).alias("best"))
+            .select("stratum", "best.*").select("stratum", F.create_map(*lowest).alias("cutoff")))
 
 
 def base_failed() -> Column:
