@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import run_dir
 from ..sources.tables import read_table
-from . import exact_dedup, language, mixing, passages, quality, secrets, sentencepiece, simhash, toxicity, warc
+from . import exact_dedup, infill, language, mixing, passages, quality, secrets, sentencepiece, simhash, toxicity, warc
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +83,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 words that an earlier one has."""
     return passages.remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, and digests of the result and the text rebuilt from it."""
+    found = infill.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n", "form", F.char_length("prefix").cast("long").alias("prefix_chars"),
+                        F.char_length("middle").cast("long").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
