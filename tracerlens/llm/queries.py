@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import run_dir
 from ..sources.tables import read_table
-from . import exact_dedup, infill, language, mixing, passages, quality, secrets, sentencepiece, simhash, toxicity, warc
+from . import alignment, exact_dedup, infill, language, mixing, passages, quality, secrets, sentencepiece, simhash, toxicity, warc
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +91,10 @@ def infill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n", "form", F.char_length("prefix").cast("long").alias("prefix_chars"),
                         F.char_length("middle").cast("long").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
                         F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer's tokens meet in each document, and how common their pairs are."""
+    found = alignment.align(read_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
