@@ -36,7 +36,9 @@ from .sentencepiece import SPACE, read_model
 PAIRS_AT_ONCE = 1 << 22
 """Most pairs whose counts the tasks hold, 20 bytes each."""
 PAIRS_PER_BLOCK = 1 << 17
-TOKENS_AT_ONCE = 500_000
+PAIRS_PER_TASK = 1 << 20
+"""Pairs that a task counts before it passes some on."""
+TOKENS_AT_ONCE = 100_000
 PIECE = 1 << 16
 """Counts of a vector that travel as one row."""
 FAN_IN = 16
@@ -158,9 +160,9 @@ def count_pairs(tokens: DataFrame, use: Callable[[], Tokenizers]) -> DataFrame:
             keys = a[aligned.link_a].astype(np.int64) * width + b[aligned.link_b]
             once = np.unique(text * (len(use().sizes[0]) * width) + keys) % (len(use().sizes[0]) * width)
             held.append(np.unique(once, return_counts=True))
-            if sum(len(k) for k, _ in held) > PAIRS_AT_ONCE:
+            if sum(len(k) for k, _ in held) > PAIRS_PER_TASK:
                 held = [merged()]
-                if len(held[0][0]) > PAIRS_AT_ONCE // 2:
+                if len(held[0][0]) > PAIRS_PER_TASK // 2:
                     yield pa.record_batch([*map(pa.array, held.pop())], ["key", "n"])
         if held:
             yield pa.record_batch([*map(pa.array, merged())], ["key", "n"])
