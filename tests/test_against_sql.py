@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from tracerlens.plans import columns, outcomes, quality, scales
+from tracerlens.plans import columns, outcomes, quality, scales, search
 
 CASES = {
     "wait_by_department": (outcomes.wait_by_department, outcomes.WAIT_BY_DEPARTMENT_SQL),
@@ -80,6 +80,13 @@ CASES = {
     "ranked_series": (outcomes.ranked_series, outcomes.RANKED_SERIES_SQL),
     "bubble_scale": (outcomes.bubble_scale, outcomes.BUBBLE_SCALE_SQL),
     "marker_metrics": (outcomes.marker_metrics, outcomes.MARKER_METRICS_SQL),
+    "status_transitions": (search.status_transitions, search.STATUS_TRANSITIONS_SQL),
+    "revise_wait_text": (search.revise_wait_text, search.REVISE_WAIT_TEXT_SQL),
+    "search_channel_outcomes": (search.search_channel_outcomes, search.SEARCH_CHANNEL_OUTCOMES_SQL),
+    "application_funnel": (search.application_funnel, search.APPLICATION_FUNNEL_SQL),
+    "reidentification_risk": (search.reidentification_risk, search.REIDENTIFICATION_RISK_SQL),
+    "time_to_first_job": (search.time_to_first_job, search.TIME_TO_FIRST_JOB_SQL),
+    "placement_waits": (search.placement_waits, search.PLACEMENT_WAITS_SQL),
     "contract_audit": (quality.contract_audit, quality.CONTRACT_AUDIT_SQL),
 }
 

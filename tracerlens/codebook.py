@@ -39,6 +39,19 @@ FUNDING_ANSWERS = (
 )
 OTHER = "Lainnya"
 
+# Job-search channels a form answer may list, several joined by ", ".
+SEARCH_CHANNELS = (
+    "Melalui iklan di koran/majalah, brosur",
+    "Melamar ke perusahaan tanpa mengetahui lowongan",
+    "Pergi ke bursa/pameran kerja",
+    "Mencari lewat internet/iklan online/milis",
+    "Dihubungi oleh perusahaan",
+    "Melalui relasi (dosen, orang tua, saudara, teman)",
+    "Membangun bisnis sendiri",
+    "Melalui penempatan kerja atau magang",
+    "Lainnya",
+)
+
 # Monthly income bands of the form, in order, and a representative amount in
 # rupiah for each (band midpoint; the open bands use their bound).
 INCOME_BANDS = (

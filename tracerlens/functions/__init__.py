@@ -10,14 +10,14 @@ from .scores import (
 )
 from .text import (
     four_digit_year, parse_number, parse_timestamp, split_program,
-    strip,
+    strip, typed_months,
 )
 
 __all__ = [
     "allowlist_recode", "band_position", "band_to_amount", "campus_of",
     "classify_employer", "code_to_label", "competency_text_score",
-    "decimal_label", "dimension_category", "emphasis_score", "four_digit_year", "is_plain_number",
+    "decimal_label", "dimension_category", "emphasis_score", "four_digit_year",
     "normalize_province", "normalize_regency", "parse_number", "parse_timestamp", "percent_label",
     "relabel", "round_half_even", "rupiah_millions_label", "score_category", "share",
-    "split_program", "strip", "strip_code_prefix", "strip_digits", "wait_band",
+    "split_program", "strip", "strip_code_prefix", "strip_digits", "typed_months", "wait_band",
 ]

@@ -43,6 +43,33 @@ def parse_number(c) -> Column:
     return F.when(s.rlike(_PLAIN_NUMBER), s.try_cast("double"))
 
 
+# An amount as people type it: a fraction, or digits with a decimal part after a point or comma.
+_AMOUNT = r"([0-9]+/[0-9]+|[0-9]+(?:[.,][0-9]+)?)"
+_GAP = f"[{WHITE_SPACE}]*"
+
+
+def typed_amount(c) -> Column:
+    """``1/2``, ``2.5`` or ``2,5`` as a number; null for other text and a zero denominator."""
+    parts = F.split(F.translate(as_col(c), ",", "."), "/")
+    below = F.coalesce(F.get(parts, F.lit(1)), F.lit("1")).try_cast("double")
+    return F.try_divide(F.get(parts, F.lit(0)).try_cast("double"), below)
+
+
+def typed_months(c) -> Column:
+    """Months from a typed waiting time such as ``1 tahun 6 bulan``, ``0,8 = 8 bulan`` or ``2,5``.
+
+    The first amount with a unit counts (``bulan`` month, ``tahun`` year, in any case); months right
+    after a year are added. Without a unit the whole text must be one amount. Anything else is null.
+    """
+    text = as_col(c)
+    part = lambda pattern, i: F.regexp_extract(text, pattern, i)
+    found = f"(?i){_AMOUNT}{_GAP}(bulan|tahun)(?:(?<=tahun){_GAP}{_AMOUNT}{_GAP}bulan)?"
+    amount, more = typed_amount(part(found, 1)), part(found, 3)
+    years = F.lower(part(found, 2)) == "tahun"
+    return (F.when(years & (more != ""), amount * 12 + typed_amount(more)).when(years, amount * 12)
+            .when(part(found, 2) != "", amount).when(F.regexp_like(strip(text), F.lit(f"^{_AMOUNT}$")), typed_amount(strip(text))))
+
+
 def parse_timestamp(c) -> Column:
     """Submission time as local ``timestamp_ntz``; unreadable or impossible dates give null.
 

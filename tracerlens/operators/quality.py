@@ -6,12 +6,15 @@ it runs as a distributed partial/final aggregate whatever the input size.
 
 from __future__ import annotations
 
+from math import ceil, floor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import codebook as cb
 from ..functions import parse_number, parse_timestamp, strip
 from .rows import consistency_flag
+from .selection import MOST_ROWS, order_statistics
 
 
 def domain_check(df: DataFrame, col, allowed) -> DataFrame:
@@ -69,21 +72,21 @@ def outlier_scan(df: DataFrame, col: str = "wait_months", limit: float = 100, se
                      F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))
 
 
-def numeric_summary(df: DataFrame, col: str) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max of a numeric column.
+def numeric_summary(df: DataFrame, col: str, most_rows: int = MOST_ROWS) -> DataFrame:
+    """Count, mean, sample deviation, min, interpolated quartiles and max of a numeric column, null and NaN left out.
 
-    ``percentile`` is exact and interpolates between order statistics at
-    ``(n - 1) * p``. It keeps one count per distinct value (merged in one
-    task), which is small for months to a job (a few hundred values at any
-    scale); for a continuous column use ``approx_quantiles``, whose sketch
-    has a fixed size.
+    Quartiles are exact, linear between the order statistics around ``(n - 1) * p``, which
+    are selected by counting (``order_statistics``), so the column may have any number of distinct values.
     """
-    x = F.col(col).cast("double")
-    q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    agg = df.agg(F.count(x).cast("bigint").alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd"),
-                 F.min(x).alias("min"), q.alias("_q"), F.max(x).alias("max"))
-    return agg.select("n", "mean", F.when(F.col("n") > 1, F.col("sd")).alias("sd"), "min",
-                      F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"), F.get("_q", 2).alias("q3"), "max")
+    x = F.nanvl(F.col(col).cast("double"), F.lit(None))
+    measures = df.agg(F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd"),
+                      F.min(x).alias("min"), F.max(x).alias("max")).first()
+    places = [(measures["n"] - 1) * p for p in (0.25, 0.5, 0.75)] if measures["n"] else []
+    at = order_statistics(df, col, [r for p in places for r in (floor(p), ceil(p))], measures["n"], most_rows)
+    quartiles = [at[floor(p)] + (at[ceil(p)] - at[floor(p)]) * (p - floor(p)) for p in places] or [None] * 3
+    return df.sparkSession.createDataFrame(
+        [(measures["n"], measures["mean"], measures["sd"], measures["min"], *quartiles, measures["max"])],
+        "n bigint, mean double, sd double, min double, q1 double, median double, q3 double, max double")
 
 
 def flag_audit(df: DataFrame, claim: str = "claim_6m", months: str = "wait_months") -> DataFrame:
