@@ -113,3 +113,13 @@ def test_shareable_rows(spark, k, n):
     assert all(size >= k for size in Counter(got.values()).values())
     risky = privacy.small_groups(cleaned, k).collect()
     assert sum(r.n for r in risky) == sum(size for size in Counter(rows.values()).values() if size < k)
+
+
+def test_stored_sketches_stand_for_their_batches(spark):
+    """Made-up answers in two batches that share some values; one column is empty, one has an empty text."""
+    batches = [spark.range(lo, hi).selectExpr("id", "cast(id as string) a", "cast(id % 90 as string) b", "if(id % 2 = 0, '', 'x') c", "cast(null as string) d")
+               for lo, hi in ((0, 6_000), (4_000, 10_000))]
+    sketches = [quality.distinct_sketches(b) for b in batches]
+    found = dict(map(tuple, quality.distinct_estimates(sketches[0].union(sketches[1])).collect()))
+    assert abs(found.pop("a") - 10_000) < 500 and found == {"b": 90, "c": 2, "d": 0}
+    assert dict(map(tuple, quality.approx_distinct(batches[0].limit(0)).collect())) == dict.fromkeys("abcd", 0)

@@ -16,6 +16,9 @@ from ..functions import parse_number, parse_timestamp, strip
 from .rows import consistency_flag
 from .selection import MOST_ROWS, order_statistics
 
+SKETCH_SIZE = 12
+"""Binary logarithm of the registers of a distinct-value sketch; 12 gives a standard error of 1.6%."""
+
 
 def domain_check(df: DataFrame, col, allowed) -> DataFrame:
     """Each distinct value (null included) with its count and whether it is allowed."""
@@ -128,34 +131,33 @@ def approx_quantiles(df: DataFrame, col, probabilities=(0.1, 0.25, 0.5, 0.75, 0.
                                          for i, p in enumerate(ps)])), "n")
 
 
-def approx_distinct(df: DataFrame, columns=None, rsd: float = 0.02, exact_below: int = 100) -> DataFrame:
-    """Estimated distinct non-null values per string column, exact for small columns.
+def distinct_sketches(df: DataFrame, columns=None) -> DataFrame:
+    """``column_name`` and a ``sketch`` of its distinct non-null values, for each string column, in one pass.
 
-    Columns are unpivoted to ``(column_name, value)`` so one HyperLogLog++
-    sketch per column is kept in a grouped aggregate (fixed memory per group,
-    merged across tasks). With relative deviation 0.02 a 5% error is 2.5
-    deviations. Columns whose estimate is below twice ``exact_below`` are then
-    counted exactly, which is cheap because they have few values.
+    A sketch has up to 4 kB. Stored ones stand for their rows: union those of later batches and
+    pass all to ``distinct_estimates``.
     """
-    cols = columns or [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-
-    def long(names):
-        return df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
-                                             for c in names])))
-
-    est = {r["column_name"]: r["n"] for r in long(cols).groupBy("column_name").agg(
-        F.approx_count_distinct("value", rsd).alias("n")).collect()}
-    small = [c for c in cols if est.get(c, 0) < 2 * exact_below]
-    approx_rows = df.sparkSession.createDataFrame(
-        [(c, int(est[c])) for c in cols if c not in small], "column_name string, n_distinct_approx bigint")
-    if not small:
-        return approx_rows
-    exact = long(small).where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
-        F.lit(1).alias("_one")).groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    names = df.sparkSession.createDataFrame([(c,) for c in small], "column_name string")
-    exact = names.join(exact, "column_name", "left").select(
-        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_distinct_approx"))
-    return approx_rows.unionByName(exact)
+    names = columns or [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    some = lambda c: F.when(F.col(c).isNotNull(), F.xxhash64(c))   # sketches take no empty text, and numbers faster
+    per_task = (df.select(F.spark_partition_id().alias("_task"), *names).groupBy("_task")
+                .agg(*[F.hll_sketch_agg(some(c), SKETCH_SIZE).alias(c) for c in names]))
+    sketches = (per_task.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("sketch")) for c in names])))
+                .groupBy("column_name").agg(F.hll_union_agg("sketch").alias("sketch")))
+    return df.sparkSession.createDataFrame([(c,) for c in names], "column_name string").join(sketches, "column_name", "left")
+
+
+def distinct_estimates(sketches: DataFrame) -> DataFrame:
+    """Distinct values per column over all batches whose sketches are given: about 2% off for many values, right for few.
+
+    Up to 100 values are told apart by 26-bit hashes, so one of them goes missing less than once in 10,000 columns.
+    """
+    merged = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.groupBy("column_name").agg(F.coalesce(merged, F.lit(0)).alias("n_distinct_approx"))
+
+
+def approx_distinct(df: DataFrame, columns=None) -> DataFrame:
+    """Estimated distinct non-null values per string column."""
+    return distinct_estimates(distinct_sketches(df, columns))
 
 
 def cleaning_audit(responses: DataFrame, kept: DataFrame, exempt=cb.EXEMPT_STUDENT_IDS,
