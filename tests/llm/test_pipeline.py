@@ -24,5 +24,5 @@ def test_all_stages_on_documents(spark, sf001):
 def test_odd_rows(spark, odd_docs, no_docs, sf001):
     """Only the base rules decide here, as the labels of the table are for other documents."""
     docs, sizes = run(spark, odd_docs.withColumn("doc_id", -F.col("doc_id")), sf001)
-    assert sizes[:3] == [6, 5, 4]   # two texts differ in one accent
+    assert sizes[:3] == [7, 5, 4]   # a row is repeated, and two texts differ in one accent
     assert run(spark, no_docs, sf001)[1] == [0] * 5

@@ -81,5 +81,5 @@ def test_odd_rows(odd_docs, no_docs):
     assert found.count() == odd_docs.count()
     assert {r.doc_id for r in found.where("kept").collect()} == {1, 2, None, 6, 7, 11}   # 8 repeats itself
     assert quality.good_documents(odd_docs, labels).columns == odd_docs.columns
-    assert quality.good_documents(odd_docs, labels).count() == 6
+    assert quality.good_documents(odd_docs, labels).count() == 7
     assert quality.judge(no_docs, labels).count() == 0

@@ -26,7 +26,8 @@ def captures(spark):
     return spark.createDataFrame(
         [(1, "http://a.example/x", long), (5, "http://b.example/ y\n", long), (3, None, long), (None, "http://c.example", long),
          (3, None, long), (6, "http://d.example", "short"), (7, "http://d.example", "short"), (8, "u", None), (9, "u", ""),
-         (10, "u", "x" * 3_000_000)], "source_id long, uri string, body string")
+         (10, "u", "x" * 3_000_000),
+         (2**60 + 1, "u", long + "!"), (2**60 + 3, "u", long + "!"), (-2**63, "u", long + "!")], "source_id long, uri string, body string")
 
 
 def test_round_trip_with_odd_rows(spark):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.storage import stored
-from .rows import WORD, let, text_key, with_decisions, words_of
+from .rows import WORD, let, text_key, words_of
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -154,7 +154,8 @@ def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.05, error: float =
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, risk: float = 0.05, error: float = 0.05) -> DataFrame:
-    """The rows of ``docs`` that pass every rule; rows repeated exactly come back once."""
-    passed = stored(judge(docs, labels, risk, error).where("kept").groupBy("doc_id", "text_hash")
-                    .agg(F.count("*").alias("repeats")), "quality-kept")
-    return with_decisions(docs, passed).select("row.*")
+    """The rows of ``docs`` that pass every rule, repeated ones as often as they occur."""
+    passed = stored(judge(docs, labels, risk, error).where("kept").select("doc_id", "text_hash", "stratum").distinct(), "quality-kept")
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"), text_key().alias("_hash"), F.col("lang").alias("_lang"))
+    same = (F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("text_hash")) & F.col("_lang").eqNullSafe(F.col("stratum")))
+    return keyed.join(passed, same, "left_semi").select("row.*")

@@ -13,7 +13,7 @@ from . import alignment, exact_dedup, infill, language, mixing, passages, qualit
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stands for each text, comparing whole texts without the case of A-Z."""
     index = exact_dedup.DigestIndex(spark, run_dir(spark, "digest-index"))
-    found = index.deduplicate(read_table(spark, data_dir, "documents"))
+    found = index.deduplicate(read_table(spark, data_dir, "documents"), "documents")
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 

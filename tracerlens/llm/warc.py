@@ -18,7 +18,7 @@ import hashlib
 import re
 import uuid
 from collections import namedtuple
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 
 import pandas as pd
@@ -57,7 +57,12 @@ def fields_of(row: Header, kind: str, date: str) -> dict[str, object]:
     return {"WARC-Type": kind, "WARC-Record-ID": f"<{row.record_id}>", "WARC-Date": date, "WARC-Target-URI": row.uri,
             "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(row.digest)).decode(),
             "WARC-Payload-Length": row.payload_bytes,
-            "WARC-Source-ID": None if pd.isna(row.source_id) else int(row.source_id)}
+            "WARC-Source-ID": row.source_id}
+
+
+def whole(ids: Iterable[str | None]) -> pd.array:
+    """Ids as exact numbers. They come as text, since pandas turns a column with nulls into floating-point numbers."""
+    return pd.array([None if i is None else int(i) for i in ids], "Int64")
 
 
 class Archive:
@@ -93,10 +98,11 @@ def archive(captures: DataFrame, folder: str) -> DataFrame:
                 uri = re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", r.uri or "about:blank")
                 head = Header(r.source_id, uuid.uuid4().urn, uri, hashlib.sha1(payload).hexdigest(), len(payload))
                 rows.append((*head, *out.add(pack(fields_of(head, "response", date), HTTP_HEAD + payload, 1))))
-            yield pd.DataFrame(rows, columns=[*Header._fields, "file", "offset", "length"]).astype({"source_id": "Int64"})
+            yield pd.DataFrame(rows, columns=[*Header._fields, "file", "offset", "length"]).assign(
+                source_id=whole(r[0] for r in rows))
         out.close()
 
-    return stored(captures.select("source_id", "uri", "body").mapInPandas(write, PLACES), "warc-headers")
+    return stored(captures.select(F.col("source_id").cast("string"), "uri", "body").mapInPandas(write, PLACES), "warc-headers")
 
 
 def resolve_revisits(headers: DataFrame, min_bytes: int) -> DataFrame:
@@ -132,7 +138,7 @@ def deduplicated(resolved: DataFrame, folder: str) -> DataFrame:
                     fields = fields_of(r, "revisit", date) | {
                         "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<{r.original_record}>",
                         "WARC-Refers-To-Target-URI": r.original_uri,
-                        "WARC-Refers-To-Source-ID": None if pd.isna(r.original_id) else int(r.original_id)}
+                        "WARC-Refers-To-Source-ID": r.original_id}
                     out.add(pack(fields | {"Content-Type": "application/http; msgtype=response"}, HTTP_HEAD, 6))
                     continue
                 if r.file != name:
@@ -145,7 +151,8 @@ def deduplicated(resolved: DataFrame, folder: str) -> DataFrame:
         if out.out is not None:
             yield pd.DataFrame({"file": [out.uri]})
 
-    flat = resolved.select("*", F.col("original.source_id").alias("original_id"), F.col("original.record_id").alias("original_record"),
+    flat = resolved.withColumn("source_id", F.col("source_id").cast("string")).select(
+        "*", F.col("original.source_id").cast("string").alias("original_id"), F.col("original.record_id").alias("original_record"),
                            F.col("original.uri").alias("original_uri")).drop("original")
     return stored(flat.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
                   .mapInPandas(write, "file string"), "warc-files")
@@ -175,7 +182,7 @@ def read_archives(files: DataFrame) -> DataFrame:
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
         out = pd.DataFrame(rows, columns=["source_id", "record_type", "uri", "digest", "payload_bytes", "refers_to", "payload"])
-        return out.assign(**{c: pd.array([None if x is None else int(x) for x in out[c]], "Int64") for c in ("source_id", "refers_to")})
+        return out.assign(**{c: whole(r[i] for r in rows) for c, i in (("source_id", 0), ("refers_to", 5))})
 
     return files.repartition(max(files.count(), 1)).mapInPandas(
         read, "source_id long, record_type string, uri string, digest string, payload_bytes long, refers_to long, payload binary")
