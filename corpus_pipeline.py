@@ -22,7 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document per text, compared without the case of A-Z."""
-    return exact_dedup.DigestIndex(spark, run_dir(spark, "digest-index")).new_documents(docs)
+    return exact_dedup.DigestIndex(spark, run_dir(spark, "digest-index")).new_documents(docs, "documents")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
