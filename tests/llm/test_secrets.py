@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 
@@ -28,6 +29,22 @@ def test_equals_scanning_everything(spark, odd_docs, no_docs, sf001):
     assert secrets.find_secrets(no_docs).count() == 0
 
 
+def test_many_matches_in_one_text(spark):
+    """Made-up keys; ten times the matches may take about ten times as long, not a hundred times."""
+    def seconds(n):
+        text = f"é {KEY} token=abcdefghijkl{KEY} " * (n // 3)
+        table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        start = time.monotonic()
+        spans = secrets.find_secrets(table).first().spans
+        took = time.monotonic() - start
+        assert [tuple(s) for s in spans] == brute(text)
+        return took
+
+    seconds(30)
+    few, many = seconds(10_000), seconds(100_000)
+    assert many < 30 * few
+
+
 @pytest.mark.parametrize("pattern,query", [
     ("abcd", [[{"abc", "bcd"}]]), ("(?:abc|xyz)+", [[{"abc"}, {"xyz"}]]), ("ab[0-9]cd", []), ("ab?cde", [[{"abc", "bcd", "cde"}, {"acd", "cde"}]]),
     ("abc.*def", [[{"abc"}], [{"def"}]]), ("(abc)*", []), ("abc|de", []), ("ABC[xy]", [[{"abc", "bcx"}, {"abc", "bcy"}]])])

@@ -123,25 +123,25 @@ def candidates(docs: DataFrame, rules) -> DataFrame:
                   .groupBy("key").agg(F.collect_set("kind").alias("kinds")), "secret-candidates")
 
 
+def running_sums(numbers: Column) -> Column:
+    """The sum of each number and all before it, by adding what is 1, 2, 4, ... places before, so that long arrays take little longer."""
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers) + F.lit(1.0))).cast("int"))
+    add = lambda sums, k: F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - F.call_function("shiftleft", F.lit(1), k)), F.lit(0)))
+    return F.aggregate(steps, numbers, add)
+
+
 def matches(text: Column, rule: Rule, place: int) -> Column:
-    """Spans of a rule's leftmost matches: each starts after the texts between matches and the matches before it."""
+    """Spans of a rule's leftmost matches: each ends after the texts between matches and the matches up to it."""
     pattern = F.lit(rule.pattern)
-    parts = F.zip_with(F.split(text, rule.pattern, -1),
-                       F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("all"),
-                                    F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value")),
-                       lambda before, m: F.struct(F.length(before).alias("before"), F.length(m["all"]).alias("all"),
-                                                  F.length(m["value"]).alias("value")))
-    spans = "array<struct<start:int,rule:int,end:int,kind:string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(spans).alias("found"))
-
-    def add(acc: Column, m: Column) -> Column:
-        begin = acc["at"] + m["before"]
-        span = F.struct(begin.alias("start"), F.lit(place).alias("rule"), (begin + m["all"]).alias("end"), F.lit(rule.kind).alias("kind"))
-        found = F.when(m["value"] >= rule.least, F.array_append(acc["found"], span)).otherwise(acc["found"])
-        return F.struct(F.coalesce(begin + m["all"], acc["at"]).alias("at"), found.cast(spans).alias("found"))
-
-    return F.when(F.regexp_like(text, pattern), F.aggregate(parts, start, add, lambda acc: acc["found"])).otherwise(
-        F.array().cast(spans))
+    found = lambda group: F.transform(F.regexp_extract_all(text, pattern, F.lit(group)), F.length)
+    gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
+    spans = let(F.struct(gaps.alias("gaps"), found(0).alias("all"), (found(rule.group) if rule.group else F.lit(None)).alias("values")), lambda m: let(
+        running_sums(F.transform(m["all"], lambda n, i: n + F.get(m["gaps"], i))), lambda ends: F.filter(
+            F.transform(ends, lambda end, i: F.when(
+                F.get(m["values"] if rule.group else m["all"], i) >= rule.least,
+                F.struct((end - F.get(m["all"], i)).alias("start"), F.lit(place).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind")))),
+            F.isnotnull)))
+    return F.when(F.regexp_like(text, pattern), spans)
 
 
 def find_secrets(docs: DataFrame, rules=BASE + TOKENS) -> DataFrame:

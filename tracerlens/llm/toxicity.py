@@ -49,21 +49,23 @@ def segments(places: list[int], scores: list[float], cost: float) -> list[tuple[
 
     ``places`` and ``scores`` list its scoring words; each word between costs
     ``cost``. A stack holds the candidates with the running sums before and after
-    each; a new word joins those that it makes larger.
+    each; a new word joins those that it makes larger. Each candidate remembers the last one
+    before it that began at a lower sum, as no search needs to look at those between.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, score in zip(places, scores):
         total -= cost * (place - last - 1)
         first, before, total, last = place, total, total + score, place
-        while True:
-            lower = next((i for i in range(len(found) - 1, -1, -1) if found[i][2] < before), None)
-            if lower is None or found[lower][3] >= total:
-                break
-            first, before = found[lower][0], found[lower][2]
+        lower = len(found) - 1
+        while lower >= 0 and found[lower][2] >= before:
+            lower = found[lower][4]
+        while lower >= 0 and found[lower][3] < total:
+            first, _, before, _, below = found[lower]
             del found[lower:]
-        found.append((first, place, before, total))
-    return [(a, b, right - left) for a, b, left, right in found]
+            lower = below
+        found.append((first, place, before, total, lower))
+    return [(a, b, right - left) for a, b, left, right, _ in found]
 
 
 def passages(text: str | None, model: Model) -> list[tuple[int, int, float]]:
