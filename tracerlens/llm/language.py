@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.storage import stored
+
 BUCKETS = 1 << 15
 DIMENSIONS = 16
 SAMPLE_PER_LANGUAGE = 512
@@ -86,13 +88,14 @@ def sample(docs: DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"bucket": [u.astype(np.int32) for u in used],
                              "times": [h[u].astype(np.int32) for h, u in zip(found, used)]})
 
-    key = F.xxhash64("doc_id", "text")
-    slot = F.pmod(key, F.lit(SLOTS))
-    order = Window.partitionBy("lang", "slot").orderBy("key", "doc_id")
-    chosen = (docs.where("lang is not null and text is not null").select("doc_id", "lang", "text", key.alias("key"), slot.alias("slot"))
-              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_PER_LANGUAGE // SLOTS)
-              .withColumn("place", F.col("rank") * SLOTS + F.col("slot")))
-    return chosen.select("lang", "place", counts("text").alias("c")).select("lang", "place", "c.*").toPandas()
+    keyed = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("doc_id", "text").alias("key"))
+    slot = F.pmod(F.col("key"), F.lit(SLOTS))
+    order = Window.partitionBy("lang", "slot").orderBy("key")
+    chosen = stored(keyed.select("lang", "key", slot.alias("slot")).withColumn("rank", F.row_number().over(order))
+                    .where(F.col("rank") <= SAMPLE_PER_LANGUAGE // SLOTS)
+                    .groupBy("lang", "key").agg(F.min(F.col("rank") * SLOTS + F.col("slot")).alias("place")), "language-sample")
+    texts = keyed.join(chosen, ["lang", "key"]).dropDuplicates(["lang", "key"])   # only now do texts leave their tasks
+    return texts.select("lang", "place", counts("text").alias("c")).select("lang", "place", "c.*").toPandas()
 
 
 def train(rows: pd.DataFrame, seed: int = 3) -> Model:
@@ -165,6 +168,7 @@ def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     Learns from ``text`` and ``lang`` of ``labelled``, where nulls are left out;
     reads only ``doc_id`` and ``text`` of ``docs``. Without any labelled text all is ``und``.
+    Repeated rows get an answer each.
     """
     rows = sample(labelled)
     model = train(rows) if len(rows) else Model([], np.zeros((BUCKETS, 0), np.float32))

@@ -5,7 +5,8 @@ lowered by their uncertainty; all other words cost a little. A linear scan finds
 every maximal segment of positive score. Extreme-value statistics turn a segment's
 score into the number of such segments that chance would put into a clean text
 of that length, and a logistic curve over the sum of this evidence gives the probability of
-the toxic label.
+the toxic label. How uncertain a word may be, and that curve, are found by cross-validation: from
+the evidence in texts whose own words were not learned.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ from ..sources.storage import stored
 
 LABELLED = 20_000
 """Most labelled documents, chosen by hash, that the model is fitted on."""
-TERMS = 100_000
-"""Most toxic words kept, highest scores first."""
 PRIOR = 0.5
-DEVIATIONS = 2.5
+DEVIATIONS = (1.5, 2.0, 2.5, 3.0, 3.5)
+"""By how many standard errors a word's log-odds may be lowered; cross-validation chooses."""
+FOLDS = 3
 WORD_COST = 0.05
 NO_EVIDENCE = 1e-4
 
@@ -80,35 +81,38 @@ def passages(text: str | None, model: Model) -> list[tuple[int, int, float]]:
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """In how many toxic and clean texts each word occurs (columns ``text``, ``toxic``)."""
+    """In how many toxic and clean texts of each fold each word occurs (columns ``text``, ``toxic``, ``fold``)."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for toxic, some in batch.groupby("toxic"):
+            for (toxic, fold), some in batch.groupby(["toxic", "fold"]):
                 words = Counter(w for t in some["text"] for w in set(WORDS.findall(t.lower())))
-                yield pd.DataFrame({"word": [*words], "toxic": toxic, "n": [*words.values()]})
+                if words:
+                    yield pd.DataFrame({"word": [*words], "toxic": toxic, "fold": fold, "n": [*words.values()]})
 
-    return (texts.mapInPandas(count, "word string, toxic int, n long").groupBy("word")
-            .agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"),
-                 F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("clean")))
+    n = lambda toxic: F.sum(F.when(F.col("toxic") == toxic, F.col("n")).otherwise(0))
+    return texts.mapInPandas(count, "word string, toxic int, fold int, n long").groupBy("word", "fold").agg(n(1).alias("toxic"), n(0).alias("clean"))
 
 
-def learn_words(texts: DataFrame) -> Model:
-    """Score the words that are surely more frequent in toxic texts, and find how fast chance scores decay."""
-    counts = stored(word_counts(texts), "toxicity-words")
-    sums = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
-    n_toxic, n_clean, vocabulary = (float(x or 0) for x in sums)
+def learn_words(counts: DataFrame) -> dict[float, Model]:
+    """For each of ``DEVIATIONS``, the words that are surely more frequent in toxic texts, and how fast chance scores decay."""
+    words = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    n_toxic, n_clean, vocabulary = (float(x or 0) for x in words.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first())
     odds = lambda c, n: F.log((F.col(c) + PRIOR) / (n + PRIOR * (vocabulary + 1) - F.col(c) + PRIOR))
     doubt = F.sqrt(1 / (F.col("toxic") + PRIOR) + 1 / (F.col("clean") + PRIOR))
-    terms = (counts.withColumn("score", odds("toxic", n_toxic) - odds("clean", n_clean) - DEVIATIONS * doubt)
-             .where("score > 0").orderBy(F.desc("score"), "word").limit(TERMS).toPandas())
-    scores = terms["score"].to_numpy(float)
-    share = (terms["clean"].to_numpy(float) + PRIOR) / max(n_clean + PRIOR * (vocabulary + 1), 1)
-    low, high = 0.0, 50.0
-    for _ in range(60):   # the positive root of sum(share * exp(decay * score)) = 1
-        decay = (low + high) / 2
-        drift = share @ np.exp(np.minimum(decay * scores, 700)) + (1 - share.sum()) * math.exp(-decay * WORD_COST)
-        low, high = (decay, high) if drift < 1 else (low, decay)
-    return Model(dict(zip(terms["word"], scores)), low)
+    terms = (words.select("word", "clean", (odds("toxic", n_toxic) - odds("clean", n_clean)).alias("odds"), doubt.alias("doubt"))
+             .where(F.col("odds") > min(DEVIATIONS) * F.col("doubt")).toPandas().sort_values("word"))
+    models = {}
+    for deviations in DEVIATIONS:
+        sure = terms.assign(score=terms["odds"] - deviations * terms["doubt"]).query("score > 0")
+        scores = sure["score"].to_numpy(float)
+        share = (sure["clean"].to_numpy(float) + PRIOR) / max(n_clean + PRIOR * (vocabulary + 1), 1)
+        low, high = 0.0, 50.0
+        for _ in range(60):   # the positive root of sum(share * exp(decay * score)) = 1
+            decay = (low + high) / 2
+            drift = share @ np.exp(np.minimum(decay * scores, 700)) + (1 - share.sum()) * math.exp(-decay * WORD_COST)
+            low, high = (decay, high) if drift < 1 else (low, decay)
+        models[deviations] = Model(dict(zip(sure["word"], scores)), low)
+    return models
 
 
 def evidence(model: Model):
@@ -123,20 +127,43 @@ def total(found) -> F.Column:
     return F.aggregate(found, F.lit(0.0), lambda acc, p: acc + p["evidence"])
 
 
-def calibrate(model: Model, texts: DataFrame) -> None:
-    """Fit the logistic curve from evidence to label by Newton's method on counts per half log unit."""
-    x = F.round(2 * F.log(total(evidence(model)("text")) + NO_EVIDENCE)) / 2
-    table = texts.select(x.alias("x"), "toxic").groupBy("x", "toxic").count().toPandas()
+def log_evidence(found: float) -> float:
+    return math.log(found + NO_EVIDENCE)
+
+
+def cross_evidence(texts: DataFrame, models: list[dict[float, Model]]) -> pd.DataFrame:
+    """How many toxic and clean texts have which evidence (``x``, in half log units) per deviation, by the model that left out their fold."""
+    @F.pandas_udf("array<double>")
+    def of(some: pd.Series, fold: pd.Series) -> pd.Series:
+        return pd.Series([[round(2 * log_evidence(sum(p[2] for p in passages(t, m)))) / 2 for m in models[f].values()] for t, f in zip(some, fold)])
+
+    return (texts.select("toxic", F.posexplode(of("text", "fold")).alias("choice", "x")).groupBy("choice", "x", "toxic").count().toPandas())
+
+
+def calibrated(table: pd.DataFrame) -> tuple[float, float, float]:
+    """Intercept and slope of the logistic curve from evidence to label, by Newton's method, and its log loss."""
     if table["toxic"].nunique() < 2:
-        model.intercept, model.slope = (-5.0, 0.0) if not table["toxic"].max() == 1 else (5.0, 0.0)
-        return
+        return (5.0 if table["toxic"].max() == 1 else -5.0), 0.0, 0.0
     x = np.stack([np.ones(len(table)), table["x"]], axis=1)
     y, n, w = table["toxic"].to_numpy(float), table["count"].to_numpy(float), np.zeros(2)
+    chance = lambda: 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+    pull = np.array([0.01, 0.1])   # a weak pull to zero keeps separable classes finite
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        pull = np.array([0.01, 0.1])   # a weak pull to zero keeps separable classes finite
+        p = chance()
         w = w - np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + np.diag(pull), x.T @ (n * (p - y)) + pull * w)
-    model.intercept, model.slope = map(float, w)
+    return float(w[0]), float(w[1]), float(-(n * np.log(np.where(y == 1, chance(), 1 - chance()))).sum())
+
+
+def fit(texts: DataFrame) -> Model:
+    """The words of all labelled texts, with the deviations and the curve that suit texts left out of learning best."""
+    texts = stored(texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")), "toxicity-texts")
+    counts = stored(word_counts(texts), "toxicity-words")
+    table = cross_evidence(texts, [learn_words(counts.where(F.col("fold") != fold)) for fold in range(FOLDS)])
+    curves = {d: calibrated(table[table["choice"] == i]) for i, d in enumerate(DEVIATIONS)}
+    best = min(DEVIATIONS, key=lambda d: curves[d][2])
+    model = learn_words(counts)[best]
+    model.intercept, model.slope, _ = curves[best]
+    return model
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -154,10 +181,8 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Learns from the documents that ``labels`` names, of which pass only those to
     learn from. Null and empty texts have no evidence. Without labels of
-    both kinds all scores are equal.
+    both kinds all scores are equal. Repeated rows get a score each.
     """
-    texts = labelled_texts(docs, labels)
-    model = learn_words(texts)
-    calibrate(model, texts)
+    model = fit(labelled_texts(docs, labels))
     value = 1 / (1 + F.exp(-(F.lit(model.intercept) + model.slope * F.log(total("passages") + NO_EVIDENCE))))
     return docs.select("doc_id", evidence(model)("text").alias("passages")).select("doc_id", value.alias("score"), "passages")
