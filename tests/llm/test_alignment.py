@@ -101,7 +101,7 @@ def test_query_on_all_documents(spark, sf001, models):
 def test_long_gaps(models):
     use = alignment.tokenizers(models[0].to_str(), models[1].serialized_model_proto())
     text = "a" + " " * 1_000_000 + "b"
-    assert use.encode(text)[0] == models[0].encode(" " + text, add_special_tokens=False).ids
+    assert use.encode(text)[0].tolist() == models[0].encode(" " + text, add_special_tokens=False).ids
 
 
 def test_index_is_minimal_and_perfect():

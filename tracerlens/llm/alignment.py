@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
@@ -82,21 +82,23 @@ class Tokenizers:
         out.encode_special_tokens = True
         return out
 
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both, or none if the text is empty or either does not cover exactly a space and the text."""
+        none = np.zeros(0, np.int32)
         if not text:
-            return [], []
+            return none, none
         spaced = " " + text
         long_gap = len(text) >= LONG_GAP and re.search(r"\s{%d}" % LONG_GAP, spaced)
-        a = self.thorough.encode(spaced, add_special_tokens=False).ids if long_gap else self.a.encode_ordinary(spaced)
-        b, want = self.b.encode(text), spaced.encode()
+        a = self.thorough.encode(spaced, add_special_tokens=False).ids if long_gap else self.a.encode_to_numpy(spaced, disallowed_special=())
+        a, b = np.asarray(a).astype(np.int32), np.array(self.b.encode(text), np.int32)
+        want = spaced.encode()
         covers = all(joined(names, ids) == want for names, ids in ((self.bytes_a, a), (self.bytes_b, b)))
-        return (a, b) if covers else ([], [])
+        return (a, b) if covers else (none, none)
 
 
-def joined(names: pa.Array, ids: list[int] | np.ndarray) -> bytes:
+def joined(names: pa.Array, ids: np.ndarray) -> bytes:
     """The names of all ids, one after another."""
-    return bytes(names.take(pa.array(ids, pa.int32())).buffers()[2] or b"")
+    return bytes(names.take(pa.array(ids)).buffers()[2] or b"")
 
 
 @lru_cache(maxsize=1)
@@ -144,21 +146,21 @@ def texts_of_links(aligned: Alignment, a: np.ndarray, n_a: np.ndarray, sizes: np
     return np.searchsorted(aligned.end, ends, "right")
 
 
-def count_pairs(tokens: DataFrame, use: Callable[[], Tokenizers]) -> DataFrame:
+def count_pairs(tokens: DataFrame, sizes: list[np.ndarray]) -> DataFrame:
     """``key`` (id of A times the size of B's vocabulary plus id of B) of linked ids and ``n``, the documents with it; several rows per key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
-        width = len(use().sizes[1])
+        ids, width = map(len, sizes)
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
             keys, place = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
             return keys, np.bincount(place, np.concatenate([n for _, n in held])).astype(np.int64)
 
         for _, (a, b), (n_a, _) in slices(batches):
-            aligned = Alignment.of(a, b, use().sizes)
-            text = np.repeat(np.arange(len(n_a)), np.diff(texts_of_links(aligned, a, n_a, use().sizes[0]), prepend=0))
+            aligned = Alignment.of(a, b, sizes)
+            text = np.repeat(np.arange(len(n_a)), np.diff(texts_of_links(aligned, a, n_a, sizes[0]), prepend=0))
             keys = a[aligned.link_a].astype(np.int64) * width + b[aligned.link_b]
-            once = np.unique(text * (len(use().sizes[0]) * width) + keys) % (len(use().sizes[0]) * width)
+            once = np.unique(text * (ids * width) + keys) % (ids * width)
             held.append(np.unique(once, return_counts=True))
             if sum(len(k) for k, _ in held) > PAIRS_PER_TASK:
                 held = [merged()]
@@ -262,15 +264,15 @@ def group_texts(a: np.ndarray, b: np.ndarray, aligned: Alignment, names: pa.Arra
     return bytes(text.buffers()[2] or b""), np.frombuffer(text.buffers()[1], np.int32)[:len(out) + 1]
 
 
-def look_up(tokens: DataFrame, table: Counts, use: Callable[[], Tokenizers], last: bool) -> DataFrame:
+def look_up(tokens: DataFrame, table: Counts, sizes: list[np.ndarray], last: bool) -> DataFrame:
     """Align again and add what the counts in ``table`` say; the last time, all results instead of ids."""
     sent = tokens.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array([f"{i}{mark}" for i in range(max(map(len, use().sizes))) for mark in ",|;"]) if last else None
+        names = pa.array([f"{i}{mark}" for i in range(max(map(len, sizes))) for mark in ",|;"]) if last else None
         for some, (a, b), (n_a, n_b) in slices(batches):
-            aligned = Alignment.of(a, b, use().sizes)
-            until = texts_of_links(aligned, a, n_a, use().sizes[0])
+            aligned = Alignment.of(a, b, sizes)
+            until = texts_of_links(aligned, a, n_a, sizes[0])
             id_a, id_b = a[aligned.link_a], b[aligned.link_b]
             here = np.flatnonzero(sent.value.block[id_a] >= 0)
             count = np.zeros(len(id_a), np.int64)
@@ -309,7 +311,7 @@ def align(docs: DataFrame, byte_level: str | None = None, pieces: str | None = N
         for batch in batches:
             first, found, tokens = 0, [], 0
             for i, text in enumerate(batch["text"]):
-                found.append([np.array(ids, np.int32) for ids in use().encode(text.as_py())])
+                found.append(use().encode(text.as_py()))
                 tokens += len(found[-1][0])
                 if tokens >= TOKENS_AT_ONCE or i + 1 == len(batch):
                     lists = [pa.array(column, pa.list_(pa.int32())) for column in zip(*found)]
@@ -318,11 +320,12 @@ def align(docs: DataFrame, byte_level: str | None = None, pieces: str | None = N
                     first, found, tokens = i + 1, [], 0
 
     tokens = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, TOKENS), "aligned-tokens")
-    pairs = count_pairs(tokens, use)
+    sizes = use().sizes
+    pairs = count_pairs(tokens, sizes)
     keys = stored(pairs.select("key").distinct(), "distinct-pairs")
-    ids, width = map(len, use().sizes)
+    ids, width = map(len, sizes)
     turns = ranges(keys, width, ids)
     for block in turns[:-1]:
-        tokens = stored(look_up(tokens, count_table(pairs, keys, block, width), use, last=False), "counted-tokens")
+        tokens = stored(look_up(tokens, count_table(pairs, keys, block, width), sizes, last=False), "counted-tokens")
     table = count_table(pairs, keys, turns[-1], width) if turns else Counts(None, np.full(ids, -1), width, np.zeros(0, np.int64), np.zeros(ids, np.int64))
-    return look_up(tokens, table, use, last=True)
+    return look_up(tokens, table, sizes, last=True)
