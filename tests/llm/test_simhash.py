@@ -3,7 +3,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tracerlens.llm import simhash
-from tracerlens.llm.components import components
+from tracerlens.operators.components import components
 
 
 def slow_fingerprint(text):

@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import components
 from ..sources.storage import stored
-from .components import components
 from .rows import join_groups, let
 
 
