@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from tracerlens.plans import columns, outcomes, quality, scales, search
+from tracerlens.plans import columns, graduates, outcomes, quality, scales, search
 
 CASES = {
     "wait_by_department": (outcomes.wait_by_department, outcomes.WAIT_BY_DEPARTMENT_SQL),
@@ -87,6 +87,10 @@ CASES = {
     "reidentification_risk": (search.reidentification_risk, search.REIDENTIFICATION_RISK_SQL),
     "time_to_first_job": (search.time_to_first_job, search.TIME_TO_FIRST_JOB_SQL),
     "placement_waits": (search.placement_waits, search.PLACEMENT_WAITS_SQL),
+    "link_graduates": (graduates.link_graduates, graduates.LINK_GRADUATES_SQL),
+    "survey_vs_register": (graduates.survey_vs_register, graduates.SURVEY_VS_REGISTER_SQL),
+    "revise_export": (graduates.revise_export, graduates.REVISE_EXPORT_SQL),
+    "job_match": (graduates.job_match, graduates.JOB_MATCH_SQL),
     "contract_audit": (quality.contract_audit, quality.CONTRACT_AUDIT_SQL),
 }
 

@@ -167,11 +167,22 @@ DIMENSIONS = (
 DIMENSION_CATEGORIES = ((4.0, "Dominan Utama"), (3.7, "Pendukung Kuat"))
 DIMENSION_CATEGORY_FLOOR = "Area Pengembangan"
 
+# Whether a job fits the field and level of study, and why it does not.
+RELATED_FIELD = ("Sangat Erat", "Erat", "Cukup Erat")
+UNRELATED_FIELD = ("Kurang Erat", "Tidak Sama Sekali")
+SAME_LEVEL = "Tingkat yang Sama"
+NO_MISMATCH = "Pertanyaan tidak sesuai; pekerjaan saya sudah sesuai"
+
+# Typed counts that mean none, lower case.
+NONE_WORDS = ("tidak ada", "belum")
+
 # Geography: the home province, its capital, and province name fixes.
 HOME_PROVINCE = "Kalimantan Barat"
 HOME_TOTAL_LABEL = "Total Kalbar"
 CAPITAL = "Pontianak"
 PROVINCE_NAME_FIXES = {"DI YOGYAKARTA": "DAERAH ISTIMEWA YOGYAKARTA"}
+# Whole typed answers that mean a province, lower case.
+PROVINCE_SHORT_FORMS = {"kalbar": "Kalimantan Barat", "di yogyakarta": "Daerah Istimewa Yogyakarta"}
 # Regency prefixes removed before matching, longest first.
 REGENCY_PREFIXES = ("Kabupaten", "Kab.", "Kab", "Kota")
 # Marker colour ramp end points (light sky blue to dark blue).

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .. import codebook as cb
 from ._util import as_col
 
 # Unicode white space (the characters Java's ``(?U)\s`` and Python's ``str.strip`` treat as
@@ -70,6 +71,16 @@ def typed_months(c) -> Column:
             .when(part(found, 2) != "", amount).when(F.regexp_like(strip(text), F.lit(f"^{_AMOUNT}$")), typed_amount(strip(text))))
 
 
+def typed_count(c, none=cb.NONE_WORDS) -> Column:
+    """The first run of digits of a typed count such as ``lebih dari 10``; 0 for a word that means none.
+
+    Null for other text and for runs of over 18 digits, which a whole number cannot hold.
+    """
+    digits = F.regexp_extract(as_col(c), "[0-9]+", 0)
+    return (F.when(digits != "", F.when(F.length(digits) <= 18, digits.try_cast("bigint")))
+            .when(F.lower(strip(c)).isin(list(none)), F.lit(0).cast("bigint")))
+
+
 def parse_timestamp(c) -> Column:
     """Submission time as local ``timestamp_ntz``; unreadable or impossible dates give null.
 
