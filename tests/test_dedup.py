@@ -78,9 +78,12 @@ def test_parts_are_folded_past_the_limit(spark, tmp_path):
     for k in range(5):
         merge_batch(spark, root, df.where(F.col("response_id") % 5 == k), f"b{k}", max_parts=2)
     _, record = versioned.current_version(spark, root)
-    assert len(record["parts"]) <= 2 and len(record["batches"]) == 5
+    assert record["parts"] == [] and record["batches"] == ["b4"]
     expected = kept_submissions(df).select("response_id", "student_id", "ts", "is_exempt")
     assert rows_of(current(spark, root)) == rows_of(expected)
+    for k in range(5):                              # batches no longer listed arrive again
+        merge_batch(spark, root, df.where(F.col("response_id") % 5 == k), f"b{k}", max_parts=2)
+        assert rows_of(current(spark, root)) == rows_of(expected)
 
 
 def test_streams_resume_and_add_up(spark, tmp_path):

@@ -7,9 +7,10 @@ the table picks the winners. Late rows need no watermark: a row keyed in long
 after its submission time simply competes when the table is read. Once more than
 ``MAX_PARTS`` parts are listed, the next merge folds them into one.
 
-Each merge commits one record (``sources.versioned``) with every batch merged
-and every part in use so far; a part counts only once it is listed. A batch
-already listed is skipped, so replaying a batch after a restart neither loses
+Each merge commits one record (``sources.versioned``) with the parts in use and the
+batches merged since parts were last folded, so records stay small; a part counts only once it
+is listed. A batch still listed is skipped. An older one may be merged again without effect, as
+its rows are in the table or have lost to newer ones. So replaying a batch neither loses
 nor doubles it, and a part left by a failed attempt is never read.
 """
 
@@ -49,6 +50,7 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str,
     listed = [*parts, *([version] if version else [])]
     if len(listed) >= max_parts:
         incoming, listed = incoming.unionByName(current(spark, root, exempt).select(*STATE_COLUMNS)), []
+        merged = []
     latest = latest_per_key(incoming, exempt=exempt).select(*STATE_COLUMNS)
     v = versioned.write_version(latest, root, {"batches": [*merged, batch_id], "parts": listed})
     log.info("merge_batch: batch %s merged into version %d", batch_id, v)
