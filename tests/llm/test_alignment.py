@@ -88,6 +88,15 @@ def test_several_ranges_of_pairs(spark, odd_docs, models, monkeypatch):
     same(odd_docs.where("doc_id < 8"), models)
 
 
+def test_stored_ids_take_two_bytes_each(spark, monkeypatch):
+    tables, store = {}, alignment.stored
+    monkeypatch.setattr(alignment, "stored", lambda df, purpose: tables.setdefault(purpose, store(df, purpose)))
+    found = alignment.align(spark.createDataFrame([(i, t) for i, t in enumerate([*ODD, None, ""])], "doc_id long, text string"))
+    held = {r.doc_id: r for r in tables["aligned-tokens"].collect()}
+    for r in found.collect():
+        assert (len(held[r.doc_id].a), len(held[r.doc_id].b)) == (2 * r.n_a, 2 * r.n_b)
+
+
 def test_query_on_all_documents(spark, sf001, models):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
     found = {r.doc_id: r for r in queries.token_alignment(spark, sf001).collect()}
