@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tracerlens.operators.dedup import kept_submissions, latest_per_key
+from tracerlens.operators.prepare import distinct_responses
 from tracerlens.sources import versioned
 from tracerlens.streaming.latest import STATE_SCHEMA, current, merge_batch, stream_latest
 
@@ -99,3 +100,22 @@ def test_streams_resume_and_add_up(spark, tmp_path):
     stream_latest(spark, other, df.schema, root, str(tmp_path / "c2")).awaitTermination()
     expected = kept_submissions(df).select("response_id", "student_id", "ts", "is_exempt")
     assert rows_of(current(spark, root)) == rows_of(expected)
+
+
+def wide(df):
+    return df.select("*", *[F.concat(F.lit(f"{i} "), F.col("answer")).alias(f"answer_{i}") for i in range(10)])
+
+
+def test_rows_that_occur_once_are_not_moved(spark):
+    df = wide(spark.range(0, 1000, 1, 4).select(F.col("id").alias("response_id"), F.col("id").cast("string").alias("answer")))
+    out = distinct_responses(df).select(F.expr("response_id div 250"), F.spark_partition_id())
+    assert {tuple(r) for r in out.collect()} == {(i, i) for i in range(4)}
+
+
+def test_distinct_responses_equals_distinct(spark):
+    rows = [(i % 700, "same") for i in range(1000)] + [(5, "other"), (5, None), (None, "x"), (None, "x"), (None, None), (-1, "x"), (-1, "x"), (2**62, "y")]
+    df = wide(spark.createDataFrame(rows, "response_id long, answer string").repartition(5))
+    found = distinct_responses(df)
+    assert found.columns == df.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, df.distinct().collect()))
+    assert found.count() == 700 + 2 + 2 + 1 + 1
