@@ -1,11 +1,12 @@
 import hashlib
 import os
+import random
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from tracerlens.llm import alignment, queries
@@ -113,6 +114,42 @@ def test_long_gaps(models):
     assert use.encode(text)[0].tolist() == models[0].encode(" " + text, add_special_tokens=False).ids
 
 
+def test_merges_give_the_ids_of_the_library(models):
+    """Made-up texts of pieces, any characters and gaps, encoded without the slower library."""
+    use, pick = alignment.Tokenizers(models[0].to_str(), models[1].serialized_model_proto()), random.Random(1)
+    use.b = None
+    pieces = [models[1].id_to_piece(i).replace("▁", " ") for i in range(259, len(models[1]))]
+    character = lambda: chr(pick.choice([pick.randrange(0x80), pick.randrange(0x800), pick.randrange(0x800, 0xD800), pick.randrange(0xE000, 0x110000)]))
+    makers = [lambda: pick.choice(pieces), character, lambda: pick.choice("aeinrst  \n"), lambda: " " * pick.randrange(40) + pick.choice("a\t\xa0é")]
+    texts = ["".join(makers[i % 4]() for _ in range(pick.randrange(1, 40))) for i in range(4000)]
+    for text in [*ODD, *texts, "ab" * 3000, "日本語中文的" * 500, " " * 5000]:
+        if "▁" not in text:
+            assert use.encode(text)[1].tolist() == models[1].encode(text)
+
+
+def test_models_that_merges_cannot_follow_use_the_library(models):
+    def squeezes(spec):
+        spec.normalizer_spec.remove_extra_whitespaces = True
+
+    def has_own_symbol(spec):
+        spec.pieces[5000].type = spec.pieces[5000].USER_DEFINED
+
+    def has_equal_scores(spec):
+        spec.pieces[5000].score = spec.pieces[5001].score
+
+    def has_pieces_out_of_reach(spec):
+        for piece in spec.pieces:
+            piece.score = -piece.score
+
+    for change in (squeezes, has_own_symbol, has_equal_scores, has_pieces_out_of_reach):
+        spec = sentencepiece_model_pb2.ModelProto.FromString(models[1].serialized_model_proto())
+        change(spec)
+        use = alignment.Tokenizers(models[0].to_str(), spec.SerializeToString())
+        text = "some plain words, nothing else"
+        assert use.merged_b is None
+        assert use.encode(text)[1].tolist() == SentencePieceProcessor(model_proto=spec.SerializeToString()).encode(text)
+
+
 def test_index_is_minimal_and_perfect():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 40, 20_000))
     block = keys % 3
